@@ -87,3 +87,28 @@ def smallest_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str]
                   .filter(F.col("_r") <= n).drop("_r", "_salt"))
     second = Window.partitionBy(*group).orderBy(*order)
     return candidates.withColumn("_r", F.row_number().over(second)).filter(F.col("_r") <= n).drop("_r")
+
+
+def value_bucket(df: DataFrame, col: str, n_buckets: int = 256, seed: int = 17) -> Column:
+    """Bucket index of ``col`` by sampled range boundaries (equal values share a bucket)."""
+    bounds = _value_boundaries(df.select(col).distinct(), col, n_buckets, seed)
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col(col)))
+
+
+def running_max_before(df: DataFrame, order: str, value: str, out: str, n_buckets: int = 256) -> DataFrame:
+    """Largest ``value`` over rows whose ``order`` is strictly smaller; null for the first.
+
+    ``df`` must hold one row per distinct ``order`` value.  Rows are cut into
+    ordered ranges; the maximum of earlier ranges comes from a table bounded
+    by the number of ranges, and a window runs only inside each range.
+    """
+    staged = df.withColumn("_bucket", value_bucket(df, order, n_buckets))
+    per_bucket = staged.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_prefix"))
+    inside = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (staged.join(F.broadcast(prefix), "_bucket")
+            .withColumn(out, F.greatest(F.col("_prefix"), F.max(value).over(inside)))
+            .drop("_bucket", "_prefix"))
