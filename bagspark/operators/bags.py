@@ -87,19 +87,28 @@ def bag_sizes(assignments: DataFrame, k: int) -> DataFrame:
 
 
 def mean_pool(instances: DataFrame, vector: str = "embedding", bag: str = "bag_id",
-              dims: int | None = None) -> DataFrame:
+              dims: int | None = None, skip_nan: bool = False) -> DataFrame:
     """Element-wise mean of each bag's non-null vectors.
 
     Sums are taken per position inside one hash aggregate (partial sums merge
-    across tasks), so a bag's instances are never gathered together.
+    across tasks), so a bag's instances are never gathered together.  A NaN
+    element makes its position NaN, unless ``skip_nan`` averages each
+    position over the values present.
     """
     rows = instances.filter(F.col(vector).isNotNull())
     if dims is None:
         dims = rows.select(F.max(F.size(vector))).first()[0] or 0
     v = F.col(vector)
-    agg = rows.groupBy(bag).agg(F.count(F.lit(1)).alias("n_pooled"),
-                                *[F.sum(v[i].cast("double")).alias(f"_s{i}") for i in range(dims)])
-    pooled = F.array(*[F.col(f"_s{i}") / F.col("n_pooled") for i in range(dims)])
+    if skip_nan:
+        parts = [x for i in range(dims) for x in (
+            F.sum(F.when(~F.isnan(v[i]), v[i].cast("double"))).alias(f"_s{i}"),
+            F.count_if(~F.isnan(v[i])).alias(f"_c{i}"))]
+        agg = rows.groupBy(bag).agg(F.count(F.lit(1)).alias("n_pooled"), *parts)
+        pooled = F.array(*[F.try_divide(F.col(f"_s{i}"), F.col(f"_c{i}")) for i in range(dims)])
+    else:
+        agg = rows.groupBy(bag).agg(F.count(F.lit(1)).alias("n_pooled"),
+                                    *[F.sum(v[i].cast("double")).alias(f"_s{i}") for i in range(dims)])
+        pooled = F.array(*[F.col(f"_s{i}") / F.col("n_pooled") for i in range(dims)])
     return agg.select(bag, "n_pooled", pooled.alias("pooled"))
 
 

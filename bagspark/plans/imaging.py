@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagspark.functions.annotations import DEFAULT_AS_OF
+from bagspark.operators import encoders as EN
 from bagspark.operators import images as IM
 from bagspark.session import work_path
 from bagspark.sources import annotations as A
@@ -112,3 +113,16 @@ def preprocess_images(spark: SparkSession, base: str, size: int | None = None, a
             "image_id", F.lit("no clean annotation").alias("reason"))
         write_snapshot(rejected.unionByName(orphans), f"{out_root}/quarantine/{fp}")
     return result
+
+
+def embed_instances(spark: SparkSession, base: str, make_encoder=EN.colour_statistics_encoder,
+                    batch_size: int = 64, out_root: str | None = None) -> DataFrame:
+    """Encode every usable colour image with ``make_encoder`` and write one embedding per image.
+
+    The default encoder is the training-free colour-statistics encoder; pass
+    the factory of a trained network to produce its embeddings instead.
+    """
+    out_root = out_root or work_path(spark, "embed_instances")
+    images = _pixels(spark, base).select("image_id", "bag_id", "height", "width", "data")
+    path = write_snapshot(EN.embed_images(images, make_encoder, batch_size), f"{out_root}/embeddings")
+    return spark.read.parquet(path)
