@@ -162,6 +162,12 @@ def mixture_cv_summary(folds: DataFrame) -> DataFrame:
                      F.stddev_pop("val_ba").alias("std_val_ba"))
 
 
+def cross_validated_mixture_score(spark: SparkSession, base: str, k: int = 5, rounds: int = DEFAULT_ROUNDS,
+                                  lr: float = DEFAULT_LR, seed: int = 42) -> DataFrame:
+    """The model-selection figure: mean and population deviation of the k fold scores."""
+    return mixture_cv_summary(cross_validate_mixture(spark, base, k, rounds, lr, seed))
+
+
 def check_scoring(spark: SparkSession, model: X.MixtureModel, bags: DataFrame) -> float:
     """Largest gap between the Spark column scoring and the NumPy forward pass (for tests)."""
     rows = _scored(bags, model).select("bag_id", "p1").join(bags.select("bag_id", "x", "z"), "bag_id").collect()
