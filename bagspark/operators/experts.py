@@ -92,7 +92,7 @@ def loss_and_gradient(layout: Layout, theta, x, z, y, w):
     return loss, grad
 
 
-def _matrix(series: pd.Series, width: int) -> np.ndarray:
+def as_matrix(series: pd.Series, width: int) -> np.ndarray:
     """Rows of a list column as a float matrix; null rows and elements become NaN."""
     out = np.full((len(series), width), np.nan)
     for i, v in enumerate(series.values):
@@ -126,8 +126,8 @@ def partial_sums(pdfs, layout: Layout, thetas: np.ndarray, means, stds, ratio: f
     for pdf in pdfs:
         if len(pdf) == 0:
             continue
-        x_raw = _matrix(pdf["x"], layout.d)
-        z_raw = _matrix(pdf["z"], layout.a)
+        x_raw = as_matrix(pdf["x"], layout.d)
+        z_raw = as_matrix(pdf["z"], layout.a)
         y = pdf["y"].to_numpy(dtype=np.float64)
         fold = pdf["fold"].to_numpy()
         w = np.where(y == 1, ratio, 1.0)
@@ -159,7 +159,7 @@ def moment_sums(pdfs, n_models: int, width: int) -> pd.DataFrame:
     for pdf in pdfs:
         if len(pdf) == 0:
             continue
-        xz = _matrix(pdf["xz"], width)
+        xz = as_matrix(pdf["xz"], width)
         fold = pdf["fold"].to_numpy()
         present = ~np.isnan(xz)
         values = np.where(present, xz, 0.0)
@@ -328,8 +328,9 @@ def train_mixture(table: DataFrame, n_models: int, rounds: int = 60, lr: float =
                   on_round: Callable[[TrainState, list[dict]], None] | None = None) -> list[MixtureModel]:
     """Fit ``n_models`` mixtures on ``table`` (x, z, y, fold) in ``rounds`` Adam steps.
 
-    Round r evaluates the parameters after r steps (round 0 is the start),
-    so ``rounds`` steps give rounds + 1 evaluations.  Each model keeps the
+    Round r evaluates the parameters after r steps (round 0 is the start)
+    and then takes step r + 1, so the state after round r holds exactly what
+    round r + 1 needs, whether training continues now or resumes later.  Each model keeps the
     round with the highest validation balanced accuracy, the latest winning
     ties; a model without validation rows keeps the last round.  After every
     round ``on_round`` receives the state and the per-model metrics, which
@@ -359,7 +360,7 @@ def train_mixture(table: DataFrame, n_models: int, rounds: int = 60, lr: float =
             metrics.append({"model": m, "round": r, "train_loss": t["loss"] / t["w"] if t["w"] else None,
                             "val_loss": t["vloss"] / t["vw"] if t["vw"] else None, "val_balanced_accuracy": ba,
                             "n_train": int(t["n_train"]), "n_val": int(t["n_val"])})
-            if r < rounds and t["w"]:
+            if t["w"]:
                 grad = t["grad"] / t["w"] + decay * state.thetas[m]
                 state.thetas[m] = state.adam[m].step(state.thetas[m], grad, lr)
         state.round = r

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,11 +166,3 @@ def cross_validated_mixture_score(spark: SparkSession, base: str, k: int = 5, ro
     """The model-selection figure: mean and population deviation of the k fold scores."""
     return mixture_cv_summary(cross_validate_mixture(spark, base, k, rounds, lr, seed))
 
-
-def check_scoring(spark: SparkSession, model: X.MixtureModel, bags: DataFrame) -> float:
-    """Largest gap between the Spark column scoring and the NumPy forward pass (for tests)."""
-    rows = _scored(bags, model).select("bag_id", "p1").join(bags.select("bag_id", "x", "z"), "bag_id").collect()
-    x = X._matrix(np.array([r["x"] for r in rows], dtype=object), model.layout.d)
-    z = X._matrix(np.array([r["z"] for r in rows], dtype=object), model.layout.a)
-    _, _, _, p = model.predict_numpy(x, z)
-    return float(np.max(np.abs(p - np.array([r["p1"] for r in rows])))) if rows else 0.0
