@@ -46,21 +46,32 @@ def two_means_mask(values: np.ndarray, rounds: int = MAX_ROUNDS) -> np.ndarray:
 
 
 def label_components(mask: np.ndarray) -> np.ndarray:
-    """Component labels (0 = background) by min-label propagation over 4-neighbours."""
+    """Component labels (0 = background) over 4-neighbours: 1 + the smallest flat index in each component.
+
+    Hook and compress: every round links the root of each neighbouring pair
+    to the smaller root, then jumps pointers until every pixel points at a
+    root, so the number of rounds grows with the log of the component size
+    rather than with its diameter.
+    """
     h, w = mask.shape
-    big = h * w + 1
-    labels = np.where(mask, np.arange(1, h * w + 1).reshape(h, w), big)
-    while True:
-        cur = labels.copy()
-        cur[1:, :] = np.minimum(cur[1:, :], labels[:-1, :])
-        cur[:-1, :] = np.minimum(cur[:-1, :], labels[1:, :])
-        cur[:, 1:] = np.minimum(cur[:, 1:], labels[:, :-1])
-        cur[:, :-1] = np.minimum(cur[:, :-1], labels[:, 1:])
-        cur = np.where(mask, cur, big)
-        if np.array_equal(cur, labels):
+    idx = np.arange(h * w).reshape(h, w)
+    across = idx[:, :-1][mask[:, :-1] & mask[:, 1:]]
+    down = idx[:-1, :][mask[:-1, :] & mask[1:, :]]
+    a = np.concatenate([across, down])
+    b = np.concatenate([across + 1, down + w])
+    parent = idx.ravel().copy()
+    while len(a):
+        pa, pb = parent[a], parent[b]
+        differ = pa != pb
+        if not differ.any():
             break
-        labels = cur
-    return np.where(mask, labels, 0)
+        np.minimum.at(parent, np.maximum(pa, pb)[differ], np.minimum(pa, pb)[differ])
+        while True:
+            jumped = parent[parent]
+            if np.array_equal(jumped, parent):
+                break
+            parent = jumped
+    return np.where(mask, parent.reshape(h, w) + 1, 0)
 
 
 def remove_small(mask: np.ndarray, min_area: int) -> np.ndarray:
@@ -83,6 +94,14 @@ def fill_small_holes(mask: np.ndarray, max_area: int) -> np.ndarray:
     return mask | np.isin(labels, holes)
 
 
+def _shifted(n: int, d: int) -> tuple[slice, slice]:
+    """Source and target slices that move index i to i + d along an axis of length n."""
+    lo, hi = max(0, -d), min(n, n - d)
+    if lo >= hi:
+        return slice(0, 0), slice(0, 0)
+    return slice(lo, hi), slice(lo + d, hi + d)
+
+
 def dilate(mask: np.ndarray, size: int) -> np.ndarray:
     """Dilation by a size x size square; for even sizes the anchor sits at offset size // 2."""
     if size <= 1:
@@ -92,13 +111,11 @@ def dilate(mask: np.ndarray, size: int) -> np.ndarray:
     h, w = mask.shape
     rows = np.zeros_like(mask)
     for d in range(lo, hi + 1):
-        src = slice(max(0, -d), min(h, h - d)), slice(None)
-        dst = slice(max(0, d), min(h, h + d)), slice(None)
-        rows[dst] |= mask[src]
+        src, dst = _shifted(h, d)
+        rows[dst, :] |= mask[src, :]
     for d in range(lo, hi + 1):
-        src = slice(None), slice(max(0, -d), min(w, w - d))
-        dst = slice(None), slice(max(0, d), min(w, w + d))
-        out[dst] |= rows[src]
+        src, dst = _shifted(w, d)
+        out[:, dst] |= rows[:, src]
     return out
 
 
@@ -107,7 +124,13 @@ def convex_hull_mask(mask: np.ndarray) -> np.ndarray:
     ys, xs = np.nonzero(mask)
     if len(ys) < 3:
         return mask.copy()
-    pts = sorted(set(zip(xs.tolist(), ys.tolist())))
+    # Only the leftmost and rightmost pixel of each row can be a hull vertex.
+    rows = np.unique(ys)
+    left = np.full(mask.shape[0], mask.shape[1], dtype=np.int64)
+    right = np.full(mask.shape[0], -1, dtype=np.int64)
+    np.minimum.at(left, ys, xs)
+    np.maximum.at(right, ys, xs)
+    pts = sorted(set(zip(left[rows].tolist(), rows.tolist())) | set(zip(right[rows].tolist(), rows.tolist())))
 
     def cross(o, a, b):
         return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])

@@ -14,11 +14,13 @@ from bagspark.session import work_path
 from bagspark.sources import annotations as A
 from bagspark.sources import images as I
 from bagspark.sources.sinks import materialize, write_snapshot
-from bagspark.sources.tables import read_table, table_path
+from bagspark.sources.tables import read_table, spread_over_cores, table_path
 
 
-def _pixels(spark: SparkSession, base: str) -> DataFrame:
-    return I.pixel_images(read_table(spark, base, "image_files"))
+def _pixels(spark: SparkSession, base: str, heavy: bool = False) -> DataFrame:
+    """Usable images; ``heavy`` jobs (iterative masks) spread a small input over all cores first."""
+    pixels = I.pixel_images(read_table(spark, base, "image_files"))
+    return spread_over_cores(pixels) if heavy else pixels
 
 
 def _training_pixels(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +29,8 @@ def _training_pixels(spark: SparkSession, base: str) -> DataFrame:
 
 def crop_size(spark: SparkSession, base: str) -> int:
     """Half the smallest image side: 112 for 224-pixel images."""
-    side = _pixels(spark, base).agg(F.min(F.least("height", "width"))).first()[0]
+    usable = I.pixel_images(read_table(spark, base, "image_files"))
+    side = usable.agg(F.min(F.least("height", "width"))).first()[0]
     return max(1, int(side or 2) // 2)
 
 
@@ -58,17 +61,17 @@ def random_rotation(spark: SparkSession, base: str, seed: int = 42, epoch: int =
 
 def foreground_masks(spark: SparkSession, base: str) -> DataFrame:
     """Saturation-based foreground mask of every image."""
-    return IM.foreground_masks(_pixels(spark, base))
+    return IM.foreground_masks(_pixels(spark, base, heavy=True))
 
 
 def replace_background(spark: SparkSession, base: str) -> DataFrame:
     """Pixels outside each foreground mask painted the background colour."""
-    return IM.replace_background(_pixels(spark, base))
+    return IM.replace_background(_pixels(spark, base, heavy=True))
 
 
 def segment_images(spark: SparkSession, base: str) -> DataFrame:
     """Main-cell segmentation with repainted background and the kept area."""
-    return IM.segment_images(_pixels(spark, base))
+    return IM.segment_images(_pixels(spark, base, heavy=True))
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], settings: str) -> str:
