@@ -97,3 +97,25 @@ def test_cross_validation_laws(spark, sf001):
     assert max(sizes) - min(sizes) <= 1
     assert all(r["val_ba"] is None or 0.0 <= r["val_ba"] <= 1.0 for r in folds)
     assert all(0 <= r["best_round"] <= 3 for r in folds)
+
+
+def test_score_mixture_mixes_expert_probabilities(spark, sf001):
+    rows = EX.score_mixture(spark, sf001, rounds=3).collect()
+    assert len(rows) == EX.mixture_table(spark, sf001).count()
+    assert len({r["bag_id"] for r in rows}) == len(rows)
+
+    def sig(v):
+        return 1.0 / (1.0 + np.exp(-v))
+    for r in rows:
+        want = r["gate"] * sig(r["image_logit"]) + (1 - r["gate"]) * sig(r["attribute_logit"])
+        assert abs(r["p1"] - want) < 1e-12 and abs(r["p0"] + r["p1"] - 1.0) < 1e-12
+        assert 0.0 <= r["gate"] <= 1.0 and r["predicted"] == int(r["p1"] > 0.5)
+
+
+def test_cross_validated_score_summarizes_the_folds(spark, sf001):
+    folds = [r["val_ba"] for r in EX.cross_validate_mixture(spark, sf001, rounds=3).collect()]
+    summary = EX.cross_validated_mixture_score(spark, sf001, rounds=3).collect()[0]
+    scores = np.array([v for v in folds if v is not None])
+    assert summary["n_folds"] == len(scores)
+    assert abs(summary["mean_val_ba"] - scores.mean()) < 1e-12
+    assert abs(summary["std_val_ba"] - scores.std()) < 1e-12
