@@ -312,3 +312,42 @@ def test_embed_instances_colour_statistics(spark, image_folder):
             want += [sum(1 for v in ch if b * 32 <= v < (b + 1) * 32) / n for b in range(8)]
         assert _close_lists(r["embedding"], want, tol=1e-5)
         assert r["bag_id"] == usable[i][1].split("/")[-2]
+
+
+def test_preprocess_images_crops_normalizes_labels_and_reuses(spark, sf001, tmp_path):
+    import glob
+
+    from bagspark.plans.sql import reference_sql
+    from tests.helpers import duckdb_rows
+    cols, rows = duckdb_rows(sf001, reference_sql("ingest_annotations"))
+    bags = {r[0]: dict(zip(cols, r)) for r in rows}
+    size = 8
+    want = {}
+    for f in spark.read.parquet(f"{sf001}/image_files.parquet").collect():
+        parts = f["path"].split("/")
+        h, w, data = f["height"], f["width"], f["data"]
+        if not (f["path"].endswith(".jpg") and len(parts) >= 2 and parts[-2].startswith("P")):
+            continue
+        if f["n_channels"] != 3 or not h or not w or h <= 0 or w <= 0 or data is None or len(data) != h * w * 3:
+            continue
+        bag = bags.get(parts[-2])
+        if bag is None or h < size or w < size:
+            continue
+        rgb = _rgb((f["image_id"], f["path"], None, h, w, 3, None, data))
+        top, left = round((h - size) / 2), round((w - size) / 2)
+        pixels = [(rgb[c][y][x] - MEAN[c]) / STD[c]
+                  for c in range(3) for y in range(top, top + size) for x in range(left, left + size)]
+        gender = None if bag["gender_f"] is None else float(bag["gender_f"])
+        want[f["image_id"]] = (parts[-2], bag["cohort"], bag["label"],
+                               [gender, bag["count_scaled"], bag["age_scaled"]], pixels)
+    out = str(tmp_path / "preprocessed")
+    got = {r["image_id"]: r for r in IMG.preprocess_images(spark, sf001, size=size, out_root=out).collect()}
+    assert set(got) == set(want)
+    for i, r in got.items():
+        bag, cohort, label, attrs, pixels = want[i]
+        assert (r["bag_id"], r["cohort"], r["label"]) == (bag, cohort, label)
+        assert all((a is None and b is None) or math.isclose(a, b, rel_tol=1e-12) for a, b in zip(r["attributes"], attrs))
+        assert _close_lists(r["pixels"], pixels)
+    again = IMG.preprocess_images(spark, sf001, size=size, out_root=out).count()
+    assert again == len(want)
+    assert len(glob.glob(f"{out}/instances/fingerprint=*/attempt-*")) == 1
