@@ -87,13 +87,15 @@ def cross_validate_gnb(spark: SparkSession, base: str, k: int = 5, seed: int = 4
     """
     train, _, names, _ = model_inputs(spark, base)
     folds = SP.stratified_folds(train.select("bag_id", "label"), k, seed)
-    long = _long(train.join(folds.select("bag_id", "fold"), "bag_id"), names, ("bag_id", "label", "fold"))
+    # One row per bag: cached once, as every model and every score reads it.
+    with_folds = train.join(folds.select("bag_id", "fold"), "bag_id").persist()
+    long = _long(with_folds, names, ("bag_id", "label", "fold"))
     replicated = long.withColumn("model", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
                                                              lambda m: m != F.col("fold"))))
     models = NB.fit(replicated, by=["model"]).persist()
     every = long.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     scores = NB.predictions(NB.log_odds(every, models, by=["model"]))
-    labels = folds.select("bag_id", "label", "fold")
+    labels = with_folds.select("bag_id", "label", "fold")
     parts = (scores.join(labels, "bag_id")
              .withColumn("part", F.when(F.col("model") == F.col("fold"), "val").otherwise("train")))
     ba = E.balanced_accuracy_of(parts, ["model", "part"])
@@ -105,6 +107,7 @@ def cross_validate_gnb(spark: SparkSession, base: str, k: int = 5, seed: int = 4
     result = wide.select("fold", "n_train", "n_val", "train_ba", "val_ba")
     rows = result.collect()
     models.unpersist()
+    with_folds.unpersist()
     return spark.createDataFrame(rows, result.schema)
 
 
