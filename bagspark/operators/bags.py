@@ -119,12 +119,16 @@ def collect_bags(instances: DataFrame, fields: Sequence[str] = ("image_id", "emb
     This is the one operator that gathers a bag into one row by design; it
     is meant for writing bag files, never as an input to aggregation.
     """
-    item = F.struct(*[F.col(f) for f in fields])
-    return (instances.groupBy(bag)
-            .agg(F.count(F.lit(1)).alias("n_instances"), F.collect_list(item).alias("_items"))
-            .select(bag, "n_instances",
-                    F.array_sort("_items", lambda a, b: F.when(a[order] < b[order], -1)
-                                 .when(a[order] > b[order], 1).otherwise(0)).alias("instances")))
+    # Structs compare field by field, so leading with ``order`` sorts by it
+    # with generated code rather than an interpreted comparator.
+    rest = [f for f in fields if f != order]
+    item = F.struct(F.col(order), *[F.col(f) for f in rest])
+    grouped = instances.groupBy(bag).agg(F.count(F.lit(1)).alias("n_instances"),
+                                         F.sort_array(F.collect_list(item)).alias("_items"))
+    if list(fields)[:1] == [order]:
+        return grouped.withColumnRenamed("_items", "instances")
+    return grouped.select(bag, "n_instances", F.transform(
+        "_items", lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias("instances"))
 
 
 def flatten_bags(instances: DataFrame, batch_size: int = 8, bag: str = "bag_id") -> DataFrame:
