@@ -12,6 +12,7 @@ training mean of their position, so every usable image votes.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -77,17 +78,21 @@ def fit_instance_classifier(spark: SparkSession, base: str, ratio: float = 2.0,
     run_id = f"instance-lr-{hashlib.md5(run_root.encode()).hexdigest()[:10]}"
     store = RunStore(spark, run_root)
     fused = fused_instances(spark, base)
-    train = _vectors(_training(fused, ratio))
+    # Both fits and the imputation means read the training rows: build them once.
+    train = _vectors(_training(fused, ratio)).persist()
 
     split = SP.stratified_split(A.training_bags(A.clean_bags(read_table(spark, base, "patients")))
-                                .select("bag_id", "label"), 0.2, seed)
+                                .select("bag_id", "label"), 0.2, seed).persist()
     routed = train.join(split.select("bag_id", "split"), "bag_id")
-    holdout_model = _estimator(max_iter, reg).fit(routed.filter(F.col("split") == "train"))
+    # The holdout model and the final model are independent: fit them as
+    # concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        holdout_fit = pool.submit(_estimator(max_iter, reg).fit, routed.filter(F.col("split") == "train"))
+        final_fit = pool.submit(_estimator(max_iter, reg).fit, train)
+        holdout_model, model = holdout_fit.result(), final_fit.result()
     held = holdout_model.transform(routed.filter(F.col("split") == "validation"))
     votes = bag_votes(held).join(split.select("bag_id", "label"), "bag_id")
     holdout = E.balanced_accuracy_of(votes, [], predicted="predicted").first()
-
-    model = _estimator(max_iter, reg).fit(train)
     stamp = now_utc().isoformat()
     lines = [{"run_id": run_id, "metric": "train_loss", "epoch": i, "value": float(v), "logged_at": stamp}
              for i, v in enumerate(model.summary.objectiveHistory)]
@@ -104,8 +109,10 @@ def fit_instance_classifier(spark: SparkSession, base: str, ratio: float = 2.0,
         *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(model.numFeatures)]).first()]
     test = _vectors(_impute(fused.filter(F.col("cohort") == "testset"), means))
     result = bag_votes(model.transform(test)).select("bag_id", "n_images", "predicted")
-    write_snapshot(result, f"{run_root}/predictions")
-    return result
+    path = write_snapshot(result, f"{run_root}/predictions")
+    train.unpersist()
+    split.unpersist()
+    return spark.read.parquet(path)
 
 
 def load_instance_classifier(path: str) -> LogisticRegressionModel:
