@@ -74,7 +74,7 @@ def tabular_model_holdout(spark: SparkSession, base: str, seed: int = 42) -> Dat
         F.col("bag_id").alias("Id"), F.col("predicted").alias("Predicted"))
     path = write_snapshot(preds, f"{out}/predictions")
     result = spark.read.parquet(path)
-    write_predictions_csv(result, f"{out}/submission")
+    write_predictions_csv(result, f"{out}/submission", single_file=True)   # one row per test bag
     train.unpersist()
     return result
 

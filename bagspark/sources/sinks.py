@@ -83,13 +83,22 @@ def materialize(df: DataFrame, root: str, fingerprint: str) -> tuple[DataFrame,
 
 
 def write_predictions_csv(df: DataFrame, path: str, id_col: str = "Id", pred_col: str = "Predicted",
-                          per: str | None = None) -> str:
-    """CSV with header ``Id,Predicted`` and no index; one file per value of ``per``."""
+                          per: str | None = None, single_file: bool = False) -> str:
+    """CSV with header ``Id,Predicted`` and no index, sorted by id.
+
+    By default the rows are range-partitioned by id and written in parallel,
+    so the part files in name order hold the ids in order.  ``single_file``
+    writes one file, for consumers that need it; it passes every row through
+    one task, so use it only for per-bag results.  ``per`` writes one file per
+    value of that column.
+    """
     cols = [id_col, pred_col]
     if per:
         (df.select(per, *cols).repartition(per).sortWithinPartitions(per, id_col)
          .write.mode("errorifexists").partitionBy(per).option("header", True).csv(path))
-    else:
+    elif single_file:
         (df.select(*cols).coalesce(1).sortWithinPartitions(id_col)
          .write.mode("errorifexists").option("header", True).csv(path))
+    else:
+        df.select(*cols).orderBy(id_col).write.mode("errorifexists").option("header", True).csv(path)
     return path

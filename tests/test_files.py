@@ -156,3 +156,22 @@ def test_saved_run_reloads_and_checks_settings(spark, tmp_path):
         FS.load_run(spark, path, {"lr": 0.2, "epochs": 5}, strict=True)
     with pytest.raises(Exception):
         FS.save_run(spark, model, {"lr": 0.1}, path)
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_prediction_csv_has_header_and_sorted_ids(spark, tmp_path, single_file):
+    import glob
+
+    from bagspark.sources.sinks import write_predictions_csv
+    rows = [(f"P{i}", i % 2) for i in (5, 12, 1, 40, 3, 7, 100, 2)]
+    df = spark.createDataFrame(rows, "Id string, Predicted int").repartition(3)
+    path = str(tmp_path / "submission")
+    write_predictions_csv(df, path, single_file=single_file)
+    parts = sorted(glob.glob(f"{path}/part-*.csv"))
+    assert len(parts) == 1 if single_file else len(parts) >= 1
+    lines = []
+    for part in parts:
+        text = open(part).read().splitlines()
+        assert text[0] == "Id,Predicted"
+        lines += text[1:]
+    assert lines == [f"{i},{p}" for i, p in sorted(rows)]
