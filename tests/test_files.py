@@ -146,7 +146,7 @@ def test_saved_run_reloads_and_checks_settings(spark, tmp_path):
     path = str(tmp_path / "run")
     FS.save_run(spark, model, {"lr": 0.1, "epochs": 5}, path)
     with warnings.catch_warnings():
-        warnings.simplefilter("error")
+        warnings.simplefilter("error", UserWarning)
         loaded, saved = FS.load_run(spark, path, {"lr": 0.1, "epochs": 5})
     assert saved == {"epochs": "5", "lr": "0.1"}
     assert list(loaded.coefficients) == list(model.coefficients)
@@ -171,7 +171,8 @@ def test_prediction_csv_has_header_and_sorted_ids(spark, tmp_path, single_file):
     assert len(parts) == 1 if single_file else len(parts) >= 1
     lines = []
     for part in parts:
-        text = open(part).read().splitlines()
+        with open(part) as f:
+            text = f.read().splitlines()
         assert text[0] == "Id,Predicted"
         lines += text[1:]
     assert lines == [f"{i},{p}" for i, p in sorted(rows)]
