@@ -270,14 +270,45 @@ def score_columns(model: MixtureModel, x: str = "x", z: str = "z") -> list[Colum
     lg = (_centred_dot(F.col(x), xm, wg[:lay.d] / xs) + _centred_dot(F.col(z), zm, wg[lay.d:] / zs)
           + F.lit(float(bg)))
 
-    def sig(c):
-        return 1 / (1 + F.exp(-c))
-    g = sig(lg)
-    p1 = g * sig(la) + (1 - g) * sig(lb)
+    g = _sig(lg)
+    p1 = g * _sig(la) + (1 - g) * _sig(lb)
     return [la.alias("image_logit"), lb.alias("attribute_logit"), g.alias("gate"), (1 - p1).alias("p0"),
             p1.alias("p1")]
 
 
+def _sig(c: Column) -> Column:
+    return 1 / (1 + F.exp(-c))
+
+
+MIX_MODES = ("probability", "shared")
+
+
+def mix_experts(scored: DataFrame, mode: str = "probability") -> DataFrame:
+    """Class scores from the expert outputs ``image_logit``, ``attribute_logit`` and ``gate``.
+
+    ``probability`` mixes two class distributions, the form the fit
+    optimises: p1 = g * sigmoid(image logit) + (1 - g) * sigmoid(attribute
+    logit) and p0 = 1 - p1.  ``shared`` is the original network's formula,
+    with the image expert's class logits taken as (0, image logit): score_c =
+    g * sigmoid(y_c) + (1 - g) * sigmoid(attribute logit).  There the
+    attribute term adds the same amount to both classes, so only the image
+    logit decides the class and the scores need not sum to 1.  Either way
+    ``predicted`` is 1 when the class-1 score is strictly larger.
+    """
+    if mode not in MIX_MODES:
+        raise ValueError(f"mode must be one of {MIX_MODES}, not {mode!r}")
+    g, la, lb = F.col("gate"), F.col("image_logit"), F.col("attribute_logit")
+    attribute = (1 - g) * _sig(lb)
+    if mode == "probability":
+        s1 = g * _sig(la) + attribute
+        s0 = 1 - s1
+    else:
+        s1 = g * _sig(la) + attribute
+        s0 = g * F.lit(0.5) + attribute
+    return (scored.withColumn("p0", s0).withColumn("p1", s1)
+            .withColumn("predicted", (F.col("p1") > F.col("p0")).cast("int")))
+
+
 @dataclass
 class AdamState:
     m: np.ndarray

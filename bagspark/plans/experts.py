@@ -116,15 +116,18 @@ def fit_mixture_of_experts(spark: SparkSession, base: str, rounds: int = DEFAULT
 
 
 def score_mixture(spark: SparkSession, base: str, model: X.MixtureModel | None = None,
-                  rounds: int = DEFAULT_ROUNDS, lr: float = DEFAULT_LR, seed: int = 42) -> DataFrame:
+                  rounds: int = DEFAULT_ROUNDS, lr: float = DEFAULT_LR, seed: int = 42,
+                  mode: str = "probability") -> DataFrame:
     """Expert logits, gate and mixed class scores of every bag with a pooled embedding.
 
     Scores with ``model`` when given, else with one fitted as in
-    ``fit_mixture_of_experts``.
+    ``fit_mixture_of_experts``.  ``mode`` chooses how the experts mix (see
+    ``mix_experts``); ``p0`` and ``p1`` are the two class scores.
     """
     if model is None:
         model, _ = fit_mixture(spark, base, rounds, lr, seed)
-    return _scored(mixture_table(spark, base), model)
+    scored = _scored(mixture_table(spark, base), model)
+    return scored if mode == "probability" else X.mix_experts(scored.drop("p0", "p1", "predicted"), mode)
 
 
 def cross_validate_mixture(spark: SparkSession, base: str, k: int = 5, rounds: int = DEFAULT_ROUNDS,

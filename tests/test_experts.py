@@ -119,3 +119,21 @@ def test_cross_validated_score_summarizes_the_folds(spark, sf001):
     assert summary["n_folds"] == len(scores)
     assert abs(summary["mean_val_ba"] - scores.mean()) < 1e-12
     assert abs(summary["std_val_ba"] - scores.std()) < 1e-12
+
+
+def test_mix_modes(spark):
+    rows = [(0.3, -1.2, 0.25), (-2.0, 3.0, 0.9), (0.0, 0.0, 0.5), (4.0, -4.0, 0.0)]
+    df = spark.createDataFrame(rows, "image_logit double, attribute_logit double, gate double")
+
+    def sig(v):
+        return 1.0 / (1.0 + np.exp(-v))
+    prob = X.mix_experts(df, "probability").collect()
+    shared = X.mix_experts(df, "shared").collect()
+    for (la, lb, g), p, s in zip(rows, prob, shared):
+        assert abs(p["p1"] - (g * sig(la) + (1 - g) * sig(lb))) < 1e-12 and abs(p["p0"] + p["p1"] - 1) < 1e-12
+        assert abs(s["p1"] - (g * sig(la) + (1 - g) * sig(lb))) < 1e-12
+        assert abs(s["p0"] - (g * 0.5 + (1 - g) * sig(lb))) < 1e-12
+        assert s["predicted"] == int(g > 0 and la > 0)      # only the image logit can decide the class
+    import pytest
+    with pytest.raises(ValueError):
+        X.mix_experts(df, "other")
