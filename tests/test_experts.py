@@ -117,6 +117,7 @@ def test_cross_validated_score_summarizes_the_folds(spark, sf001):
     summary = EX.cross_validated_mixture_score(spark, sf001, rounds=3).collect()[0]
     scores = np.array([v for v in folds if v is not None])
     assert summary["n_folds"] == len(scores)
+    assert summary["mean_val_ba"] > 0.5          # better than chance on held-out folds
     assert abs(summary["mean_val_ba"] - scores.mean()) < 1e-12
     assert abs(summary["std_val_ba"] - scores.std()) < 1e-12
 

@@ -212,8 +212,14 @@ def test_approx_outlier_thresholds_rank_error(spark, sf001):
         assert _rank_ok(vals, r["threshold"], 0.9), feature
 
 
-def test_instance_classifier_votes_cover_every_test_bag_with_images(spark, sf001):
-    got = IMOD.fit_instance_classifier(spark, sf001).collect()
+def test_instance_classifier_votes_cover_every_test_bag_with_images(spark, sf001, tmp_path):
+    from bagspark.sources.run_store import RunStore
+    root = str(tmp_path / "run")
+    got = IMOD.fit_instance_classifier(spark, sf001, run_root=root).collect()
+    lines = RunStore(spark, root).metric_lines()
+    holdout = [x["value"] for x in lines if x["metric"] == "holdout_bag_balanced_accuracy"]
+    assert len(holdout) == 1 and holdout[0] > 0.5
+    assert any(x["metric"] == "train_loss" for x in lines)
     fused = IMOD.fused_instances(spark, sf001).filter(F.col("cohort") == "testset")
     want = {r["bag_id"]: r["n"] for r in fused.groupBy("bag_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert {r["bag_id"]: r["n_images"] for r in got} == want
