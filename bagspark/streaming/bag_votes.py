@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,15 +55,23 @@ def _track(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.
     if best is None:
         return
     new = best[1]
-    rows = []
+    bags, d_instances, d_positive = [], [], []
     if old is not None:
         if old[3] == new[3] and _positive(old[1], old[2]) == _positive(new[1], new[2]):
             state.update(tuple(new))
             return
-        rows.append((run_id, old[3], -1, -_positive(old[1], old[2])))
-    rows.append((run_id, new[3], 1, _positive(new[1], new[2])))
+        bags.append(old[3])
+        d_instances.append(-1)
+        d_positive.append(-_positive(old[1], old[2]))
+    bags.append(new[3])
+    d_instances.append(1)
+    d_positive.append(_positive(new[1], new[2]))
     state.update(tuple(new))
-    yield pd.DataFrame(rows, columns=["run_id", "bag_id", "d_instances", "d_positive"])
+    # Built from arrays, the cheapest way to make the one small frame each changed image emits.
+    yield pd.DataFrame({"run_id": np.array([run_id] * len(bags), dtype=object),
+                        "bag_id": np.array(bags, dtype=object),
+                        "d_instances": np.array(d_instances, dtype=np.int64),
+                        "d_positive": np.array(d_positive, dtype=np.int64)}, copy=False)
 
 
 def vote_deltas(logits: DataFrame) -> DataFrame:
