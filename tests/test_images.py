@@ -351,3 +351,17 @@ def test_preprocess_images_crops_normalizes_labels_and_reuses(spark, sf001, tmp_
     again = IMG.preprocess_images(spark, sf001, size=size, out_root=out).count()
     assert again == len(want)
     assert len(glob.glob(f"{out}/instances/fingerprint=*/attempt-*")) == 1
+
+
+def test_only_inputs_with_fewer_splits_than_cores_are_spread(spark, image_folder):
+    from bagspark.sources.tables import spread_over_cores
+    folder, usable = image_folder
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.read.parquet(f"{folder}/image_files.parquet")
+    assert small.rdd.getNumPartitions() < cores
+    spread = spread_over_cores(small)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r["image_id"] for r in spread.select("image_id").collect()) == \
+        sorted(r["image_id"] for r in small.select("image_id").collect())
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread_over_cores(wide) is wide
