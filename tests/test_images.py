@@ -357,8 +357,8 @@ def test_only_inputs_with_fewer_splits_than_cores_are_spread(spark, image_folder
     from bagspark.sources.tables import spread_over_cores
     folder, usable = image_folder
     cores = spark.sparkContext.defaultParallelism
-    small = spark.read.parquet(f"{folder}/image_files.parquet")
-    assert small.rdd.getNumPartitions() < cores
+    small = spark.read.parquet(f"{folder}/image_files.parquet").coalesce(1)       # one split
+    assert small.rdd.getNumPartitions() == 1 < cores
     spread = spread_over_cores(small)
     assert spread.rdd.getNumPartitions() == cores
     assert sorted(r["image_id"] for r in spread.select("image_id").collect()) == \
