@@ -27,7 +27,7 @@ from bagspark.session import work_path
 from bagspark.sources import annotations as A
 from bagspark.sources.run_store import RunStore, now_utc
 from bagspark.sources.sinks import write_snapshot
-from bagspark.sources.tables import read_table
+from bagspark.sources.tables import read_table, sized_for_iteration
 
 ATTRIBUTES = ("gender_f", "count_scaled", "age_scaled")
 
@@ -79,7 +79,8 @@ def fit_instance_classifier(spark: SparkSession, base: str, ratio: float = 2.0,
     store = RunStore(spark, run_root)
     fused = fused_instances(spark, base)
     # Both fits and the imputation means read the training rows: build them once.
-    train = _vectors(_training(fused, ratio)).persist()
+    cached = _vectors(_training(fused, ratio)).persist()
+    train = sized_for_iteration(cached)
 
     split = SP.stratified_split(A.training_bags(A.clean_bags(read_table(spark, base, "patients")))
                                 .select("bag_id", "label"), 0.2, seed).persist()
@@ -110,7 +111,7 @@ def fit_instance_classifier(spark: SparkSession, base: str, ratio: float = 2.0,
     test = _vectors(_impute(fused.filter(F.col("cohort") == "testset"), means))
     result = bag_votes(model.transform(test)).select("bag_id", "n_images", "predicted")
     path = write_snapshot(result, f"{run_root}/predictions")
-    train.unpersist()
+    cached.unpersist()
     split.unpersist()
     return spark.read.parquet(path)
 

@@ -14,6 +14,7 @@ from bagspark.operators import splits as SP
 from bagspark.plans.bag_features import feature_table
 from bagspark.session import work_path
 from bagspark.sources.sinks import write_predictions_csv, write_snapshot
+from bagspark.sources.tables import sized_for_iteration
 
 
 def _complete(table: DataFrame, names: list[str]) -> DataFrame:
@@ -138,9 +139,11 @@ def compare_models(spark: SparkSession, base: str, k: int = 5, seed: int = 42, p
 
     train, _, names, _ = model_inputs(spark, base)
     folds = SP.stratified_folds(train.select("bag_id", "label"), k, seed)
-    data = (train.join(folds.select("bag_id", "fold"), "bag_id")
-            .select("bag_id", "fold", F.col("label").cast("double").alias("label"),
-                    *[F.col(n).cast("double").alias(n) for n in names])).persist()
+    cached = (train.join(folds.select("bag_id", "fold"), "bag_id")
+              .select("bag_id", "fold", F.col("label").cast("double").alias("label"),
+                      *[F.col(n).cast("double").alias(n) for n in names])).persist()
+    # One row per bag: few partitions, so each optimizer step schedules few tasks.
+    data = sized_for_iteration(cached)
     estimators = _estimators(seed)
 
     def run(job):
@@ -160,7 +163,7 @@ def compare_models(spark: SparkSession, base: str, k: int = 5, seed: int = 42, p
     jobs = [(n, f) for n in estimators for f in range(k)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(run, jobs))
-    data.unpersist()
+    cached.unpersist()
     scores = spark.createDataFrame(results, "model string, fold int, val_ba double, error string")
     per_model = scores.groupBy("model").agg(
         F.count("val_ba").alias("n_folds"), F.avg("val_ba").alias("mean_val_ba"),

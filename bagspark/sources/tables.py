@@ -30,3 +30,18 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def sized_for_iteration(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
+    """``df`` coalesced to about one partition per ``rows_per_partition`` rows, for iterative fitting.
+
+    An iterative estimator runs one or more Spark jobs per step, each with a
+    task per partition; a small table spread over many partitions pays that
+    scheduling cost on every step for nothing.  Counting costs one job, and
+    ``coalesce`` merges partitions without a shuffle, so a cached ``df`` is
+    read from the cache.  A table large enough to need its partitions keeps
+    them.
+    """
+    n = df.count()
+    wanted = max(1, -(-n // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df

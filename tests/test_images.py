@@ -365,3 +365,4 @@ def test_only_inputs_with_fewer_splits_than_cores_are_spread(spark, image_folder
         sorted(r["image_id"] for r in small.select("image_id").collect())
     wide = spark.range(100).repartition(cores * 2)
     assert spread_over_cores(wide) is wide
+
