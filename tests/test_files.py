@@ -111,6 +111,10 @@ def test_list_instances_reads_only_bag_images(spark, bag_folders):
     assert sorted((r["bag_id"], r["path"].rsplit("/", 1)[1]) for r in got) == [
         ("P1", "a.jpg"), ("P1", "b.jpg"), ("P2", "broken.jpg"), ("P2", "c.jpg")]
     assert len({r["image_id"] for r in got}) == 4
+    assert FS.id_collisions(FS.list_instances(spark, str(root))).count() == 0
+    clash = spark.createDataFrame([(1, "/a/P1/x.jpg"), (1, "/a/P2/y.jpg"), (2, "/a/P1/z.jpg"), (2, "/a/P1/z.jpg")],
+                                  "image_id bigint, path string")
+    assert [(r["image_id"], r["n_paths"]) for r in FS.id_collisions(clash).collect()] == [(1, 2)]
 
 
 def test_read_images_decodes_bgr_and_keeps_broken_files(spark, bag_folders, tmp_path):
