@@ -119,10 +119,24 @@ def dilate(mask: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _segment_mask(shape: tuple[int, int], a: tuple[int, int], b: tuple[int, int]) -> np.ndarray:
+    """Pixels whose centres lie on the segment from ``a`` to ``b`` (points given as (x, y))."""
+    h, w = shape
+    gy, gx = np.mgrid[0:h, 0:w]
+    (x0, y0), (x1, y1) = a, b
+    on_line = (x1 - x0) * (gy - y0) - (y1 - y0) * (gx - x0) == 0
+    return (on_line & (gx >= min(x0, x1)) & (gx <= max(x0, x1))
+            & (gy >= min(y0, y1)) & (gy <= max(y0, y1)))
+
+
 def convex_hull_mask(mask: np.ndarray) -> np.ndarray:
-    """Pixels whose centres lie inside or on the convex hull of the mask's pixel centres."""
+    """Pixels whose centres lie inside or on the convex hull of the mask's pixel centres.
+
+    When the centres are collinear the hull is the segment between the two
+    outermost ones, so gaps along it are filled.
+    """
     ys, xs = np.nonzero(mask)
-    if len(ys) < 3:
+    if len(ys) < 2:
         return mask.copy()
     # Only the leftmost and rightmost pixel of each row can be a hull vertex.
     rows = np.unique(ys)
@@ -146,7 +160,7 @@ def convex_hull_mask(mask: np.ndarray) -> np.ndarray:
         upper.append(p)
     hull = lower[:-1] + upper[:-1]
     if len(hull) < 3:
-        return mask.copy()
+        return _segment_mask(mask.shape, pts[0], pts[-1]) | mask
     h, w = mask.shape
     gy, gx = np.mgrid[0:h, 0:w]
     inside = np.ones((h, w), dtype=bool)

@@ -230,11 +230,14 @@ def _components(cells, h, w):
 def _hull_cells(cells, h, w):
     """Cells whose centres lie in the convex hull of ``cells``: inside every supporting line of a pair."""
     pts = sorted(cells)
-    if len(pts) < 3:
+    if len(pts) < 2:
         return set(cells)
     a, b = pts[0], pts[-1]
     if all((b[1] - a[1]) * (p[0] - a[0]) - (b[0] - a[0]) * (p[1] - a[1]) == 0 for p in pts):
-        return set(cells)             # collinear centres: no area to fill, the cells stay as they are
+        # collinear centres: the hull is the segment between the outermost two
+        return {(y, x) for y in range(min(a[0], b[0]), max(a[0], b[0]) + 1)
+                for x in range(min(a[1], b[1]), max(a[1], b[1]) + 1)
+                if (b[1] - a[1]) * (y - a[0]) - (b[0] - a[0]) * (x - a[1]) == 0} | set(cells)
     edges = []
     for a in pts:
         for b in pts:
