@@ -1,4 +1,4 @@
-"""Reading the input tables of a dataset folder."""
+"""Reading the input tables of a dataset folder, and sizing partitions for the work that follows."""
 
 from __future__ import annotations
 
