@@ -86,18 +86,26 @@ def bag_sizes(assignments: DataFrame, k: int) -> DataFrame:
                  F.count_if(p.isNotNull() & (p >= 0) & (p < k)).alias("n_valid")))
 
 
+# Vectors longer than this are pooled in long form (one row per position),
+# which keeps the aggregate narrow enough for generated code.
+WIDE_VECTOR = 128
+
+
 def mean_pool(instances: DataFrame, vector: str = "embedding", bag: str = "bag_id",
-              dims: int | None = None, skip_nan: bool = False) -> DataFrame:
+              dims: int | None = None, skip_nan: bool = False, wide_limit: int = WIDE_VECTOR) -> DataFrame:
     """Element-wise mean of each bag's non-null vectors.
 
     Sums are taken per position inside one hash aggregate (partial sums merge
     across tasks), so a bag's instances are never gathered together.  A NaN
     element makes its position NaN, unless ``skip_nan`` averages each
-    position over the values present.
+    position over the values present.  Vectors longer than ``wide_limit``
+    are summed as (bag, position) rows instead of one column per position.
     """
     rows = instances.filter(F.col(vector).isNotNull())
     if dims is None:
         dims = rows.select(F.max(F.size(vector))).first()[0] or 0
+    if dims > wide_limit:
+        return _mean_pool_long(rows, vector, bag, dims, skip_nan)
     v = F.col(vector)
     if skip_nan:
         parts = [x for i in range(dims) for x in (
@@ -112,6 +120,28 @@ def mean_pool(instances: DataFrame, vector: str = "embedding", bag: str = "bag_i
     return agg.select(bag, "n_pooled", pooled.alias("pooled"))
 
 
+def _mean_pool_long(rows: DataFrame, vector: str, bag: str, dims: int, skip_nan: bool) -> DataFrame:
+    """``mean_pool`` for long vectors: partial sums per (bag, position), then one array per bag.
+
+    The array a bag collects holds one entry per position, so its size is
+    bounded by the vector length whatever the number of instances.
+    """
+    counts = rows.groupBy(bag).agg(F.count(F.lit(1)).alias("n_pooled"))
+    cells = rows.select(bag, F.posexplode(vector).alias("_i", "_x")).filter(F.col("_i") < dims)
+    x = F.col("_x").cast("double")
+    if skip_nan:
+        sums = cells.groupBy(bag, "_i").agg(F.sum(F.when(~F.isnan(x), x)).alias("_s"),
+                                            F.count_if(~F.isnan(x)).alias("_c"))
+        mean = F.try_divide(F.col("_s"), F.col("_c"))
+        per_position = sums.join(counts, bag).select(bag, "_i", mean.alias("_m"))
+    else:
+        sums = cells.groupBy(bag, "_i").agg(F.sum(x).alias("_s"))
+        per_position = sums.join(counts, bag).select(bag, "_i", (F.col("_s") / F.col("n_pooled")).alias("_m"))
+    by_bag = per_position.groupBy(bag).agg(F.map_from_entries(F.collect_list(F.struct("_i", "_m"))).alias("_by"))
+    pooled = F.transform(F.sequence(F.lit(0), F.lit(dims - 1)), lambda i: F.element_at(F.col("_by"), i))
+    return counts.join(by_bag, bag, "left").select(bag, "n_pooled", pooled.alias("pooled"))
+
+
 def collect_bags(instances: DataFrame, fields: Sequence[str] = ("image_id", "embedding"),
                  order: str = "image_id", bag: str = "bag_id") -> DataFrame:
     """Nest each bag's instances into one sorted array, for export to bag-level consumers.

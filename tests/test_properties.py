@@ -163,3 +163,17 @@ def _brute_hull(mask):
 @given(mask=small_masks)
 def test_hull_equals_the_half_plane_definition(mask):
     assert np.array_equal(SG.convex_hull_mask(mask), _brute_hull(mask))
+
+
+def test_long_and_wide_pooling_agree(spark):
+    from tests.helpers import scale_dir
+    emb = spark.read.parquet(f"{scale_dir('odd')}/instance_embeddings.parquet")
+    for skip_nan in (False, True):
+        wide = {r["bag_id"]: r for r in B.mean_pool(emb, skip_nan=skip_nan).collect()}
+        long = {r["bag_id"]: r for r in B.mean_pool(emb, skip_nan=skip_nan, wide_limit=0).collect()}
+        assert set(wide) == set(long)
+        for bag, r in wide.items():
+            assert r["n_pooled"] == long[bag]["n_pooled"]
+            for a, b in zip(r["pooled"], long[bag]["pooled"], strict=True):
+                assert (a is None and b is None) or (math.isnan(a) and math.isnan(b)) or \
+                    math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15)
