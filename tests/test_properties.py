@@ -177,3 +177,19 @@ def test_long_and_wide_pooling_agree(spark):
             for a, b in zip(r["pooled"], long[bag]["pooled"], strict=True):
                 assert (a is None and b is None) or (math.isnan(a) and math.isnan(b)) or \
                     math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15)
+
+
+def test_cluster_class_sums_agree_in_both_forms(spark):
+    from bagspark.operators import clusters as CLU
+    rows = [(i % 3, [float(i), float(i * i % 7), -1.5 * i]) for i in range(30)]
+    df = spark.createDataFrame(rows, "cid int, embedding array<double>").select(
+        F.struct(F.col("cid").alias("class_id")).alias("_a"), "embedding")
+    wide = CLU._class_sums(df, "embedding", 3)
+    old, CLU.WIDE_VECTOR = CLU.WIDE_VECTOR, 0
+    try:
+        long = CLU._class_sums(df, "embedding", 3)
+    finally:
+        CLU.WIDE_VECTOR = old
+    assert wide == long
+    assert wide[0] == (10, [sum(float(i) for i in range(0, 30, 3)), sum(float(i * i % 7) for i in range(0, 30, 3)),
+                            sum(-1.5 * i for i in range(0, 30, 3))])
