@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,8 +107,8 @@ def fit_instance_classifier(spark: SparkSession, base: str, ratio: float = 2.0,
                    [{"name": "ratio", "value": str(ratio)}, {"name": "max_iter", "value": str(max_iter)},
                     {"name": "reg", "value": str(reg)}, {"name": "seed", "value": str(seed)}])])
 
-    means = [float(v) for v in train.select(
-        *[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(model.numFeatures)]).first()]
+    # One vector aggregate, however many features (training rows are complete).
+    means = train.select(Summarizer.mean(F.col("vec")).alias("m")).first()["m"].toArray().tolist()
     test = _vectors(_impute(fused.filter(F.col("cohort") == "testset"), means))
     result = bag_votes(model.transform(test)).select("bag_id", "n_images", "predicted")
     path = write_snapshot(result, f"{run_root}/predictions")
