@@ -12,6 +12,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from bagspark.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -61,3 +63,21 @@ def test_approx_quantiles_stay_within_rank_error(values):
         lo = np.searchsorted(vals, r["q"], "left")
         hi = np.searchsorted(vals, r["q"], "right")
         assert lo - 0.01 * n - 1 <= r["prob"] * n <= hi + 0.01 * n + 1, (r["g"], r["prob"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.lists(st.tuples(st.sampled_from("abc"), st.integers(-5, 5) | st.floats(-1e3, 1e3)), min_size=1,
+                     max_size=200),
+       probs=st.lists(st.floats(0.0, 1.0), min_size=1, max_size=4, unique=True),
+       accuracy=st.sampled_from([4, 50, 10_000]))
+def test_bracketed_quantiles_equal_numpy_on_generated_groups(spark, data, probs, accuracy):
+    df = spark.createDataFrame([(g, float(v)) for g, v in data], "g string, v double")
+    got = exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy, buffer_limit=0).collect()
+    groups = {}
+    for g, v in data:
+        groups.setdefault(g, []).append(float(v))
+    assert {r["g"] for r in got} == set(groups)
+    for r in got:
+        want = np.percentile(np.array(groups[r["g"]]), r["prob"] * 100, method="linear")
+        assert r["n"] == len(groups[r["g"]])
+        assert math.isclose(r["q"], want, rel_tol=1e-9, abs_tol=1e-9), (r["g"], r["prob"], r["q"], want)
