@@ -30,6 +30,10 @@ IMAGENET_STD = (0.229, 0.224, 0.225)
 # Colour painted outside the foreground mask (red, green, blue).
 BACKGROUND_RGB = (255, 229, 202)
 
+# Output rows are handed back to Spark in Arrow batches of about this size:
+# float pixels are four times their bytes, so one input batch can make several.
+OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
+
 # Segmentation settings for 224-pixel images: hole area, dilation size and
 # smallest kept object, in pixels.
 SEGMENT_224 = (50, 10, 500)
@@ -66,6 +70,17 @@ def _image_stage(df: DataFrame, per_image: Callable[[np.ndarray, dict], dict | N
     fields = [f.strip().split(" ")[0] for f in schema.split(",")]
     types = [_ARROW_TYPES[f.strip().split(" ", 1)[1].strip()] for f in schema.split(",")]
 
+    def flush(out: dict[str, list]) -> pa.RecordBatch:
+        arrays = []
+        for f, t in zip(fields, types):
+            vals = out[f]
+            if pa.types.is_list(t):
+                item = t.value_type.to_pandas_dtype()
+                arrays.append(_list_array([np.asarray(v, dtype=item) for v in vals], item).cast(t))
+            else:
+                arrays.append(pa.array(vals, type=t))
+        return pa.RecordBatch.from_arrays(arrays, names=fields)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cols = {name: batch.column(name) for name in batch.schema.names}
@@ -74,6 +89,7 @@ def _image_stage(df: DataFrame, per_image: Callable[[np.ndarray, dict], dict | N
             widths = cols["width"].to_pylist()
             others = {k: cols[k].to_pylist() for k in cols if k not in ("data", "height", "width")}
             out: dict[str, list] = {f: [] for f in fields}
+            held = 0
             for i, raw in enumerate(raws):
                 row = {k: v[i] for k, v in others.items()}
                 row["height"], row["width"] = heights[i], widths[i]
@@ -83,15 +99,12 @@ def _image_stage(df: DataFrame, per_image: Callable[[np.ndarray, dict], dict | N
                     continue
                 for f in fields:
                     out[f].append(res[f] if f in res else row.get(f))
-            arrays = []
-            for f, t in zip(fields, types):
-                vals = out[f]
-                if pa.types.is_list(t):
-                    item = t.value_type.to_pandas_dtype()
-                    arrays.append(_list_array([np.asarray(v, dtype=item) for v in vals], item).cast(t))
-                else:
-                    arrays.append(pa.array(vals, type=t))
-            yield pa.RecordBatch.from_arrays(arrays, names=fields)
+                held += sum(v.nbytes for v in res.values() if isinstance(v, np.ndarray))
+                if held >= OUTPUT_BATCH_BYTES:
+                    yield flush(out)
+                    out, held = {f: [] for f in fields}, 0
+            if out[fields[0]]:
+                yield flush(out)
 
     return df.select("image_id", "height", "width", "data", *extra).mapInArrow(run, schema)
 

@@ -369,3 +369,13 @@ def test_only_inputs_with_fewer_splits_than_cores_are_spread(spark, image_folder
     wide = spark.range(100).repartition(cores * 2)
     assert spread_over_cores(wide) is wide
 
+
+
+def test_large_outputs_are_split_into_several_batches(spark, image_folder, monkeypatch):
+    from bagspark.operators import images as IM
+    folder, usable = image_folder
+    monkeypatch.setattr(IM, "OUTPUT_BATCH_BYTES", 1000)         # a few images per output batch
+    got = _collect(IMG.to_channels_first(spark, folder))
+    assert set(got) == set(usable)
+    for i, row in usable.items():
+        assert got[i]["pixels"] == [float(v) for v in _flat(_rgb(row))]
