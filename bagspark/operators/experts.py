@@ -299,12 +299,8 @@ def mix_experts(scored: DataFrame, mode: str = "probability") -> DataFrame:
         raise ValueError(f"mode must be one of {MIX_MODES}, not {mode!r}")
     g, la, lb = F.col("gate"), F.col("image_logit"), F.col("attribute_logit")
     attribute = (1 - g) * _sig(lb)
-    if mode == "probability":
-        s1 = g * _sig(la) + attribute
-        s0 = 1 - s1
-    else:
-        s1 = g * _sig(la) + attribute
-        s0 = g * F.lit(0.5) + attribute
+    s1 = g * _sig(la) + attribute
+    s0 = 1 - s1 if mode == "probability" else g * F.lit(0.5) + attribute
     return (scored.withColumn("p0", s0).withColumn("p1", s1)
             .withColumn("predicted", (F.col("p1") > F.col("p0")).cast("int")))
 
