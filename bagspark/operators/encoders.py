@@ -41,6 +41,51 @@ def colour_statistics_encoder() -> Encoder:
     return encode
 
 
+def onnx_encoder(model_path: str, mean: tuple[float, float, float] | None = None,
+                 std: tuple[float, float, float] | None = None, rescale: bool = False) -> Callable[[], Encoder]:
+    """Factory of an encoder that runs a network saved in ONNX format with ONNX Runtime.
+
+    ``model_path`` must be readable by every worker: a file on shared
+    storage, or a file shipped with ``SparkContext.addFile`` (then its base
+    name is looked up with ``SparkFiles``).  The session loads once per
+    Python worker.  Images are passed as float32 (n, 3, h, w) channel-first
+    RGB, normalized per channel when ``mean`` and ``std`` are given (divided
+    by 255 first when ``rescale``); images of one shape run as one batch.
+    The first output, flattened per image, is the embedding.
+    """
+    if (mean is None) != (std is None):
+        raise ValueError("give both mean and std, or neither")
+
+    def make() -> Encoder:
+        import os
+
+        import onnxruntime as ort
+        from pyspark import SparkFiles
+
+        from bagspark.operators.images import normalize
+        path = model_path if os.path.exists(model_path) else SparkFiles.get(os.path.basename(model_path))
+        session = ort.InferenceSession(path, providers=["CPUExecutionProvider"])
+        name = session.get_inputs()[0].name
+
+        def encode(images: list[np.ndarray]) -> np.ndarray:
+            ready = [normalize(x, mean, std, rescale) if mean is not None
+                     else (x / 255.0 if rescale else x).astype(np.float32) for x in images]
+            groups: dict[tuple, list[int]] = {}
+            for i, x in enumerate(ready):
+                groups.setdefault(x.shape, []).append(i)
+            out: list[np.ndarray | None] = [None] * len(ready)
+            for idx in groups.values():
+                y = session.run(None, {name: np.stack([ready[i] for i in idx]).astype(np.float32)})[0]
+                for j, i in enumerate(idx):
+                    out[i] = np.asarray(y[j], dtype=np.float32).ravel()
+            return np.stack(out) if out else np.zeros((0, 0), dtype=np.float32)
+        return encode
+
+    # The per-worker cache is keyed by this name, so each model file gets its own session.
+    make.__qualname__ = f"onnx_encoder[{model_path}]"
+    return make
+
+
 def _encoder(make_encoder: Callable[[], Encoder]) -> Encoder:
     key = f"{getattr(make_encoder, '__module__', '')}.{getattr(make_encoder, '__qualname__', repr(make_encoder))}"
     if key not in _LOADED:

@@ -379,3 +379,48 @@ def test_large_outputs_are_split_into_several_batches(spark, image_folder, monke
     assert set(got) == set(usable)
     for i, row in usable.items():
         assert got[i]["pixels"] == [float(v) for v in _flat(_rgb(row))]
+
+
+def _proto_varint(n):
+    out = bytearray()
+    while True:
+        b = n & 0x7F
+        n >>= 7
+        out.append(b | (0x80 if n else 0))
+        if not n:
+            return bytes(out)
+
+
+def _proto_field(number, payload):
+    """A protobuf field: an int becomes a varint, bytes or str a length-delimited value."""
+    if isinstance(payload, int):
+        return _proto_varint(number << 3) + _proto_varint(payload)
+    data = payload.encode() if isinstance(payload, str) else payload
+    return _proto_varint((number << 3) | 2) + _proto_varint(len(data)) + data
+
+
+def _mean_pool_model():
+    """A tiny ONNX network made up for the test: global average pooling, then flatten -> per-channel means."""
+    def value_info(name):
+        tensor = _proto_field(1, 1)                               # element type float
+        return _proto_field(1, name) + _proto_field(2, _proto_field(1, tensor))
+    pool = _proto_field(1, "x") + _proto_field(2, "p") + _proto_field(4, "GlobalAveragePool")
+    flat = _proto_field(1, "p") + _proto_field(2, "y") + _proto_field(4, "Flatten")
+    graph = (_proto_field(1, pool) + _proto_field(1, flat) + _proto_field(2, "means")
+             + _proto_field(11, value_info("x")) + _proto_field(12, value_info("y")))
+    opset = _proto_field(1, "") + _proto_field(2, 13)
+    return _proto_field(1, 8) + _proto_field(7, graph) + _proto_field(8, opset)
+
+
+def test_onnx_encoder_runs_a_saved_network_per_image(spark, image_folder, tmp_path):
+    from bagspark.operators.encoders import onnx_encoder
+    folder, usable = image_folder
+    path = tmp_path / "means.onnx"
+    path.write_bytes(_mean_pool_model())
+    got = _collect(IMG.embed_instances(spark, folder, make_encoder=onnx_encoder(str(path), MEAN, STD)))
+    assert set(got) == set(usable)
+    for i, r in got.items():
+        rgb = _rgb(usable[i])
+        want = [sum((v - MEAN[c]) / STD[c] for line in rgb[c] for v in line) / (len(rgb[c]) * len(rgb[c][0]))
+                for c in range(3)]
+        assert _close_lists(r["embedding"], want, tol=1e-3)
