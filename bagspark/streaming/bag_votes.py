@@ -6,7 +6,9 @@ current score row (latest ``scored_at``, then the larger ``s1``, as in the
 batch rule) and emits count deltas only when that row's bag or prediction
 changes.  Repeated or older score rows therefore count once.  Each
 micro-batch sums the deltas per (run, bag) -- partial aggregation before the
-shuffle -- and merges them into the vote table.
+shuffle -- and appends only those changes to the vote table; every few
+batches a snapshot of the totals is written, so a batch's cost follows the
+bags it touched and a reader combines one snapshot with a few change sets.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from bagspark.streaming.batches import latest_before, write_batch
+from bagspark.streaming.batches import batch_versions, write_batch
 
 DELTA_SCHEMA = "run_id string, bag_id string, d_instances long, d_positive long"
 STATE_SCHEMA = "scored_at timestamp, s1 double, s0 double, bag_id string"
@@ -81,20 +83,50 @@ def vote_deltas(logits: DataFrame) -> DataFrame:
             .applyInPandasWithState(_track, DELTA_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout))
 
 
+# A snapshot of the vote counts is written every this many batches; in
+# between, each batch appends only the count changes of the bags it touched.
+COMPACT_EVERY = 16
+
+
+def _totals(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    """(run_id, bag_id, n_instances, n_positive) after every committed batch before ``upto``.
+
+    The newest snapshot plus the changes of the batches after it: at most
+    ``COMPACT_EVERY`` small change sets are read, however long the stream ran.
+    """
+    snapshots = {b: p for b, p in batch_versions(spark, f"{root}/votes").items() if upto is None or b < upto}
+    since = max(snapshots) if snapshots else -1
+    changes = [p for b, p in sorted(batch_versions(spark, f"{root}/deltas").items())
+               if b > since and (upto is None or b < upto)]
+    parts = ([spark.read.parquet(snapshots[since]).select("run_id", "bag_id", "n_instances", "n_positive")]
+             if snapshots else [])
+    if changes:
+        parts.append(spark.read.parquet(*changes))
+    if not parts:
+        return None
+    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return (union.groupBy("run_id", "bag_id")
+            .agg(F.sum("n_instances").cast("bigint").alias("n_instances"),
+                 F.sum("n_positive").cast("bigint").alias("n_positive")))
+
+
+def _votes(totals: DataFrame) -> DataFrame:
+    return totals.filter(F.col("n_instances") > 0).select(
+        "run_id", "bag_id", "n_instances", "n_positive",
+        (2 * F.col("n_positive") > F.col("n_instances")).cast("int").alias("vote"))
+
+
 def _merge(deltas: DataFrame, batch_id: int, root: str) -> None:
+    """Append this batch's count changes; every ``COMPACT_EVERY`` batches, write a snapshot.
+
+    Both writes are keyed by batch id, so a replayed batch writes nothing twice.
+    """
     spark = deltas.sparkSession
-    counts = deltas.groupBy("run_id", "bag_id").agg(F.sum("d_instances").alias("n_instances"),
-                                                   F.sum("d_positive").alias("n_positive"))
-    prev = latest_before(spark, f"{root}/votes", batch_id)
-    if prev is not None:
-        counts = (prev.select("run_id", "bag_id", "n_instances", "n_positive").unionByName(counts)
-                  .groupBy("run_id", "bag_id")
-                  .agg(F.sum("n_instances").alias("n_instances"), F.sum("n_positive").alias("n_positive")))
-    votes = counts.filter(F.col("n_instances") > 0).select(
-        "run_id", "bag_id", F.col("n_instances").cast("bigint").alias("n_instances"),
-        F.col("n_positive").cast("bigint").alias("n_positive"),
-        (2 * F.col("n_positive") > F.col("n_instances")).cast("int").alias("vote"))
-    write_batch(votes, f"{root}/votes", batch_id)
+    changes = deltas.groupBy("run_id", "bag_id").agg(F.sum("d_instances").cast("bigint").alias("n_instances"),
+                                                    F.sum("d_positive").cast("bigint").alias("n_positive"))
+    write_batch(changes, f"{root}/deltas", batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        write_batch(_totals(spark, root, batch_id + 1).filter(F.col("n_instances") > 0), f"{root}/votes", batch_id)
 
 
 def start_bag_votes(logits: DataFrame, root: str, available_now: bool = False,
@@ -112,5 +144,6 @@ def start_bag_votes(logits: DataFrame, root: str, available_now: bool = False,
 
 
 def current_bag_votes(spark: SparkSession, root: str) -> DataFrame | None:
-    """The vote table after the newest committed batch."""
-    return latest_before(spark, f"{root}/votes")
+    """The vote table after the newest committed batch: one row per (run, bag) with instances."""
+    totals = _totals(spark, root)
+    return None if totals is None else _votes(totals)

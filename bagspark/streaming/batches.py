@@ -30,6 +30,11 @@ def _versions(spark: SparkSession, root: str) -> dict[int, str]:
     return out
 
 
+def batch_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed version of every batch id written under ``root``."""
+    return _versions(spark, root)
+
+
 def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return batch_id in _versions(spark, root)
 

@@ -38,7 +38,9 @@ def _num(v):
 LOGIT_SCHEMA = "image_id bigint, run_id string, bag_id string, s0 double, s1 double, scored_at timestamp"
 
 
-def test_bag_votes_equal_the_batch_rule(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_bag_votes_equal_the_batch_rule(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(bag_votes, "COMPACT_EVERY", compact_every)
     nan = float("nan")
     a = [(1, "r1", "P1", 0.0, 1.0, _t(1)), (1, "r1", "P1", 0.0, 1.0, _t(1)),      # a repeated row
          (2, "r1", "P1", 1.0, 0.0, _t(1)), (4, "r1", "P2", 0.0, nan, _t(2)),
