@@ -180,3 +180,12 @@ def test_prediction_csv_has_header_and_sorted_ids(spark, tmp_path, single_file):
         assert text[0] == "Id,Predicted"
         lines += text[1:]
     assert lines == [f"{i},{p}" for i, p in sorted(rows)]
+
+
+def test_metric_files_with_malformed_lines(spark, tmp_path):
+    # Made-up log lines: a good one, a bad value, a missing value, a bad epoch and a blank line.
+    os.makedirs(tmp_path / "run7")
+    (tmp_path / "run7" / "val_loss.csv").write_text("0,0.5\n1,abc\n2,\nx,1.0\n\n3,0.25\n")
+    got = sorted((r["epoch"], r["value"]) for r in FS.read_metric_files(spark, str(tmp_path)).collect())
+    assert got == [(0, 0.5), (1, None), (2, None), (3, 0.25)]
+    assert {r["run_id"] for r in FS.read_metric_files(spark, str(tmp_path)).collect()} == {"run7"}
