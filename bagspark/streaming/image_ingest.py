@@ -4,8 +4,8 @@ Files are deduplicated by ``image_id`` in the stream's state, so a file
 delivered twice is handled once, and each micro-batch appends its accepted
 rows to the instance table and its rejected candidates, with a reason, to
 the quarantine.  Both are written once per batch id, so a restart replays
-nothing twice.  The dedup state holds one id per file; on a large cluster
-run it with the RocksDB state store provider.
+nothing twice.  The dedup state holds one id per file (use the RocksDB state
+store provider on a large cluster), or only the ids within a chosen delay.
 """
 
 from __future__ import annotations
@@ -32,10 +32,21 @@ def _ingest(files: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_image_ingest(files: DataFrame, root: str, available_now: bool = False,
-                       processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start the ingest query over a stream of image file rows."""
-    deduped = files.select("image_id", "path", "modified_at", "height", "width", "n_channels", "data") \
-        .dropDuplicates(["image_id"])
+                       processing_time: str | None = None, query_name: str | None = None,
+                       dedup_within: str | None = None) -> StreamingQuery:
+    """Start the ingest query over a stream of image file rows.
+
+    By default every image id ever seen stays in the dedup state, which is
+    exact for any redelivery.  ``dedup_within`` (such as ``"7 days"``)
+    bounds that state: a file delivered again within that delay of its
+    ``modified_at`` is still dropped, and ids older than the watermark are
+    forgotten.
+    """
+    cols = files.select("image_id", "path", "modified_at", "height", "width", "n_channels", "data")
+    if dedup_within:
+        deduped = cols.withWatermark("modified_at", dedup_within).dropDuplicatesWithinWatermark(["image_id"])
+    else:
+        deduped = cols.dropDuplicates(["image_id"])
     writer = (deduped.writeStream.foreachBatch(lambda df, bid: _ingest(df, bid, root))
               .option("checkpointLocation", f"{root}/_checkpoint").outputMode("append"))
     if query_name:

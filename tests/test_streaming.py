@@ -103,7 +103,8 @@ FILE_SCHEMA = ("image_id bigint, path string, modified_at timestamp, height int,
                "mode int, data binary")
 
 
-def test_image_ingest_handles_each_file_once(spark, tmp_path):
+@pytest.mark.parametrize("dedup_within", [None, "1 hour"])
+def test_image_ingest_handles_each_file_once(spark, tmp_path, dedup_within):
     def row(i, path, h=2, w=2, c=3, data=None):
         return (i, path, _t(i), h, w, c, 16, bytes(h * w * 3) if data is None and h > 0 else data)
     a = [row(1, "/data/trainset/P1/a.jpg"), row(2, "/data/trainset/P1/b.jpg", c=1),
@@ -112,7 +113,8 @@ def test_image_ingest_handles_each_file_once(spark, tmp_path):
     c = [row(5, "/data/testset/P2/e.jpg"), row(4, "/data/testset/P2/d.jpg", h=-1, w=-1, data=b""),
          row(6, "/data/trainset/P3/f.jpg", data=bytes(5))]
     job = _run_in_two_phases(spark, str(tmp_path), FILE_SCHEMA, [a, b, c],
-                             lambda s, r: image_ingest.start_image_ingest(s, r, available_now=True))
+                             lambda s, r: image_ingest.start_image_ingest(s, r, available_now=True,
+                                                                          dedup_within=dedup_within))
     images = image_ingest.ingested_images(spark, job).collect()
     assert sorted((r["image_id"], r["bag_id"], r["cohort"]) for r in images) == [
         (1, "P1", "trainset"), (5, "P2", "testset")]
