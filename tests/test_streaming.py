@@ -71,7 +71,9 @@ METRIC_SCHEMA = ("run_id string, metric string, epoch int, value double, logged_
                  "ingested_at timestamp")
 
 
-def test_run_progress_takes_the_latest_logged_value(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_run_progress_takes_the_latest_logged_value(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(run_progress, "COMPACT_EVERY", compact_every)
     nan = float("nan")
     a = [("a", "val_accuracy", 0, 0.5, _t(0), _t(1)), ("a", "train_loss", 0, 2.0, _t(0), _t(1)),
          ("a", "val_accuracy", 1, 0.9, _t(2), _t(3)), ("b", "val_accuracy", 0, nan, _t(0), _t(1))]
