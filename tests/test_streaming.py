@@ -129,3 +129,18 @@ def _no_leftover_streams(spark):
     yield
     for q in spark.streams.active:
         q.stop()
+
+
+@pytest.mark.parametrize("compact_every", [16, 1])
+def test_a_replayed_vote_batch_counts_once(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(bag_votes, "COMPACT_EVERY", compact_every)
+    root = str(tmp_path / "votes")
+    deltas = spark.createDataFrame([("r", "P1", 1, 1), ("r", "P1", 1, 0), ("r", "P2", 1, 1)],
+                                   "run_id string, bag_id string, d_instances long, d_positive long")
+    bag_votes._merge(deltas, 0, root)
+    bag_votes._merge(deltas, 0, root)          # the same batch delivered again after a restart
+    more = spark.createDataFrame([("r", "P2", -1, -1), ("r", "P3", 1, 0)], deltas.schema)
+    bag_votes._merge(more, 1, root)
+    got = {r["bag_id"]: (r["n_instances"], r["n_positive"], r["vote"])
+           for r in bag_votes.current_bag_votes(spark, root).collect()}
+    assert got == {"P1": (2, 1, 0), "P3": (1, 0, 0)}
