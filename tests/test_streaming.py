@@ -144,3 +144,17 @@ def test_a_replayed_vote_batch_counts_once(spark, tmp_path, monkeypatch, compact
     got = {r["bag_id"]: (r["n_instances"], r["n_positive"], r["vote"])
            for r in bag_votes.current_bag_votes(spark, root).collect()}
     assert got == {"P1": (2, 1, 0), "P3": (1, 0, 0)}
+
+
+@pytest.mark.parametrize("compact_every", [16, 1])
+def test_a_replayed_progress_batch_counts_once(spark, tmp_path, monkeypatch, compact_every):
+    monkeypatch.setattr(run_progress, "COMPACT_EVERY", compact_every)
+    root = str(tmp_path / "progress")
+    lines = spark.createDataFrame([("a", "val_accuracy", 0, 0.5, _t(0)), ("a", "train_loss", 0, 1.0, _t(0))],
+                                  "run_id string, metric string, epoch int, value double, logged_at timestamp")
+    run_progress._merge(lines, 0, root, "val_accuracy")
+    run_progress._merge(lines, 0, root, "val_accuracy")      # the same batch delivered again after a restart
+    later = spark.createDataFrame([("a", "val_accuracy", 1, 0.8, _t(1))], lines.schema)
+    run_progress._merge(later, 1, root, "val_accuracy")
+    got = [tuple(r) for r in run_progress.current_run_progress(spark, root).collect()]
+    assert got == [("a", 1, 0.8, 3)]
