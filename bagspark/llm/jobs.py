@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagspark.llm import contamination, quality, repeats, secrets, sharding
+from bagspark.llm import binary, contamination, packing, quality, repeats, secrets, sharding
 from bagspark.llm.storage import stored
+from bagspark.llm.tokens import tokenizer_path
+from bagspark.session import work_path
 from bagspark.sources.tables import read_table
 
 
@@ -34,7 +36,7 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     keyed = docs.select("doc_id", secrets.row_key().alias("key")).join(found, "key", "left")
     spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
     base = F.filter(spans, lambda s: s["named"])
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, (name, *_) in enumerate(secrets.KINDS) if name in secrets.NAMED]
+    counts = [secrets.count_kind(spans, name).alias(f"n_{name}") for name in secrets.NAMED]
     return keyed.select("doc_id", *counts, F.sha2(secrets.listed(base), 256).alias("base_sha256"), secrets.listed(spans).alias("spans"),
                         F.size(F.filter(spans, lambda s: ~s["example"])).cast("long").alias("n_live"))
 
@@ -56,3 +58,15 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination.find_contamination(
         read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"), clean=False)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items_sha256", (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def pack_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens; ``tokenizers`` is the folder of tokenizer files."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(tokenizers))
+
+
+def write_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as binary token files under the shared work folder, read back."""
+    root, tokenizer = work_path(spark, "tokens"), tokenizer_path(tokenizers)
+    parts = binary.write_tokens(read_table(spark, folder, "documents"), root, tokenizer)
+    return binary.read_tokens(spark, root, parts, tokenizer)

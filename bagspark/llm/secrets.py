@@ -87,6 +87,12 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, example_own
     return spans.withColumn("spans", F.filter("spans", lambda s: s["named"] | ~inside(s)))
 
 
+def count_kind(spans: Column, name: str) -> Column:
+    """How many of the spans are of the kind ``name``."""
+    place = [kind for kind, *_ in KINDS].index(name)
+    return F.size(F.filter(spans, lambda s: s["kind"] == place)).cast("long")
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     names = F.array(*[F.lit(name) for name, *_ in KINDS])

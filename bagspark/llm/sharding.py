@@ -31,11 +31,12 @@ def levels(df: DataFrame, dimensions: Mapping[str, Column], bits: int) -> dict[s
     """
     shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
     cuts = df.agg(*[F.percentile_approx(value, shares, 1000).alias(name) for name, value in dimensions.items()]).first()
-    found = {}
-    for name, value in dimensions.items():
-        above = F.array(*[F.lit(c) for c in sorted(set(cuts[name] or []))]).cast("array<double>")
-        found[name] = F.coalesce(F.size(F.filter(above, lambda c, v=value: c < v)), F.lit(0))
-    return found
+
+    def level(value: Column, bounds: list | None) -> Column:
+        above = F.array(*[F.lit(c) for c in sorted(set(bounds or []))]).cast("array<double>")
+        return F.coalesce(F.size(F.filter(above, lambda cut: cut < value)), F.lit(0))
+
+    return {name: level(value, cuts[name]) for name, value in dimensions.items()}
 
 
 def curve_index(cell: Column, dimensions: int, bits: int) -> Column:

@@ -8,7 +8,7 @@ Python and memory does not depend on the batch size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -46,9 +46,11 @@ class Words:
     ``data`` holds the texts' bytes, ``bounds[i]:bounds[i + 1]`` those of text
     ``i``; ``starts`` and ``ends`` are the words' places in ``data``, and text
     ``i`` has words ``first[i]`` to ``first[i + 1]``.  A null text is empty.
+    ``cut`` may end words between further pairs of adjacent bytes.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: np.ndarray = NOT_WHITE_SPACE, lower: bool = False):
+    def __init__(self, texts: pa.Array, word_bytes: np.ndarray = NOT_WHITE_SPACE, lower: bool = False,
+                 cut: Callable[[np.ndarray], np.ndarray] | None = None):
         texts = texts.fill_null("").cast(pa.large_string())
         bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         raw = texts.buffers()[2]
@@ -58,6 +60,8 @@ class Words:
         self.inside = word_bytes[self.data]
         edge = np.zeros(len(data) + 1, bool)
         edge[self.bounds] = True
+        if cut is not None:
+            edge[1:-1] |= cut(self.data)
         inside = self.inside
         self.starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
         self.ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
