@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagspark.llm import binary, contamination, packing, quality, repeats, secrets, sharding
+from bagspark.llm import binary, contamination, language, packing, pages, quality, repeats, secrets, sharding, similarity
 from bagspark.llm.storage import stored
 from bagspark.llm.tokens import tokenizer_path
 from bagspark.session import work_path
@@ -29,6 +29,11 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 
+def join_similar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies: five-word shingles, Jaccard similarity of 0.8 or more."""
+    return similarity.similar_groups(read_table(spark, folder, "documents"))
+
+
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document; its source counts as their owner, the document as their repository."""
     docs = read_table(spark, folder, "documents")
@@ -41,6 +46,11 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.size(F.filter(spans, lambda s: ~s["example"])).cast("long").alias("n_live"))
 
 
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_pages(read_table(spark, folder, "pages"))
+
+
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     ledger = quality.judge(quality.measure(read_table(spark, folder, "documents").select("doc_id", "text")))
@@ -70,3 +80,14 @@ def write_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None
     root, tokenizer = work_path(spark, "tokens"), tokenizer_path(tokenizers)
     parts = binary.write_tokens(read_table(spark, folder, "documents"), root, tokenizer)
     return binary.read_tokens(spark, root, parts, tokenizer)
+
+
+def predict_language(spark: SparkSession, folder: str, per_language: int = 500) -> DataFrame:
+    """The language of every document, by a model fitted on about ``per_language`` labelled documents per language.
+
+    A third of the documents, by a checksum of their id, is held out from fitting.
+    """
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.fit(*language.sample_labelled(docs.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1), per_language))
+    return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -1,0 +1,310 @@
+"""Exact Jaccard join of documents on word n-grams, with signature trees.
+
+Two documents link when their sets of n-grams are similar enough.  The join is
+exact and never compares all pairs:
+
+1. Each distinct set sends its lowest n-gram hashes, as many as any similar
+   set must share one of.  Sets that share a hash form a group, and groups with
+   the same members are one.
+2. In each group a signature tree is built.  A set's signature counts its
+   n-grams per bucket, up to two, as two bitmaps; an inner node holds the
+   OR-combined bitmaps and the size range of what lies below.  A traversal of
+   the tree against itself drops every pair of nodes whose greatest possible
+   overlap is too small.
+3. Pairs of sets that are left are compared exactly.  The most promising pairs
+   that would connect a group go first; then only pairs are compared that the
+   links found so far do not connect.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from fractions import Fraction
+from functools import partial
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bagspark.llm.components import connected_components
+from bagspark.llm.storage import stored
+from bagspark.llm.words import SLICE_BYTES, Words, combined, hashed, run_hashes, slices
+
+#: Sets of one group compared in one task; a larger group is cut, and each pair of its parts is a task.
+GROUP_ROWS = 16_384
+FAN_OUT = 8
+PAIRS_AT_ONCE = 100_000
+
+
+def shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted distinct n-gram hashes of each text; a shorter text is one n-gram as a whole."""
+    words = Words(texts, lower=True)
+    index, values = words.dictionary()
+    hashes = hashed(values)[index]
+    runs = run_hashes(hashes, size)
+    for first, last in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+        yield np.unique(runs[first:last - size + 1] if last - first >= size else run_hashes(hashes[first:last], last - first)) if last > first else hashes[:0]
+
+
+def sent_hashes(n: int, similarity: Fraction) -> int:
+    """How many of its ``n`` lowest hashes a set sends: two similar sets share one of those."""
+    return n - -(-n * similarity.numerator // similarity.denominator) + 1
+
+
+def signature(values: np.ndarray) -> bytes:
+    """Two bitmaps over a power of two of buckets, at least 1.5 per n-gram: buckets with one or more n-grams, and with two or more."""
+    buckets = max(64, 1 << int(np.ceil(np.log2(1.5 * len(values) + 1))))
+    counts = np.bincount((values >> np.uint64(20)).astype(np.int64) & (buckets - 1), minlength=buckets)
+    return np.packbits(np.concatenate((counts > 0, counts > 1)), bitorder="little").tobytes()
+
+
+class Level:
+    """One level of a signature tree: OR-combined bitmaps, size range, and the most n-grams that the bitmaps leave out."""
+
+    def __init__(self, one: np.ndarray, two: np.ndarray, least: np.ndarray, most: np.ndarray, extra: np.ndarray):
+        self.one, self.two, self.least, self.most, self.extra = one, two, least, most, extra
+
+    def above(self) -> Level:
+        at = np.arange(0, len(self.least), FAN_OUT)
+        return Level(np.bitwise_or.reduceat(self.one, at), np.bitwise_or.reduceat(self.two, at), np.minimum.reduceat(self.least, at),
+                     np.maximum.reduceat(self.most, at), np.maximum.reduceat(self.extra, at))
+
+    def margin(self, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+        """How far the greatest possible overlap of each pair exceeds what similar sets need; below 0 there is none."""
+        overlap = (np.bitwise_count(self.one[a] & self.one[b]).sum(axis=1, dtype=np.int64) + np.bitwise_count(self.two[a] & self.two[b]).sum(axis=1, dtype=np.int64)
+                   + np.minimum(self.extra[a], self.extra[b]))
+        overlap = np.minimum(overlap, np.minimum(self.most[a], self.most[b]))
+        # |a & b| >= s * |a | b| holds if and only if |a & b| >= s / (1 + s) * (|a| + |b|), and the larger set is at most 1 / s times the smaller.
+        need = np.maximum(similarity / (1 + similarity) * (self.least[a] + self.least[b]), similarity * np.maximum(self.least[a], self.least[b]))
+        return overlap - need + 1e-6
+
+
+def _bitmaps(signatures: list[bytes], sizes: np.ndarray, buckets: int) -> Level:
+    """The signatures folded to ``buckets`` buckets."""
+    one, two = np.zeros((len(sizes), buckets // 64), np.uint64), np.zeros((len(sizes), buckets // 64), np.uint64)
+    lengths = np.array([len(s) for s in signatures])
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        bits = np.frombuffer(b"".join(signatures[k] for k in own), np.uint64).reshape(len(own), 2, -1)
+        a, b = bits[:, 0], bits[:, 1]
+        while a.shape[1] > buckets // 64:
+            half = a.shape[1] // 2
+            a, b = a[:, :half] | a[:, half:], b[:, :half] | b[:, half:] | (a[:, :half] & a[:, half:])
+        one[own], two[own] = a, b
+    held = np.bitwise_count(one).sum(axis=1, dtype=np.int64) + np.bitwise_count(two).sum(axis=1, dtype=np.int64)
+    return Level(one, two, sizes, sizes, sizes - held)
+
+
+def possible_pairs(signatures: list[bytes], sizes: np.ndarray, similarity: float, part: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of sets that may be similar, and their margins, by traversing a signature tree against itself.
+
+    With ``part``, only pairs of different parts count.  ``signatures`` are in
+    order of size, so each node covers a narrow range.  Sets whose signatures
+    have different numbers of buckets are compared at the smaller one.
+    """
+    found = []
+    widths = np.array([len(s) * 4 for s in signatures])
+    for buckets in np.unique(widths):
+        own = np.flatnonzero((widths == buckets) | (widths == 2 * buckets))
+        levels = [_bitmaps([signatures[k] for k in own], sizes[own], int(buckets))]
+        while len(levels[-1].least) > FAN_OUT:
+            levels.append(levels[-1].above())
+        top = np.arange(len(levels[-1].least))
+        todo = [(len(levels) - 1, *(x.ravel() for x in np.meshgrid(top, top, indexing="ij")))]
+        while todo:
+            depth, a, b = todo.pop()
+            a, b = a[a <= b], b[a <= b]
+            if len(a) > PAIRS_AT_ONCE:
+                todo += [(depth, a[k:k + PAIRS_AT_ONCE], b[k:k + PAIRS_AT_ONCE]) for k in range(0, len(a), PAIRS_AT_ONCE)]
+                continue
+            level = levels[depth]
+            near = level.most[a] >= similarity * level.least[b] - 1e-6
+            a, b = a[near], b[near]
+            margin = level.margin(a, b, similarity)
+            a, b, margin = a[margin >= 0], b[margin >= 0], margin[margin >= 0]
+            if depth:
+                below = np.arange(FAN_OUT)
+                x = (a[:, None, None] * FAN_OUT + below[None, :, None] + np.zeros((1, 1, FAN_OUT), int)).ravel()
+                y = (b[:, None, None] * FAN_OUT + below[None, None, :] + np.zeros((1, FAN_OUT, 1), int)).ravel()
+                count = len(levels[depth - 1].least)
+                inside = (x < count) & (y < count)
+                todo.append((depth - 1, x[inside], y[inside]))
+            else:
+                fits = (a < b) & ((widths[own[a]] == buckets) | (widths[own[b]] == buckets))
+                if part is not None:
+                    fits &= part[own[a]] != part[own[b]]
+                found.append((own[a[fits]], own[b[fits]], margin[fits]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+
+
+def forest(a: np.ndarray, b: np.ndarray, margin: np.ndarray, n: int) -> np.ndarray:
+    """The pairs that connect everything the pairs connect, best margins first."""
+    root, kept = list(range(n)), []
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = root[root[x]]
+            x = root[x]
+        return x
+
+    order = np.argsort(-margin, kind="stable")
+    for k, x, y in zip(order.tolist(), a[order].tolist(), b[order].tolist(), strict=True):
+        x, y = find(x), find(y)
+        if x != y:
+            root[x] = y
+            kept.append(k)
+            if len(kept) == n - 1:
+                break
+    return np.array(kept, np.int64)
+
+
+def _print_sets(size: int):
+    """Per document, the number of its n-grams, a hash of their set, and its signature."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j in slices(batch.column("text")):
+                part = batch.slice(i, j - i)
+                sets = list(shingles(part.column("text"), size))
+                ids = hashed(pa.array([s.tobytes() for s in sets], pa.binary())).view(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids),
+                                                  pa.array([signature(s) for s in sets], pa.binary())], ["doc_id", "row", "n_shingles", "set_id", "signature"])
+    return task
+
+
+def _send_hashes(size: int, similarity: Fraction):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j in slices(batch.column("text")):
+                sets = {s.tobytes(): s for s in shingles(batch.column("text").slice(i, j - i), size) if len(s)}
+                if sets:
+                    ids = hashed(pa.array(list(sets), pa.binary())).view(np.int64)
+                    sent = [s[:sent_hashes(len(s), similarity)] for s in sets.values()]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sent).view(np.int64)), pa.array(np.repeat(ids, [len(s) for s in sent]))], ["hash", "set_id"])
+    return task
+
+
+def _group_members(batches: Iterator[pa.RecordBatch], group_rows: int) -> Iterator[pa.RecordBatch]:
+    """Name each group of rows with the same hash after its members, so that equal groups get one name.
+
+    Rows come in order of hash, then set.  A group of more than
+    ``group_rows`` rows is sent on in parts as ``large``, under its hash, so
+    none is ever held in memory as a whole.  Groups of one set are left out.
+    """
+    def rows(names: np.ndarray, ids: np.ndarray, large: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(ids), pa.array(np.full(len(ids), large))], ["grp", "set_id", "large"])
+
+    hashes = ids = np.zeros(0, np.int64)
+    sending = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            hashes, ids = (np.concatenate((old, batch.column(k).to_numpy())) for k, old in enumerate((hashes, ids)))
+        if sending is not None and (k := int(np.searchsorted(hashes, sending, side="right"))):
+            yield rows(hashes[:k], ids[:k], True)
+            hashes, ids = hashes[k:], ids[k:]
+        if not len(hashes):
+            continue
+        last = len(hashes) if batch is None else int(np.searchsorted(hashes, hashes[-1]))
+        done, own, hashes, ids = hashes[:last], ids[:last], hashes[last:], ids[last:]
+        if len(hashes) > group_rows:
+            yield rows(hashes, ids, True)
+            sending, hashes, ids = hashes[-1], hashes[:0], ids[:0]
+        if len(done):
+            once = np.concatenate(([True], (done[1:] != done[:-1]) | (own[1:] != own[:-1])))
+            done, own = done[once], own[once]
+            starts = np.flatnonzero(np.concatenate(([True], done[1:] != done[:-1])))
+            sizes = np.diff(np.append(starts, len(done)))
+            names = np.bitwise_xor.reduceat(combined(own.view(np.uint64), np.zeros(len(own), np.uint64)), starts).view(np.int64)
+            shared = np.repeat(sizes > 1, sizes)
+            yield rows(np.repeat(names, sizes)[shared], own[shared], False)
+
+
+def _pairs_in_group(similarity: float, connect: bool):
+    """Pairs of a group to compare exactly: those that would connect it, or all that link two components."""
+    def task(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["n_shingles", "set_id"])
+        sizes, ids = rows["n_shingles"].to_numpy(), rows["set_id"].to_numpy()
+        a, b, margin = possible_pairs(rows["signature"].tolist(), sizes, similarity, None if connect else rows["component"].to_numpy())
+        if connect:
+            kept = forest(a, b, margin, len(ids))
+            a, b = a[kept], b[kept]
+        return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+    return task
+
+
+def _similar(size: int, similarity: Fraction):
+    """The pairs whose sets are similar, compared n-gram by n-gram."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j in slices(batch.column("text_a"), SLICE_BYTES // 2):
+                part = batch.slice(i, j - i)
+                good = []
+                for x, y in zip(shingles(part.column("text_a"), size), shingles(part.column("text_b"), size), strict=True):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    good.append(similarity.denominator * both >= similarity.numerator * (len(x) + len(y) - both))
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+    return task
+
+
+def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fraction(4, 5), group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Group documents by links between those whose sets of word ``size``-grams have at least this Jaccard similarity.
+
+    ``docs`` has ``doc_id`` and ``text``.  Words are runs of characters other
+    than ASCII white space, with A-Z in lower case; a text of fewer than
+    ``size`` words is one n-gram.  Returns per row ``doc_id``, ``n_shingles``
+    (the size of its set) and ``component_id``, the smallest ``doc_id`` that it
+    reaches by links, its own included.
+
+    ``group_rows`` bounds how many sets one task compares at a time.
+
+    Null texts and texts without words have an empty set and link with nothing.
+    Equal rows are in one group.  Rows without an id can connect others; their
+    group's id is null if no row in it has one.
+    """
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    prints = stored(docs.mapInArrow(_print_sets(size), f"doc_id {kind}, row long, n_shingles long, set_id long, signature binary"), "similarity")
+    sets = stored(prints.where("n_shingles > 0").dropDuplicates(["set_id"]).drop("doc_id"), "similarity")
+
+    sent = docs.select("text").mapInArrow(_send_hashes(size, similarity), "hash long, set_id long")
+    members = stored(sent.repartition("hash").sortWithinPartitions("hash", "set_id")
+                     .mapInArrow(partial(_group_members, group_rows=group_rows), "grp long, set_id long, large boolean").distinct(), "similarity")
+    # A large group is cut into parts, and each pair of parts is a group of its own.
+    parts = members.where("large").groupBy("grp").agg(F.ceil(F.count("*") / group_rows).alias("parts"))
+    cut = (members.where("large").join(parts, "grp").withColumn("own", F.pmod("set_id", "parts"))
+           .select("grp", "set_id", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+           .select(F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")).alias("grp"), "set_id"))
+    members = members.where("not large").select("grp", "set_id").union(cut)
+
+    signed = sets.select("set_id", "n_shingles", "signature")
+    first = stored(members.join(signed, "set_id").groupBy("grp").applyInPandas(_pairs_in_group(float(similarity), True), "a long, b long").distinct(), "similarity")
+    # Whatever may be compared later is in one of these pairs too, so its text is fetched once.
+    needed = first.select(F.col("a").alias("set_id")).union(first.select("b")).distinct().join(sets.select("set_id", "row"), "set_id")
+    texts = stored(docs.select("row", "text").join(needed, "row").select("set_id", "text"), "similarity")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        return stored(pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                      .mapInArrow(_similar(size, similarity), "a long, b long"), "similarity")
+
+    links = compare(first)
+    found = connected_components(links)
+    component = F.coalesce("component", "set_id")
+    placed = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", component)
+    open_groups = placed.groupBy("grp").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("grp")
+    rest = (placed.join(open_groups, "grp").join(signed, "set_id").groupBy("grp").applyInPandas(_pairs_in_group(float(similarity), False), "a long, b long")
+            .distinct().join(first, ["a", "b"], "left_anti"))
+    more = compare(rest)
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
+
+    grouped = prints.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "n_shingles", component.alias("component"))
+    least = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return (grouped.join(least, "component", "left")
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+
+
+def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` without those whose id is not their group's; rows without an id stay."""
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
