@@ -24,7 +24,6 @@ from functools import partial
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +35,10 @@ from bagspark.llm.words import SLICE_BYTES, Words, combined, hashed, run_hashes,
 #: Sets of one group compared in one task; a larger group is cut, and each pair of its parts is a task.
 GROUP_ROWS = 16_384
 FAN_OUT = 8
+#: Groups up to this size are compared pair by pair, many at once.
+SMALL_GROUP = 32
+#: Bitmaps in a signature.
+DEPTH = 3
 PAIRS_AT_ONCE = 100_000
 
 
@@ -55,61 +58,86 @@ def sent_hashes(n: int, similarity: Fraction) -> int:
 
 
 def signature(values: np.ndarray) -> bytes:
-    """Two bitmaps over a power of two of buckets, at least 1.5 per n-gram: buckets with one or more n-grams, and with two or more."""
+    """:data:`DEPTH` bitmaps over a power of two of buckets, at least 1.5 per n-gram: buckets with one or more n-grams, with two or more, and so on."""
     buckets = max(64, 1 << int(np.ceil(np.log2(1.5 * len(values) + 1))))
     counts = np.bincount((values >> np.uint64(20)).astype(np.int64) & (buckets - 1), minlength=buckets)
-    return np.packbits(np.concatenate((counts > 0, counts > 1)), bitorder="little").tobytes()
+    return np.packbits(counts > np.arange(DEPTH)[:, None], bitorder="little").tobytes()
 
 
 class Level:
     """One level of a signature tree: OR-combined bitmaps, size range, and the most n-grams that the bitmaps leave out."""
 
-    def __init__(self, one: np.ndarray, two: np.ndarray, least: np.ndarray, most: np.ndarray, extra: np.ndarray):
-        self.one, self.two, self.least, self.most, self.extra = one, two, least, most, extra
+    def __init__(self, bits: np.ndarray, least: np.ndarray, most: np.ndarray, extra: np.ndarray):
+        self.bits, self.least, self.most, self.extra = bits, least, most, extra
 
     def above(self) -> Level:
         at = np.arange(0, len(self.least), FAN_OUT)
-        return Level(np.bitwise_or.reduceat(self.one, at), np.bitwise_or.reduceat(self.two, at), np.minimum.reduceat(self.least, at),
-                     np.maximum.reduceat(self.most, at), np.maximum.reduceat(self.extra, at))
+        return Level(np.bitwise_or.reduceat(self.bits, at), np.minimum.reduceat(self.least, at), np.maximum.reduceat(self.most, at), np.maximum.reduceat(self.extra, at))
 
     def margin(self, a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
         """How far the greatest possible overlap of each pair exceeds what similar sets need; below 0 there is none."""
-        overlap = (np.bitwise_count(self.one[a] & self.one[b]).sum(axis=1, dtype=np.int64) + np.bitwise_count(self.two[a] & self.two[b]).sum(axis=1, dtype=np.int64)
-                   + np.minimum(self.extra[a], self.extra[b]))
+        overlap = np.bitwise_count(self.bits[a] & self.bits[b]).sum(axis=1, dtype=np.int64) + np.minimum(self.extra[a], self.extra[b])
         overlap = np.minimum(overlap, np.minimum(self.most[a], self.most[b]))
         # |a & b| >= s * |a | b| holds if and only if |a & b| >= s / (1 + s) * (|a| + |b|), and the larger set is at most 1 / s times the smaller.
         need = np.maximum(similarity / (1 + similarity) * (self.least[a] + self.least[b]), similarity * np.maximum(self.least[a], self.least[b]))
         return overlap - need + 1e-6
 
 
-def _bitmaps(signatures: list[bytes], sizes: np.ndarray, buckets: int) -> Level:
-    """The signatures folded to ``buckets`` buckets."""
-    one, two = np.zeros((len(sizes), buckets // 64), np.uint64), np.zeros((len(sizes), buckets // 64), np.uint64)
-    lengths = np.array([len(s) for s in signatures])
+def _bitmaps(signatures: np.ndarray, sizes: np.ndarray, buckets: int) -> Level:
+    """The signatures folded to ``buckets`` buckets, each with its bitmaps in a row."""
+    words = buckets // 64
+    out = np.zeros((len(sizes), DEPTH * words), np.uint64)
+    lengths = np.fromiter(map(len, signatures), np.int64, len(signatures))
     for length in np.unique(lengths):
         own = np.flatnonzero(lengths == length)
-        bits = np.frombuffer(b"".join(signatures[k] for k in own), np.uint64).reshape(len(own), 2, -1)
-        a, b = bits[:, 0], bits[:, 1]
-        while a.shape[1] > buckets // 64:
-            half = a.shape[1] // 2
-            a, b = a[:, :half] | a[:, half:], b[:, :half] | b[:, half:] | (a[:, :half] & a[:, half:])
-        one[own], two[own] = a, b
-    held = np.bitwise_count(one).sum(axis=1, dtype=np.int64) + np.bitwise_count(two).sum(axis=1, dtype=np.int64)
-    return Level(one, two, sizes, sizes, sizes - held)
-
-
-def possible_pairs(signatures: list[bytes], sizes: np.ndarray, similarity: float, part: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bits = np.frombuffer(b"".join(signatures[own]), np.uint64).reshape(len(own), DEPTH, -1)
+        while bits.shape[2] > words:
+            x, y = np.split(bits, 2, axis=2)
+            # The sum of two counts reaches k if the parts reach i and k - i for some i.
+            bits = np.stack([np.bitwise_or.reduce([x[:, k], y[:, k], *(x[:, i] & y[:, k - 1 - i] for i in range(k))]) for k in range(DEPTH)], axis=1)
+        out[own] = bits.reshape(len(own), -1)
+    return Level(out, sizes, sizes, sizes - np.bitwise_count(out).sum(axis=1, dtype=np.int64))
+
+
+def _widths(signatures: np.ndarray) -> np.ndarray:
+    """The number of buckets of each signature."""
+    return np.fromiter(map(len, signatures), np.int64, len(signatures)) * 8 // DEPTH
+
+
+def _fitting(level: Level, a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs whose sizes and signatures allow for similar sets, with their margins."""
+    near = np.minimum(level.most[a], level.most[b]) >= similarity * np.maximum(level.least[a], level.least[b]) - 1e-6
+    a, b = a[near], b[near]
+    margin = np.concatenate([level.margin(a[k:k + PAIRS_AT_ONCE], b[k:k + PAIRS_AT_ONCE], similarity) for k in range(0, max(1, len(a)), PAIRS_AT_ONCE)])
+    return a[margin >= 0], b[margin >= 0], margin[margin >= 0]
+
+
+def listed_pairs(signatures: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the given pairs that may be similar, and their margins."""
+    widths = _widths(signatures)
+    pair, found = np.minimum(widths[a], widths[b]), [(a[:0], b[:0], np.zeros(0))]
+    for buckets in np.unique(pair):
+        x, y = a[pair == buckets], b[pair == buckets]
+        near = np.minimum(sizes[x], sizes[y]) >= similarity * np.maximum(sizes[x], sizes[y]) - 1e-6
+        own, at = np.unique(np.concatenate((x[near], y[near])), return_inverse=True)
+        if len(own):
+            x, y, margin = _fitting(_bitmaps(signatures[own], sizes[own], int(buckets)), *np.split(at, 2), similarity)
+            found.append((own[x], own[y], margin))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def possible_pairs(signatures: np.ndarray, sizes: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of sets that may be similar, and their margins, by traversing a signature tree against itself.
 
-    With ``part``, only pairs of different parts count.  ``signatures`` are in
-    order of size, so each node covers a narrow range.  Sets whose signatures
-    have different numbers of buckets are compared at the smaller one.
+    ``signatures`` are in order of size, so each node covers a narrow range.
+    Sets whose signatures have different numbers of buckets are compared at the
+    smaller one.
     """
-    found = []
-    widths = np.array([len(s) * 4 for s in signatures])
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    widths = _widths(signatures)
     for buckets in np.unique(widths):
         own = np.flatnonzero((widths == buckets) | (widths == 2 * buckets))
-        levels = [_bitmaps([signatures[k] for k in own], sizes[own], int(buckets))]
+        levels = [_bitmaps(signatures[own], sizes[own], int(buckets))]
         while len(levels[-1].least) > FAN_OUT:
             levels.append(levels[-1].above())
         top = np.arange(len(levels[-1].least))
@@ -120,24 +148,17 @@ def possible_pairs(signatures: list[bytes], sizes: np.ndarray, similarity: float
             if len(a) > PAIRS_AT_ONCE:
                 todo += [(depth, a[k:k + PAIRS_AT_ONCE], b[k:k + PAIRS_AT_ONCE]) for k in range(0, len(a), PAIRS_AT_ONCE)]
                 continue
-            level = levels[depth]
-            near = level.most[a] >= similarity * level.least[b] - 1e-6
-            a, b = a[near], b[near]
-            margin = level.margin(a, b, similarity)
-            a, b, margin = a[margin >= 0], b[margin >= 0], margin[margin >= 0]
+            a, b, margin = _fitting(levels[depth], a, b, similarity)
             if depth:
                 below = np.arange(FAN_OUT)
                 x = (a[:, None, None] * FAN_OUT + below[None, :, None] + np.zeros((1, 1, FAN_OUT), int)).ravel()
                 y = (b[:, None, None] * FAN_OUT + below[None, None, :] + np.zeros((1, FAN_OUT, 1), int)).ravel()
                 count = len(levels[depth - 1].least)
-                inside = (x < count) & (y < count)
-                todo.append((depth - 1, x[inside], y[inside]))
+                todo.append((depth - 1, x[(x < count) & (y < count)], y[(x < count) & (y < count)]))
             else:
                 fits = (a < b) & ((widths[own[a]] == buckets) | (widths[own[b]] == buckets))
-                if part is not None:
-                    fits &= part[own[a]] != part[own[b]]
                 found.append((own[a[fits]], own[b[fits]], margin[fits]))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def forest(a: np.ndarray, b: np.ndarray, margin: np.ndarray, n: int) -> np.ndarray:
@@ -182,55 +203,97 @@ def _send_hashes(size: int, similarity: Fraction):
                 if sets:
                     ids = hashed(pa.array(list(sets), pa.binary())).view(np.int64)
                     sent = [s[:sent_hashes(len(s), similarity)] for s in sets.values()]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sent).view(np.int64)), pa.array(np.repeat(ids, [len(s) for s in sent]))], ["hash", "set_id"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sent).view(np.int64)), pa.array(np.repeat([len(s) for s in sets.values()], [len(s) for s in sent])),
+                                                      pa.array(np.repeat(ids, [len(s) for s in sent]))], ["hash", "n_shingles", "set_id"])
     return task
 
 
-def _group_members(batches: Iterator[pa.RecordBatch], group_rows: int) -> Iterator[pa.RecordBatch]:
+def _group_members(batches: Iterator[pa.RecordBatch], group_rows: int, similarity: float) -> Iterator[pa.RecordBatch]:
     """Name each group of rows with the same hash after its members, so that equal groups get one name.
 
-    Rows come in order of hash, then set.  A group of more than
+    Rows come in order of hash, size, set.  Sets without another of fitting
+    size beside them in their group are left out.  A group of more than
     ``group_rows`` rows is sent on in parts as ``large``, under its hash, so
-    none is ever held in memory as a whole.  Groups of one set are left out.
+    none is ever held in memory as a whole.
     """
     def rows(names: np.ndarray, ids: np.ndarray, large: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(names), pa.array(ids), pa.array(np.full(len(ids), large))], ["grp", "set_id", "large"])
 
-    hashes = ids = np.zeros(0, np.int64)
+    held = [np.zeros(0, np.int64)] * 3
     sending = None
     for batch in chain(batches, [None]):
         if batch is not None:
-            hashes, ids = (np.concatenate((old, batch.column(k).to_numpy())) for k, old in enumerate((hashes, ids)))
-        if sending is not None and (k := int(np.searchsorted(hashes, sending, side="right"))):
-            yield rows(hashes[:k], ids[:k], True)
-            hashes, ids = hashes[k:], ids[k:]
-        if not len(hashes):
+            held = [np.concatenate((old, batch.column(k).to_numpy())) for k, old in enumerate(held)]
+        if sending is not None and (k := int(np.searchsorted(held[0], sending, side="right"))):
+            yield rows(held[0][:k], held[2][:k], True)
+            held = [x[k:] for x in held]
+        if not len(held[0]):
+            continue
+        last = len(held[0]) if batch is None else int(np.searchsorted(held[0], held[0][-1]))
+        (hashes, sizes, ids), held = [x[:last] for x in held], [x[last:] for x in held]
+        if len(held[0]) > group_rows:
+            yield rows(held[0], held[2], True)
+            sending, held = held[0][-1], [x[:0] for x in held]
+        if len(hashes):
+            once = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (ids[1:] != ids[:-1])))
+            hashes, sizes, ids = hashes[once], sizes[once], ids[once]
+            next_fits = (hashes[1:] == hashes[:-1]) & (sizes[:-1] >= similarity * sizes[1:] - 1e-6)
+            fits = np.concatenate((next_fits, [False])) | np.concatenate(([False], next_fits))
+            hashes, ids = hashes[fits], ids[fits]
+        if len(hashes):
+            starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+            names = np.bitwise_xor.reduceat(combined(ids.view(np.uint64), np.zeros(len(ids), np.uint64)), starts).view(np.int64)
+            yield rows(np.repeat(names, np.diff(np.append(starts, len(ids)))), ids, False)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows in order of ``grp``, regrouped so that no group is cut; a group has a bounded number of rows."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        if not rows.num_rows:
             continue
-        last = len(hashes) if batch is None else int(np.searchsorted(hashes, hashes[-1]))
-        done, own, hashes, ids = hashes[:last], ids[:last], hashes[last:], ids[last:]
-        if len(hashes) > group_rows:
-            yield rows(hashes, ids, True)
-            sending, hashes, ids = hashes[-1], hashes[:0], ids[:0]
-        if len(done):
-            once = np.concatenate(([True], (done[1:] != done[:-1]) | (own[1:] != own[:-1])))
-            done, own = done[once], own[once]
-            starts = np.flatnonzero(np.concatenate(([True], done[1:] != done[:-1])))
-            sizes = np.diff(np.append(starts, len(done)))
-            names = np.bitwise_xor.reduceat(combined(own.view(np.uint64), np.zeros(len(own), np.uint64)), starts).view(np.int64)
-            shared = np.repeat(sizes > 1, sizes)
-            yield rows(np.repeat(names, sizes)[shared], own[shared], False)
-
-
-def _pairs_in_group(similarity: float, connect: bool):
-    """Pairs of a group to compare exactly: those that would connect it, or all that link two components."""
-    def task(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n_shingles", "set_id"])
-        sizes, ids = rows["n_shingles"].to_numpy(), rows["set_id"].to_numpy()
-        a, b, margin = possible_pairs(rows["signature"].tolist(), sizes, similarity, None if connect else rows["component"].to_numpy())
-        if connect:
-            kept = forest(a, b, margin, len(ids))
-            a, b = a[kept], b[kept]
-        return pd.DataFrame({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+        names = rows["grp"].to_numpy()
+        last = int(np.searchsorted(names, names[-1]))
+        if last:
+            yield rows.slice(0, last)
+        held = rows.slice(last)
+    if held is not None and held.num_rows:
+        yield held
+
+
+def _pairs_in_groups(similarity: float, connect: bool):
+    """Pairs to compare exactly, from rows in order of group, then size.
+
+    With ``connect``, the pairs that would connect each group, and whether it
+    has others (``more``); without, all pairs that would link two components.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_groups(batches):
+            names, sizes, ids = (rows[c].to_numpy() for c in ("grp", "n_shingles", "set_id"))
+            signatures = np.array(rows["signature"].to_pylist() + [None], object)[:-1]
+            starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
+            counts = np.diff(np.append(starts, len(names)))
+            # Small groups: every row with each of those behind it.
+            behind = np.repeat(starts + counts, counts) - np.arange(len(names)) - 1
+            behind[np.repeat(counts, counts) > SMALL_GROUP] = 0
+            a = np.repeat(np.arange(len(names)), behind)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(behind) - behind, behind)
+            found = [listed_pairs(signatures, sizes, a, b, similarity)]
+            for start, count in zip(starts[counts > SMALL_GROUP].tolist(), counts[counts > SMALL_GROUP].tolist(), strict=True):
+                a, b, margin = possible_pairs(signatures[start:start + count], sizes[start:start + count], similarity)
+                found.append((a + start, b + start, margin))
+            a, b, margin = (np.concatenate(x) for x in zip(*found, strict=True))
+            if connect:
+                kept = forest(a, b, margin, len(ids))
+                more = np.isin(names[a[kept]], np.unique(np.delete(names[a], kept)))
+                a, b = a[kept], b[kept]
+            else:
+                component = rows["component"].to_numpy()
+                apart = component[a] != component[b]
+                a, b = a[apart], b[apart]
+                more = np.zeros(len(a), bool)
+            yield pa.RecordBatch.from_arrays([pa.array(names[a]), pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b])), pa.array(more)], ["grp", "a", "b", "more"])
     return task
 
 
@@ -268,9 +331,9 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     prints = stored(docs.mapInArrow(_print_sets(size), f"doc_id {kind}, row long, n_shingles long, set_id long, signature binary"), "similarity")
     sets = stored(prints.where("n_shingles > 0").dropDuplicates(["set_id"]).drop("doc_id"), "similarity")
 
-    sent = docs.select("text").mapInArrow(_send_hashes(size, similarity), "hash long, set_id long")
-    members = stored(sent.repartition("hash").sortWithinPartitions("hash", "set_id")
-                     .mapInArrow(partial(_group_members, group_rows=group_rows), "grp long, set_id long, large boolean").distinct(), "similarity")
+    sent = docs.select("text").mapInArrow(_send_hashes(size, similarity), "hash long, n_shingles long, set_id long")
+    members = stored(sent.repartition("hash").sortWithinPartitions("hash", "n_shingles", "set_id")
+                     .mapInArrow(partial(_group_members, group_rows=group_rows, similarity=float(similarity)), "grp long, set_id long, large boolean").distinct(), "similarity")
     # A large group is cut into parts, and each pair of parts is a group of its own.
     parts = members.where("large").groupBy("grp").agg(F.ceil(F.count("*") / group_rows).alias("parts"))
     cut = (members.where("large").join(parts, "grp").withColumn("own", F.pmod("set_id", "parts"))
@@ -279,7 +342,13 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     members = members.where("not large").select("grp", "set_id").union(cut)
 
     signed = sets.select("set_id", "n_shingles", "signature")
-    first = stored(members.join(signed, "set_id").groupBy("grp").applyInPandas(_pairs_in_group(float(similarity), True), "a long, b long").distinct(), "similarity")
+
+    def candidates(rows: DataFrame, connect: bool) -> DataFrame:
+        return (rows.join(signed, "set_id").repartition("grp").sortWithinPartitions("grp", "n_shingles", "set_id")
+                .mapInArrow(_pairs_in_groups(float(similarity), connect), "grp long, a long, b long, more boolean"))
+
+    proposed = stored(candidates(members, True), "similarity")
+    first = proposed.select("a", "b").distinct()
     # Whatever may be compared later is in one of these pairs too, so its text is fetched once.
     needed = first.select(F.col("a").alias("set_id")).union(first.select("b")).distinct().join(sets.select("set_id", "row"), "set_id")
     texts = stored(docs.select("row", "text").join(needed, "row").select("set_id", "text"), "similarity")
@@ -291,10 +360,11 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     links = compare(first)
     found = connected_components(links)
     component = F.coalesce("component", "set_id")
-    placed = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", component)
+    # Only groups with possible pairs that were not compared yet can hold another link.
+    placed = (members.join(proposed.where("more").select("grp").distinct(), "grp")
+              .join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", component))
     open_groups = placed.groupBy("grp").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("grp")
-    rest = (placed.join(open_groups, "grp").join(signed, "set_id").groupBy("grp").applyInPandas(_pairs_in_group(float(similarity), False), "a long, b long")
-            .distinct().join(first, ["a", "b"], "left_anti"))
+    rest = candidates(placed.join(open_groups, "grp"), False).select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
     more = compare(rest)
     if not more.isEmpty():
         found = connected_components(links.union(more))

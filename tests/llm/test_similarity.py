@@ -75,7 +75,7 @@ def test_tree_never_drops_a_similar_pair():
             own[changed] = rng.integers(0, 1 << 63, len(changed), dtype=np.uint64)
             sets.append(np.unique(own))
     sets.sort(key=len)
-    a, b, _ = similarity.possible_pairs([similarity.signature(s) for s in sets], np.array([len(s) for s in sets]), 0.8)
+    a, b, _ = similarity.possible_pairs(np.array([similarity.signature(s) for s in sets], object), np.array([len(s) for s in sets]), 0.8)
     possible = set(zip(a.tolist(), b.tolist(), strict=True))
     overlap = {(i, j): len(np.intersect1d(sets[i], sets[j])) for i, j in combinations(range(len(sets)), 2)}
     similar = {(i, j) for (i, j), o in overlap.items() if 5 * o >= 4 * (len(sets[i]) + len(sets[j]) - o)}
