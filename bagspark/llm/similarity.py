@@ -37,6 +37,9 @@ GROUP_ROWS = 16_384
 FAN_OUT = 8
 #: Groups up to this size are compared pair by pair, many at once.
 SMALL_GROUP = 32
+#: A group's pairs are few if there are at most this many per set.
+FEW_PAIRS = 2
+STATES = ("now", "later", "more")
 #: Bitmaps in a signature.
 DEPTH = 3
 PAIRS_AT_ONCE = 100_000
@@ -265,8 +268,10 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _pairs_in_groups(similarity: float, connect: bool):
     """Pairs to compare exactly, from rows in order of group, then size.
 
-    With ``connect``, the pairs that would connect each group, and whether it
-    has others (``more``); without, all pairs that would link two components.
+    With ``connect``, the pairs that would connect each group come as ``now``.
+    Its other pairs come as ``later`` if they are few; if not, the group's pairs
+    ``now`` say that there are ``more``.  Without, all pairs that would link two
+    components.
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches):
@@ -286,14 +291,19 @@ def _pairs_in_groups(similarity: float, connect: bool):
             a, b, margin = (np.concatenate(x) for x in zip(*found, strict=True))
             if connect:
                 kept = forest(a, b, margin, len(ids))
-                more = np.isin(names[a[kept]], np.unique(np.delete(names[a], kept)))
-                a, b = a[kept], b[kept]
+                now = np.isin(np.arange(len(a)), kept)
+                group = np.searchsorted(starts, a, side="right") - 1
+                others = np.bincount(group[~now], minlength=len(starts))
+                few = (others <= FEW_PAIRS * counts)[group]
+                state = np.where(~now, 1, np.where(few, 0, 2))
+                a, b, state = (x[now | few] for x in (a, b, state))
             else:
                 component = rows["component"].to_numpy()
                 apart = component[a] != component[b]
-                a, b = a[apart], b[apart]
-                more = np.zeros(len(a), bool)
-            yield pa.RecordBatch.from_arrays([pa.array(names[a]), pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b])), pa.array(more)], ["grp", "a", "b", "more"])
+                a, b, state = a[apart], b[apart], np.ones(apart.sum(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names[a]), pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b])), pa.array(np.array(STATES, object)[state], pa.string())],
+                ["grp", "a", "b", "state"])
     return task
 
 
@@ -345,10 +355,10 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
 
     def candidates(rows: DataFrame, connect: bool) -> DataFrame:
         return (rows.join(signed, "set_id").repartition("grp").sortWithinPartitions("grp", "n_shingles", "set_id")
-                .mapInArrow(_pairs_in_groups(float(similarity), connect), "grp long, a long, b long, more boolean"))
+                .mapInArrow(_pairs_in_groups(float(similarity), connect), "grp long, a long, b long, state string"))
 
     proposed = stored(candidates(members, True), "similarity")
-    first = proposed.select("a", "b").distinct()
+    first = proposed.where("state <> 'later'").select("a", "b").distinct()
     # Whatever may be compared later is in one of these pairs too, so its text is fetched once.
     needed = first.select(F.col("a").alias("set_id")).union(first.select("b")).distinct().join(sets.select("set_id", "row"), "set_id")
     texts = stored(docs.select("row", "text").join(needed, "row").select("set_id", "text"), "similarity")
@@ -360,11 +370,13 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     links = compare(first)
     found = connected_components(links)
     component = F.coalesce("component", "set_id")
-    # Only groups with possible pairs that were not compared yet can hold another link.
-    placed = (members.join(proposed.where("more").select("grp").distinct(), "grp")
-              .join(found.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", component))
-    open_groups = placed.groupBy("grp").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("grp")
-    rest = candidates(placed.join(open_groups, "grp"), False).select("a", "b").distinct().join(first, ["a", "b"], "left_anti")
+    placed = found.toDF("set_id", "component")
+    ends = [placed.select(F.col("set_id").alias(end), F.col("component").alias(f"component_{end}")) for end in ("a", "b")]
+    later = (proposed.where("state = 'later'").select("a", "b").distinct().join(ends[0], "a", "left").join(ends[1], "b", "left")
+             .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+    left = members.join(proposed.where("state = 'more'").select("grp").distinct(), "grp").join(placed, "set_id", "left").withColumn("component", component)
+    open_groups = left.groupBy("grp").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("grp")
+    rest = candidates(left.join(open_groups, "grp"), False).select("a", "b").union(later).distinct().join(first, ["a", "b"], "left_anti")
     more = compare(rest)
     if not more.isEmpty():
         found = connected_components(links.union(more))
