@@ -42,7 +42,9 @@ FEW_PAIRS = 2
 STATES = ("now", "later", "more")
 #: Bitmaps in a signature.
 DEPTH = 3
-PAIRS_AT_ONCE = 100_000
+PAIRS_AT_ONCE = 20_000
+#: 64-bit words of bitmaps gathered at once.
+WORDS_AT_ONCE = 1 << 20
 
 
 def shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -111,7 +113,8 @@ def _fitting(level: Level, a: np.ndarray, b: np.ndarray, similarity: float) -> t
     """The pairs whose sizes and signatures allow for similar sets, with their margins."""
     near = np.minimum(level.most[a], level.most[b]) >= similarity * np.maximum(level.least[a], level.least[b]) - 1e-6
     a, b = a[near], b[near]
-    margin = np.concatenate([level.margin(a[k:k + PAIRS_AT_ONCE], b[k:k + PAIRS_AT_ONCE], similarity) for k in range(0, max(1, len(a)), PAIRS_AT_ONCE)])
+    step = max(1, WORDS_AT_ONCE // level.bits.shape[1])
+    margin = np.concatenate([level.margin(a[k:k + step], b[k:k + step], similarity) for k in range(0, max(1, len(a)), step)])
     return a[margin >= 0], b[margin >= 0], margin[margin >= 0]
 
 

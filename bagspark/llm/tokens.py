@@ -19,7 +19,7 @@ from bagspark.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 #: Pieces a worker remembers; beyond them it starts anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 #: ASCII punctuation, except what contractions ('s) and special tokens (<|...|>) hold beside letters.

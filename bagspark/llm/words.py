@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 UPPER_TO_LOWER = np.arange(256, dtype=np.uint8)
