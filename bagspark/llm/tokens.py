@@ -11,15 +11,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from bagspark.llm.words import Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 #: Pieces a worker remembers; beyond them it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 2_000_000
 
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 #: ASCII punctuation, except what contractions ('s) and special tokens (<|...|>) hold beside letters.
@@ -58,32 +61,46 @@ class Encoder:
         return cls._made[path]
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.ends = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64)
+        # Known pieces by a sorted hash; a second hash tells apart pieces that share the first.
+        self.hashes, self.checks, self.places = np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _learn(self, pieces: list[bytes]) -> None:
+        ids, sizes = [self.ids], []
         for at in range(0, len(pieces), 20_000):
-            some = pieces[at:at + 20_000]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)]
-            ends = self.ends[len(self.known)] + np.cumsum([len(f) for f in found])
-            while ends[-1] > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            while len(self.known) + len(some) + 1 > len(self.ends):
-                self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
-            self.ids[self.ends[len(self.known)]:ends[-1]] = [i for f in found for i in f]
-            self.ends[len(self.known) + 1:len(self.known) + len(some) + 1] = ends
-            self.known.update(zip(some, range(len(self.known), len(self.known) + len(some)), strict=True))
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces[at:at + 20_000]], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where the ids of each piece stand, after learning those that are new."""
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        values = pieces.to_numpy(zero_copy_only=False)
+        hashes, checks = (pd.util.hash_array(values, hash_key=key, categorize=False) for key in ("0123456789123456", "9876543210987654"))
+        at, places = np.searchsorted(self.hashes, hashes), np.full(len(values), -1)
+        inside = np.flatnonzero(at < len(self.hashes))
+        taken = inside[self.hashes[at[inside]] == hashes[inside]]
+        known = taken[self.checks[at[taken]] == checks[taken]]
+        places[known] = self.places[at[known]]
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(self.ends) - 1 + np.arange(len(new))
+            self._learn(values[new].tolist())
+            add = np.setdiff1d(new, taken, assume_unique=True)
+            add = add[np.unique(hashes[add], return_index=True)[1]]
+            self.hashes, self.checks, self.places = (np.insert(old, at[add], own[add]) for old, own in ((self.hashes, hashes), (self.checks, checks), (self.places, places)))
+        return places
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by the id ``end``, and the places where texts begin and end."""
-        words = Words(texts, _NOT_BREAK, cut=_cut)
+        # The tokenizer lowers letters itself, but only after it has looked for special tokens.
+        special = pc.any(pc.match_substring(texts, "<|")).as_py()
+        words = Words(texts, _NOT_BREAK, lower=not special, cut=_cut)
         index, values = words.dictionary()
-        pieces = values.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        if new := [p for p in pieces if p not in self.known]:
-            self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[index]
+        place = self._places(values)[index]
         begins, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
         upto = np.concatenate(([0], np.cumsum(sizes)))
         bounds = upto[words.first] + np.arange(words.n + 1)
