@@ -10,6 +10,7 @@ are encoded in the task that decodes them; pixels are never shuffled.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -81,14 +82,13 @@ def onnx_encoder(model_path: str, mean: tuple[float, float, float] | None = None
             return np.stack(out) if out else np.zeros((0, 0), dtype=np.float32)
         return encode
 
-    # The per-worker cache is keyed by this name, so each model file gets its own session.
-    make.__qualname__ = f"onnx_encoder[{model_path}]"
     return make
 
 
-def _encoder(make_encoder: Callable[[], Encoder]) -> Encoder:
-    key = f"{getattr(make_encoder, '__module__', '')}.{getattr(make_encoder, '__qualname__', repr(make_encoder))}"
+def _encoder(key: str, make_encoder: Callable[[], Encoder]) -> Encoder:
+    """The encoder of one job, made once per worker; only the latest job's is kept."""
     if key not in _LOADED:
+        _LOADED.clear()
         _LOADED[key] = make_encoder()
     return _LOADED[key]
 
@@ -97,8 +97,10 @@ def embed_images(images: DataFrame, make_encoder: Callable[[], Encoder] = colour
                  batch_size: int = 64) -> DataFrame:
     """image_id, bag_id, embedding (array<float>) for rows with image_id, bag_id, height, width, data."""
 
+    key = uuid.uuid4().hex
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(make_encoder)
+        encode = _encoder(key, make_encoder)
         for batch in batches:
             for start in range(0, batch.num_rows, batch_size):
                 part = batch.slice(start, batch_size)

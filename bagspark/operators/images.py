@@ -204,23 +204,16 @@ def replace_background(images: DataFrame, colour=BACKGROUND_RGB) -> DataFrame:
     return _image_stage(images, per_image, "image_id bigint, pixels array<float>")
 
 
-def scaled_segment_settings(side: int) -> tuple[int, int, int]:
-    """Segmentation settings scaled from 224-pixel images to ``side`` pixels."""
-    ratio = side / 224.0
-    hole, dil, small = SEGMENT_224
-    return max(1, round(hole * ratio * ratio)), max(1, round(dil * ratio)), max(1, round(small * ratio * ratio))
-
-
-def segment_images(images: DataFrame, settings: tuple[int, int, int] | None = None,
+def segment_images(images: DataFrame, settings: tuple[int, int, int] = SEGMENT_224,
                    colour=BACKGROUND_RGB) -> DataFrame:
     """Main-cell segmentation and repainted background, with the kept mask area.
 
-    Settings default to the 224-pixel values scaled to each image's size; an
-    area of 0 marks a failed segmentation so callers can filter it.
+    ``settings`` are the largest hole to fill, the dilation and the smallest
+    object to keep, in pixels; the defaults suit images of 224 pixels.  An area
+    of 0 marks a failed segmentation so callers can filter it.
     """
     def per_image(rgb, row):
-        cfg = settings or scaled_segment_settings(min(rgb.shape[1], rgb.shape[2]))
-        m = SG.segment(rgb, *cfg)
+        m = SG.segment(rgb, *settings)
         return {"area": int(m.sum()), "pixels": paint_background(rgb, m, colour).ravel()}
     return _image_stage(images, per_image, "image_id bigint, area int, pixels array<float>")
 

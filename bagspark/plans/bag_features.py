@@ -122,7 +122,8 @@ def feature_table(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
                   ) -> tuple[DataFrame, int, dict[str, float | None]]:
     """The 21-feature table (lazy), K and the fitted thresholds."""
     feats, k = unscaled_features(spark, base, as_of)
-    feats = feats.persist()
+    # Written once per call: later passes read this input, and none outlives it in a cache.
+    feats = spark.read.parquet(write_snapshot(feats, work_path(spark, "bag_features")))
     thresholds = FT.collect_thresholds(FT.fit_thresholds(_trainset(feats), FT.threshold_features(k)))
     table = feats.withColumn("outliers", FT.outlier_count(thresholds))
     return table, k, thresholds

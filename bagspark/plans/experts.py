@@ -11,6 +11,7 @@ nothing upstream of it.
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,17 +53,23 @@ def _run_id(root: str, name: str) -> str:
 
 def _train(spark: SparkSession, table: DataFrame, n_models: int, run_root: str, run_ids: list[str],
            rounds: int, lr: float, seed: int, ratio: float = 2.0) -> tuple[list[X.MixtureModel], RunStore]:
-    """Train with per-round logging to ``run_root``; continue from its last round if it has one."""
+    """Train with per-round logging to ``run_root``; continue from its last round if it has one.
+
+    The settings are saved with every round, and a run goes on only under its own.
+    """
     store = RunStore(spark, run_root)
-    saved = store.last_state()
-    resume = X.TrainState.from_json(saved) if saved else None
+    saved = json.loads(store.last_state() or "null")
+    settings = {"models": n_models, "lr": lr, "seed": seed, "ratio": ratio}
+    if saved and saved["settings"] != settings:
+        raise ValueError(f"{run_root} was trained with {saved['settings']}, not {settings}; resume it with its own settings")
+    resume = X.TrainState.from_json(saved["state"]) if saved else None
 
     def log(state: X.TrainState, metrics: list[dict]) -> None:
         stamp = now_utc().isoformat()
         lines = [{"run_id": run_ids[m["model"]], "metric": name, "epoch": m["round"], "value": m[name],
                   "logged_at": stamp}
                  for m in metrics for name in ("train_loss", "val_loss", "val_balanced_accuracy")]
-        store.save_round(state.round, state.to_json(), lines)
+        store.save_round(state.round, json.dumps({"settings": settings, "state": state.to_json()}), lines)
 
     models = X.train_mixture(table, n_models, rounds=rounds, lr=lr, ratio=ratio, seed=seed, resume=resume,
                              on_round=log)

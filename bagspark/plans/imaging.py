@@ -14,24 +14,21 @@ from bagspark.session import work_path
 from bagspark.sources import annotations as A
 from bagspark.sources import images as I
 from bagspark.sources.sinks import materialize, write_snapshot
-from bagspark.sources.tables import read_table, spread_over_cores, table_path
+from bagspark.sources.tables import read_table, table_path
 
 
-def _pixels(spark: SparkSession, base: str, heavy: bool = False) -> DataFrame:
-    """Usable images; ``heavy`` jobs (iterative masks) spread a small input over all cores first."""
-    pixels = I.pixel_images(read_table(spark, base, "image_files"))
-    return spread_over_cores(pixels) if heavy else pixels
+# Settings for 16-pixel thumbnails; images of 224 pixels take a crop of 112 and ``SEGMENT_224``.
+THUMBNAIL_CROP = 8
+THUMBNAIL_SEGMENT = (4, 2, 6)
 
 
-def _training_pixels(spark: SparkSession, base: str) -> DataFrame:
-    return _pixels(spark, base).filter(F.col("path").startswith("/data/trainset/"))
+def _pixels(spark: SparkSession, base: str) -> DataFrame:
+    """Usable images, in the partitions in which they are read."""
+    return I.pixel_images(read_table(spark, base, "image_files"))
 
 
-def crop_size(spark: SparkSession, base: str) -> int:
-    """Half the smallest image side: 112 for 224-pixel images."""
-    usable = I.pixel_images(read_table(spark, base, "image_files"))
-    side = usable.agg(F.min(F.least("height", "width"))).first()[0]
-    return max(1, int(side or 2) // 2)
+def _training_pixels(spark: SparkSession, base: str) -> DataFrame:
+    return _pixels(spark, base).filter(F.col("path").startswith("/data/trainset/"))
 
 
 def to_channels_first(spark: SparkSession, base: str) -> DataFrame:
@@ -44,9 +41,9 @@ def normalize_images(spark: SparkSession, base: str, rescale: bool = False) -> D
     return IM.normalize_images(_pixels(spark, base), rescale=rescale)
 
 
-def center_crop(spark: SparkSession, base: str, size: int | None = None) -> DataFrame:
-    """Central square of each image (half the side unless ``size`` is given)."""
-    return IM.center_crop(_pixels(spark, base), size or crop_size(spark, base))
+def center_crop(spark: SparkSession, base: str, size: int = THUMBNAIL_CROP) -> DataFrame:
+    """Central square of ``size`` pixels of each image; smaller images are left out."""
+    return IM.center_crop(_pixels(spark, base), size)
 
 
 def random_flips(spark: SparkSession, base: str, seed: int = 42, epoch: int = 0) -> DataFrame:
@@ -61,17 +58,17 @@ def random_rotation(spark: SparkSession, base: str, seed: int = 42, epoch: int =
 
 def foreground_masks(spark: SparkSession, base: str) -> DataFrame:
     """Saturation-based foreground mask of every image."""
-    return IM.foreground_masks(_pixels(spark, base, heavy=True))
+    return IM.foreground_masks(_pixels(spark, base))
 
 
 def replace_background(spark: SparkSession, base: str) -> DataFrame:
     """Pixels outside each foreground mask painted the background colour."""
-    return IM.replace_background(_pixels(spark, base, heavy=True))
+    return IM.replace_background(_pixels(spark, base))
 
 
-def segment_images(spark: SparkSession, base: str) -> DataFrame:
+def segment_images(spark: SparkSession, base: str, settings: tuple[int, int, int] = THUMBNAIL_SEGMENT) -> DataFrame:
     """Main-cell segmentation with repainted background and the kept area."""
-    return IM.segment_images(_pixels(spark, base, heavy=True))
+    return IM.segment_images(_pixels(spark, base), settings)
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], settings: str) -> str:
@@ -82,12 +79,14 @@ def input_fingerprint(spark: SparkSession, paths: list[str], settings: str) -> s
     for p in paths:
         jp = sc._jvm.org.apache.hadoop.fs.Path(p)
         fs = jp.getFileSystem(conf)
-        for status in fs.listStatus(jp):
+        files = fs.listFiles(jp, True)
+        while files.hasNext():
+            status = files.next()
             parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def preprocess_images(spark: SparkSession, base: str, size: int | None = None, as_of: str = DEFAULT_AS_OF,
+def preprocess_images(spark: SparkSession, base: str, size: int = THUMBNAIL_CROP, as_of: str = DEFAULT_AS_OF,
                       out_root: str | None = None) -> DataFrame:
     """Crop, convert, normalize and label every usable image once, as a reusable table.
 
@@ -96,7 +95,6 @@ def preprocess_images(spark: SparkSession, base: str, size: int | None = None, a
     else is rebuilt from scratch.  Unusable images and images without a clean
     bag are written to a quarantine.
     """
-    size = size or crop_size(spark, base)
     out_root = out_root or work_path(spark, "preprocess_images")
     files = read_table(spark, base, "image_files")
     bags = A.clean_bags(read_table(spark, base, "patients"), as_of).select(

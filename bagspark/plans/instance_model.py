@@ -28,7 +28,7 @@ from bagspark.session import work_path
 from bagspark.sources import annotations as A
 from bagspark.sources.run_store import RunStore, now_utc
 from bagspark.sources.sinks import write_snapshot
-from bagspark.sources.tables import read_table, sized_for_iteration
+from bagspark.sources.tables import read_table
 
 ATTRIBUTES = ("gender_f", "count_scaled", "age_scaled")
 
@@ -80,8 +80,7 @@ def fit_instance_classifier(spark: SparkSession, base: str, ratio: float = 2.0,
     store = RunStore(spark, run_root)
     fused = fused_instances(spark, base)
     # Both fits and the imputation means read the training rows: build them once.
-    cached = _vectors(_training(fused, ratio)).persist()
-    train = sized_for_iteration(cached)
+    train = cached = _vectors(_training(fused, ratio)).persist()
 
     split = SP.stratified_split(A.training_bags(A.clean_bags(read_table(spark, base, "patients")))
                                 .select("bag_id", "label"), 0.2, seed).persist()

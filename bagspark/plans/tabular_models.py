@@ -77,6 +77,7 @@ def tabular_model_holdout(spark: SparkSession, base: str, seed: int = 42) -> Dat
     result = spark.read.parquet(path)
     write_predictions_csv(result, f"{out}/submission", single_file=True)   # one row per test bag
     train.unpersist()
+    model.unpersist()
     return result
 
 

@@ -38,15 +38,15 @@ def metric_values(lines: DataFrame, metric: str | None = None, skip_nan: bool =
 def ingest_run_metrics(lines: DataFrame, table_root: str) -> DataFrame:
     """Upsert lines into the metric store and return the merged table.
 
-    The store is append-only and partitioned by run: every call adds one
-    version holding its distinct lines with their multiplicity.  The current
+    The store is append-only: every call adds one version holding its distinct
+    lines with their multiplicity.  Run ids stay the strings they are.  The current
     table takes, per distinct line, the largest multiplicity seen in any
     version, so replaying lines -- in any order, any number of times -- leaves
     the result unchanged, while repeats within one delivery are counted.
     """
     spark = lines.sparkSession
     batch = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    write_snapshot(batch, table_root, partition_by=["run_id"])
+    write_snapshot(batch, table_root)
     return current_metric_table(spark, table_root)
 
 

@@ -18,20 +18,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """``df`` round-robined over the cluster's cores when its scan has fewer splits than cores.
-
-    CPU-heavy per-row stages (decoding, segmentation, encoding) run one task
-    per input split, so a small table stored as one row group would keep one
-    core busy and the rest idle.  An input with at least one split per core
-    (any large one) is returned as it is, and its rows never shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def sized_for_iteration(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
     """``df`` coalesced to about one partition per ``rows_per_partition`` rows, for iterative fitting.
 

@@ -10,6 +10,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
 from bagspark.plans import imaging as IMG
@@ -276,7 +277,7 @@ def test_segmentation_matches_a_per_pixel_reference(spark, image_folder, setting
     from bagspark.operators import images as IM
     from bagspark.plans.imaging import _pixels
     folder, usable = image_folder
-    got = _collect(IM.segment_images(_pixels(spark, folder, heavy=True), settings=settings))
+    got = _collect(IM.segment_images(_pixels(spark, folder), settings=settings))
     assert set(got) == set(usable)
     for i, r in got.items():
         rgb = _rgb(usable[i])
@@ -288,16 +289,25 @@ def test_segmentation_matches_a_per_pixel_reference(spark, image_folder, setting
         assert r["pixels"] == [float(v) for v in want], i
 
 
-def test_segment_images_job_scales_settings_to_the_image(spark, image_folder):
-    from bagspark.operators.images import scaled_segment_settings
+def test_segment_images_job_uses_fixed_settings(spark, image_folder):
     folder, usable = image_folder
     got = _collect(IMG.segment_images(spark, folder))
     assert set(got) == set(usable)
     for i, r in got.items():
-        rgb = _rgb(usable[i])
-        cells = _segment(rgb, *scaled_segment_settings(min(usable[i][3], usable[i][4])))
-        assert r["area"] == len(cells)
-    assert scaled_segment_settings(224) == (50, 10, 500)
+        assert r["area"] == len(_segment(_rgb(usable[i]), *IMG.THUMBNAIL_SEGMENT))
+
+
+def test_thumbnail_settings_fill_holes_and_dilate(spark):
+    from bagspark.operators import segmentation as SG
+    # A made-up 16-pixel cell: a stained square with a pale hole of one pixel.
+    rgb = np.full((3, 16, 16), 230, np.uint8)
+    rgb[1:, 4:10, 4:10] = 60
+    rgb[1:, 6, 6] = 230
+    hole, dilation, small = IMG.THUMBNAIL_SEGMENT
+    mask = SG.two_means_mask(SG.saturation(rgb))
+    filled = SG.fill_small_holes(mask, hole)
+    assert mask.sum() == 35 and filled.sum() == 36 and SG.dilate(filled, dilation).sum() == 49
+    assert SG.segment(rgb, hole, dilation, small).sum() == 49
 
 
 def test_embed_instances_colour_statistics(spark, image_folder):
@@ -356,21 +366,6 @@ def test_preprocess_images_crops_normalizes_labels_and_reuses(spark, sf001, tmp_
     assert len(glob.glob(f"{out}/instances/fingerprint=*/attempt-*")) == 1
 
 
-def test_only_inputs_with_fewer_splits_than_cores_are_spread(spark, image_folder):
-    from bagspark.sources.tables import spread_over_cores
-    folder, usable = image_folder
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.read.parquet(f"{folder}/image_files.parquet").coalesce(1)       # one split
-    assert small.rdd.getNumPartitions() == 1 < cores
-    spread = spread_over_cores(small)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r["image_id"] for r in spread.select("image_id").collect()) == \
-        sorted(r["image_id"] for r in small.select("image_id").collect())
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread_over_cores(wide) is wide
-
-
-
 def test_large_outputs_are_split_into_several_batches(spark, image_folder, monkeypatch):
     from bagspark.operators import images as IM
     folder, usable = image_folder
