@@ -88,3 +88,11 @@ def predict_bags_by_vote(spark: SparkSession, base: str) -> DataFrame:
     write_snapshot(E.unscored_bags(result.withColumnRenamed("Id", "bag_id"), test_bags, runs),
                    f"{out}/unscored")
     return result
+
+
+def unscored_bags(spark: SparkSession, base: str) -> DataFrame:
+    """Per scoring run, the clean test patients that none of its score rows belongs to."""
+    scored = _logits(spark, base).select("run_id", "bag_id").distinct()
+    bags = A.clean_bags(read_table(spark, base, "patients"))
+    runs = [r[0] for r in scored.select("run_id").distinct().collect()]
+    return E.unscored_bags(scored, bags.filter(F.col("cohort") == "testset").select("bag_id"), runs).select("run_id", "bag_id")
