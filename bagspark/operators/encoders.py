@@ -42,6 +42,22 @@ def colour_statistics_encoder() -> Encoder:
     return encode
 
 
+GRID = 4
+
+
+def colour_grid_encoder() -> Encoder:
+    """A training-free encoder of 64 values: red, green and blue means and grey deviation in 4 x 4 cells."""
+    def encode(images: list[np.ndarray]) -> np.ndarray:
+        out = np.zeros((len(images), GRID, GRID, 4), dtype=np.float32)
+        for i, rgb in enumerate(images):
+            for y, rows in enumerate(np.array_split(rgb / 255.0, GRID, axis=1)):
+                for x, cell in enumerate(np.array_split(rows, GRID, axis=2)):
+                    if cell.size:
+                        out[i, y, x] = [*cell.mean(axis=(1, 2)), cell.mean(axis=0).std()]
+        return out.reshape(len(images), -1)
+    return encode
+
+
 def onnx_encoder(model_path: str, mean: tuple[float, float, float] | None = None,
                  std: tuple[float, float, float] | None = None, rescale: bool = False) -> Callable[[], Encoder]:
     """Factory of an encoder that runs a network saved in ONNX format with ONNX Runtime.

@@ -44,11 +44,11 @@ def channels_first(raw: np.ndarray, h: int, w: int) -> np.ndarray:
     return raw.reshape(h, w, 3)[:, :, ::-1].transpose(2, 0, 1).astype(np.float32)
 
 
-def _binary_values(arr: pa.Array) -> list[np.ndarray]:
+def _binary_values(arr: pa.Array) -> list[np.ndarray | None]:
     out = []
     for i in range(len(arr)):
         v = arr[i].as_buffer()
-        out.append(np.frombuffer(v, dtype=np.uint8) if v is not None else np.zeros(0, np.uint8))
+        out.append(np.frombuffer(v, dtype=np.uint8) if v is not None else None)
     return out
 
 
@@ -66,7 +66,10 @@ _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(),
 
 def _image_stage(df: DataFrame, per_image: Callable[[np.ndarray, dict], dict | None], schema: str,
                  extra: Sequence[str] = ()) -> DataFrame:
-    """Run ``per_image(rgb, row)`` for every image; it returns output fields or None to skip."""
+    """Run ``per_image(rgb, row)`` for every image; it returns output fields or None to skip.
+
+    A row without data keeps its other columns and gets null results.
+    """
     fields = [f.strip().split(" ")[0] for f in schema.split(",")]
     types = [_ARROW_TYPES[f.strip().split(" ", 1)[1].strip()] for f in schema.split(",")]
 
@@ -74,7 +77,7 @@ def _image_stage(df: DataFrame, per_image: Callable[[np.ndarray, dict], dict | N
         arrays = []
         for f, t in zip(fields, types):
             vals = out[f]
-            if pa.types.is_list(t):
+            if pa.types.is_list(t) and all(isinstance(v, np.ndarray) for v in vals):
                 item = t.value_type.to_pandas_dtype()
                 arrays.append(_list_array([np.asarray(v, dtype=item) for v in vals], item).cast(t))
             else:
@@ -93,8 +96,7 @@ def _image_stage(df: DataFrame, per_image: Callable[[np.ndarray, dict], dict | N
             for i, raw in enumerate(raws):
                 row = {k: v[i] for k, v in others.items()}
                 row["height"], row["width"] = heights[i], widths[i]
-                rgb = channels_first(raw, heights[i], widths[i])
-                res = per_image(rgb, row)
+                res = {} if raw is None else per_image(channels_first(raw, heights[i], widths[i]), row)
                 if res is None:
                     continue
                 for f in fields:
@@ -219,10 +221,51 @@ def segment_images(images: DataFrame, settings: tuple[int, int, int] = SEGMENT_2
 
 
 def preprocess(images: DataFrame, size: int, mean=IMAGENET_MEAN, std=IMAGENET_STD, rescale: bool = False,
-               extra: Sequence[str] = ()) -> DataFrame:
-    """Crop first, then normalize: the same values as normalizing then cropping, a quarter of the work."""
+               segmentation: tuple[int, int, int] | None = None, colour=BACKGROUND_RGB,
+               extra: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """Central ``size`` x ``size`` square of each image, normalized; smaller images are left out.
+
+    With ``segmentation`` settings the whole image is segmented first and its
+    background painted ``colour``; ``mask_area`` counts the pixels kept.
+    Cropping before normalizing gives the same values for a quarter of the work.
+    """
     def per_image(rgb, row):
+        out = {}
+        if segmentation:
+            mask = SG.segment(rgb, *segmentation)
+            rgb, out = paint_background(rgb, mask, colour), {"mask_area": int(mask.sum())}
         c = crop(rgb, size)
-        return None if c is None else {"pixels": normalize(c, mean, std, rescale).ravel()}
-    cols = ", ".join(["image_id bigint", *[f"{e} {t}" for e, t in extra], "pixels array<float>"])
+        return None if c is None else out | {"pixels": normalize(c, mean, std, rescale).ravel()}
+    cols = ", ".join(["image_id bigint", *[f"{e} {t}" for e, t in extra], *(["mask_area int"] if segmentation else []),
+                      "pixels array<float>"])
     return _image_stage(images, per_image, cols, extra=[e for e, _ in extra])
+
+
+def augment(images: DataFrame, seed: int, epoch: int) -> DataFrame:
+    """Square channel-first ``pixels`` flipped at random, then turned counter-clockwise by a random right angle.
+
+    Each image draws ``hflip``, ``vflip`` and ``angle`` independently, afresh
+    for every epoch.  All images of one call have the same size.
+    """
+    h = seeded_hash(seed, f"augment:{epoch}", "image_id")
+    drawn = images.select(
+        *[c for c in images.columns if c != "pixels"], F.lit(epoch).cast("int").alias("epoch"),
+        hash_bit(h, 0).alias("hflip"), hash_bit(h, 1).alias("vflip"),
+        (F.shiftright(h, 2).bitwiseAND(F.lit(3)) * 90).cast("int").alias("angle"), "pixels")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            flat = batch.column("pixels").flatten().to_numpy(zero_copy_only=False)
+            side = round((len(flat) / batch.num_rows / 3) ** 0.5)
+            x = flat.reshape(-1, 3, side, side).copy()
+            hflip, vflip, angle = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("hflip", "vflip", "angle"))
+            x[hflip] = x[hflip][:, :, :, ::-1]
+            x[vflip] = x[vflip][:, :, ::-1]
+            for turns in (1, 2, 3):
+                x[angle == 90 * turns] = np.rot90(x[angle == 90 * turns], turns, axes=(2, 3))
+            offsets = pa.array(np.arange(len(x) + 1, dtype=np.int32) * (3 * side * side))
+            pixels = pa.ListArray.from_arrays(offsets, pa.array(x.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pixels], names=batch.schema.names)
+    return drawn.mapInArrow(run, drawn.schema)

@@ -85,13 +85,8 @@ def remove_small(mask: np.ndarray, min_area: int) -> np.ndarray:
 
 
 def fill_small_holes(mask: np.ndarray, max_area: int) -> np.ndarray:
-    """Fill background components under ``max_area`` pixels that do not touch the border."""
-    background = ~mask
-    labels = label_components(background)
-    border = np.unique(np.concatenate([labels[0], labels[-1], labels[:, 0], labels[:, -1]]))
-    ids, counts = np.unique(labels[labels > 0], return_counts=True)
-    holes = ids[(counts < max_area) & ~np.isin(ids, border)]
-    return mask | np.isin(labels, holes)
+    """Add 4-connected background regions under ``max_area`` pixels, those at the border included."""
+    return ~remove_small(~mask, max_area)
 
 
 def _shifted(n: int, d: int) -> tuple[slice, slice]:
@@ -119,55 +114,36 @@ def dilate(mask: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _segment_mask(shape: tuple[int, int], a: tuple[int, int], b: tuple[int, int]) -> np.ndarray:
-    """Pixels whose centres lie on the segment from ``a`` to ``b`` (points given as (x, y))."""
-    h, w = shape
-    gy, gx = np.mgrid[0:h, 0:w]
-    (x0, y0), (x1, y1) = a, b
-    on_line = (x1 - x0) * (gy - y0) - (y1 - y0) * (gx - x0) == 0
-    return (on_line & (gx >= min(x0, x1)) & (gx <= max(x0, x1))
-            & (gy >= min(y0, y1)) & (gy <= max(y0, y1)))
-
-
 def convex_hull_mask(mask: np.ndarray) -> np.ndarray:
-    """Pixels whose centres lie inside or on the convex hull of the mask's pixel centres.
-
-    When the centres are collinear the hull is the segment between the two
-    outermost ones, so gaps along it are filled.
-    """
+    """Pixels whose centres lie inside or on the convex hull of the edge midpoints of the mask's pixels."""
     ys, xs = np.nonzero(mask)
-    if len(ys) < 2:
+    if len(ys) == 0:
         return mask.copy()
-    # Only the leftmost and rightmost pixel of each row can be a hull vertex.
+    # Only the leftmost and rightmost pixel of each row can touch the hull.
     rows = np.unique(ys)
     left = np.full(mask.shape[0], mask.shape[1], dtype=np.int64)
     right = np.full(mask.shape[0], -1, dtype=np.int64)
     np.minimum.at(left, ys, xs)
     np.maximum.at(right, ys, xs)
-    pts = sorted(set(zip(left[rows].tolist(), rows.tolist())) | set(zip(right[rows].tolist(), rows.tolist())))
+    # Coordinates are doubled, so that edge midpoints are whole numbers.
+    pts = sorted({(2 * x + dx, 2 * y + dy) for ends in (left, right) for x, y in zip(ends[rows].tolist(), rows.tolist())
+                  for dx, dy in ((-1, 0), (1, 0), (0, -1), (0, 1))})
 
     def cross(o, a, b):
         return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
 
     lower, upper = [], []
-    for p in pts:
-        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
-            lower.pop()
-        lower.append(p)
-    for p in reversed(pts):
-        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
-            upper.pop()
-        upper.append(p)
+    for chain, points in ((lower, pts), (upper, reversed(pts))):
+        for p in points:
+            while len(chain) >= 2 and cross(chain[-2], chain[-1], p) <= 0:
+                chain.pop()
+            chain.append(p)
     hull = lower[:-1] + upper[:-1]
-    if len(hull) < 3:
-        return _segment_mask(mask.shape, pts[0], pts[-1]) | mask
-    h, w = mask.shape
-    gy, gx = np.mgrid[0:h, 0:w]
-    inside = np.ones((h, w), dtype=bool)
-    for i in range(len(hull)):
-        (x0, y0), (x1, y1) = hull[i], hull[(i + 1) % len(hull)]
+    gy, gx = 2 * np.arange(mask.shape[0])[:, None], 2 * np.arange(mask.shape[1])[None, :]
+    inside = np.ones(mask.shape, dtype=bool)
+    for (x0, y0), (x1, y1) in zip(hull, hull[1:] + hull[:1]):
         inside &= (x1 - x0) * (gy - y0) - (y1 - y0) * (gx - x0) >= 0
-    return inside | mask
+    return inside
 
 
 def segment(rgb: np.ndarray, hole_area: int, dilation: int, min_area: int) -> np.ndarray:

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from bagspark.functions.annotations import DEFAULT_AS_OF
 from bagspark.operators import encoders as EN
 from bagspark.operators import images as IM
+from bagspark.operators import splits as SP
 from bagspark.session import work_path
 from bagspark.sources import annotations as A
 from bagspark.sources import images as I
 from bagspark.sources.sinks import materialize, write_snapshot
-from bagspark.sources.tables import read_table, table_path
+from bagspark.sources.tables import broadcast_if_small, read_table, table_path
 
 
-# Settings for 16-pixel thumbnails; images of 224 pixels take a crop of 112 and ``SEGMENT_224``.
+# Settings for 16-pixel thumbnails; images of 224 pixels take ``FULL_CROP`` and ``SEGMENT_224``.
 THUMBNAIL_CROP = 8
 THUMBNAIL_SEGMENT = (4, 2, 6)
+FULL_CROP = 112
 
 
 def _pixels(spark: SparkSession, base: str) -> DataFrame:
@@ -86,6 +88,34 @@ def input_fingerprint(spark: SparkSession, paths: list[str], settings: str) -> s
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
+def _preprocessed(spark: SparkSession, base: str, images: str, size: int, as_of: str, out_root: str,
+                  segmentation: tuple[int, int, int] | None = None) -> DataFrame:
+    """The labelled pixel table of ``images`` under ``out_root``, built only if its inputs or settings are new.
+
+    Pixels are read once, in place: rejected images pass the same stage
+    without their data, and the quarantine is cut from the written table.
+    """
+    bags = A.clean_bags(read_table(spark, base, "patients"), as_of).select(
+        "bag_id", "cohort", "label", F.array(F.col("gender_f").cast("double"), "count_scaled", "age_scaled")
+        .alias("attributes"))
+    settings = f"size={size};as_of={as_of};normalize=imagenet;rescale=false;segmentation={segmentation}"
+    fp = input_fingerprint(spark, [table_path(base, images), table_path(base, "patients")], settings)
+    candidates = I.image_candidates(read_table(spark, base, images)).withColumn("reason", I.rejection_reason())
+    joined = candidates.drop("cohort").join(broadcast_if_small(bags), "bag_id", "left")
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(F.col("attributes").isNull(), F.lit("no clean annotation"))
+              .when(F.least("height", "width") < size, F.lit("smaller than the crop")))
+    marked = joined.withColumn("reason", reason).withColumn("data", F.when(F.col("reason").isNull(), F.col("data")))
+    table = IM.preprocess(marked, size, segmentation=segmentation,
+                          extra=[("bag_id", "string"), ("cohort", "string"), ("label", "int"),
+                                 ("attributes", "array<double>"), ("reason", "string")])
+    result, reused = materialize(table, f"{out_root}/instances", fp)
+    if not reused:
+        write_snapshot(result.filter(F.col("reason").isNotNull()).select("image_id", "reason"),
+                       f"{out_root}/quarantine/{fp}")
+    return result.filter(F.col("reason").isNull()).drop("reason")
+
+
 def preprocess_images(spark: SparkSession, base: str, size: int = THUMBNAIL_CROP, as_of: str = DEFAULT_AS_OF,
                       out_root: str | None = None) -> DataFrame:
     """Crop, convert, normalize and label every usable image once, as a reusable table.
@@ -95,32 +125,37 @@ def preprocess_images(spark: SparkSession, base: str, size: int = THUMBNAIL_CROP
     else is rebuilt from scratch.  Unusable images and images without a clean
     bag are written to a quarantine.
     """
-    out_root = out_root or work_path(spark, "preprocess_images")
-    files = read_table(spark, base, "image_files")
-    bags = A.clean_bags(read_table(spark, base, "patients"), as_of).select(
-        "bag_id", "cohort", "label", F.array(F.col("gender_f").cast("double"), "count_scaled", "age_scaled")
-        .alias("attributes"))
-    usable = I.pixel_images(files)
-    settings = f"size={size};as_of={as_of};normalize=imagenet;rescale=false"
-    fp = input_fingerprint(spark, [table_path(base, "image_files"), table_path(base, "patients")], settings)
-    labelled = usable.join(bags.select("bag_id"), "bag_id", "left_semi")
-    pixels = IM.preprocess(labelled.select("image_id", "height", "width", "data", "bag_id"), size,
-                           extra=[("bag_id", "string")])
-    table = pixels.join(bags, "bag_id").select("image_id", "bag_id", "cohort", "label", "attributes", "pixels")
-    result, reused = materialize(table, f"{out_root}/instances", fp)
-    if not reused:
-        rejected = I.classify_candidates(files).filter(F.col("reason").isNotNull()).select("image_id", "reason")
-        orphans = usable.join(bags.select("bag_id"), "bag_id", "left_anti").select(
-            "image_id", F.lit("no clean annotation").alias("reason"))
-        write_snapshot(rejected.unionByName(orphans), f"{out_root}/quarantine/{fp}")
-    return result
+    return _preprocessed(spark, base, "image_files", size, as_of, out_root or work_path(spark, "preprocess_images"))
+
+
+def preprocess_segmented_images(spark: SparkSession, base: str, size: int = FULL_CROP,
+                                settings: tuple[int, int, int] = IM.SEGMENT_224, as_of: str = DEFAULT_AS_OF,
+                                out_root: str | None = None) -> DataFrame:
+    """``preprocess_images`` for full-size images, with the main cell cut out before the crop."""
+    return _preprocessed(spark, base, "smear_images", size, as_of,
+                         out_root or work_path(spark, "preprocess_segmented_images"), settings)
+
+
+def augment_training_images(spark: SparkSession, base: str, seed: int = 42, epoch: int = 0,
+                            out_root: str | None = None) -> DataFrame:
+    """The preprocessed images of training bags, flipped and turned at random for ``epoch``.
+
+    Bags held out for validation (the stratified fifth of ``stratified_split``)
+    and test bags are left out.  ``out_root`` is that of ``preprocess_images``,
+    whose table is reused by every epoch.
+    """
+    images = preprocess_images(spark, base, out_root=out_root)
+    bags = A.training_bags(A.clean_bags(read_table(spark, base, "patients"))).select("bag_id", "label")
+    train = SP.stratified_split(bags, 0.2, 42).filter(F.col("split") == "train").select("bag_id")
+    kept = images.join(broadcast_if_small(train), "bag_id", "left_semi")
+    return IM.augment(kept.select("image_id", "bag_id", "label", "attributes", "pixels"), seed, epoch)
 
 
-def embed_instances(spark: SparkSession, base: str, make_encoder=EN.colour_statistics_encoder,
+def embed_instances(spark: SparkSession, base: str, make_encoder=EN.colour_grid_encoder,
                     batch_size: int = 64, out_root: str | None = None) -> DataFrame:
     """Encode every usable colour image with ``make_encoder`` and write one embedding per image.
 
-    The default encoder is the training-free colour-statistics encoder; pass
+    The default encoder is the training-free colour-grid encoder; pass
     the factory of a trained network to produce its embeddings instead.
     """
     out_root = out_root or work_path(spark, "embed_instances")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The tables a dataset folder holds, one Parquet file or folder each.
 TABLES = ("patients", "image_files", "instance_classes", "instance_embeddings",
@@ -31,3 +32,11 @@ def sized_for_iteration(df: DataFrame, rows_per_partition: int = 200_000) -> Dat
     n = df.count()
     wanted = max(1, -(-n // rows_per_partition))
     return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``max_rows`` narrow rows, else as it is.
+
+    For joins with rows that carry pixels, which a shuffle would move.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -229,30 +229,16 @@ def _components(cells, h, w):
 
 
 def _hull_cells(cells, h, w):
-    """Cells whose centres lie in the convex hull of ``cells``: inside every supporting line of a pair."""
-    pts = sorted(cells)
-    if len(pts) < 2:
-        return set(cells)
-    a, b = pts[0], pts[-1]
-    if all((b[1] - a[1]) * (p[0] - a[0]) - (b[0] - a[0]) * (p[1] - a[1]) == 0 for p in pts):
-        # collinear centres: the hull is the segment between the outermost two
-        return {(y, x) for y in range(min(a[0], b[0]), max(a[0], b[0]) + 1)
-                for x in range(min(a[1], b[1]), max(a[1], b[1]) + 1)
-                if (b[1] - a[1]) * (y - a[0]) - (b[0] - a[0]) * (x - a[1]) == 0} | set(cells)
-    edges = []
+    """Cells whose centres lie in the convex hull of the outer edge midpoints of ``cells`` (in half pixels)."""
+    pts = np.array([(2 * y + dy, 2 * x + dx) for y, x in cells for dy, dx in ((1, 0), (-1, 0), (0, 1), (0, -1))
+                    if (y + dy, x + dx) not in cells])
+    inside = {(y, x) for y in range(h) for x in range(w)}
     for a in pts:
         for b in pts:
-            if a == b:
-                continue
-            side = [(b[1] - a[1]) * (p[0] - a[0]) - (b[0] - a[0]) * (p[1] - a[1]) for p in pts]
-            if all(s >= 0 for s in side):
-                edges.append((a, b))
-    inside = set()
-    for y in range(h):
-        for x in range(w):
-            if all((b[1] - a[1]) * (y - a[0]) - (b[0] - a[0]) * (x - a[1]) >= 0 for a, b in edges):
-                inside.add((y, x))
-    return inside | set(cells)
+            side = (b[1] - a[1]) * (pts[:, 0] - a[0]) - (b[0] - a[0]) * (pts[:, 1] - a[1])
+            if (a != b).any() and (side >= 0).all():
+                inside = {(y, x) for y, x in inside if (b[1] - a[1]) * (2 * y - a[0]) - (b[0] - a[0]) * (2 * x - a[1]) >= 0}
+    return inside
 
 
 def _segment(rgb, hole, dil, small):
@@ -261,8 +247,7 @@ def _segment(rgb, hole, dil, small):
     cells = {(p // w, p % w) for p in range(h * w) if fg[p]}
     background = {(y, x) for y in range(h) for x in range(w)} - cells
     for comp in _components(background, h, w):
-        touches = any(y in (0, h - 1) or x in (0, w - 1) for y, x in comp)
-        if not touches and len(comp) < hole:
+        if len(comp) < hole:
             cells |= set(comp)
     lo, hi = -(dil // 2), dil - 1 - dil // 2
     if dil > 1:
@@ -310,9 +295,19 @@ def test_thumbnail_settings_fill_holes_and_dilate(spark):
     assert SG.segment(rgb, hole, dilation, small).sum() == 49
 
 
+def test_embed_instances_colour_grid(spark, image_folder):
+    folder, usable = image_folder
+    for i, r in _collect(IMG.embed_instances(spark, folder)).items():
+        rgb = np.array(_rgb(usable[i])) / 255
+        assert len(r["embedding"]) == 64
+        top_left = rgb[:, :-(-rgb.shape[1] // 4), :-(-rgb.shape[2] // 4)]
+        assert _close_lists(r["embedding"][:4], [*top_left.mean(axis=(1, 2)), top_left.mean(axis=0).std()], tol=1e-5)
+
+
 def test_embed_instances_colour_statistics(spark, image_folder):
+    from bagspark.operators.encoders import colour_statistics_encoder
     folder, usable = image_folder
-    got = _collect(IMG.embed_instances(spark, folder))
+    got = _collect(IMG.embed_instances(spark, folder, colour_statistics_encoder))
     assert set(got) == set(usable)
     for i, r in got.items():
         rgb = _rgb(usable[i])
@@ -366,6 +361,39 @@ def test_preprocess_images_crops_normalizes_labels_and_reuses(spark, sf001, tmp_
     assert len(glob.glob(f"{out}/instances/fingerprint=*/attempt-*")) == 1
 
 
+def test_preprocessing_quarantines_what_it_leaves_out(spark, image_folder, tmp_path):
+    folder, usable = image_folder
+    patients = [("P1", 0, "F", "1/2/1950", 5.0, "trainset")]                   # made-up annotation of one bag
+    spark.createDataFrame(patients, "id string, label int, gender string, dob string, lymph_count double, cohort string") \
+        .write.mode("overwrite").parquet(f"{folder}/patients.parquet")
+    out = str(tmp_path / "out")
+    kept = _collect(IMG.preprocess_images(spark, folder, size=4, out_root=out))
+    rejected = {r["image_id"]: r["reason"] for r in spark.read.parquet(f"{out}/quarantine/*/v*").collect()}
+    assert set(kept) == {i for i, r in usable.items() if r[1].split("/")[-2] == "P1" and min(r[3], r[4]) >= 4}
+    assert set(usable) <= set(kept) | set(rejected) and not set(kept) & set(rejected)
+    assert {rejected[i] for i in usable if i in rejected} <= {"no clean annotation", "smaller than the crop"}
+
+
+def test_augmentation_follows_its_draws(spark):
+    from bagspark.operators import images as IM
+    rows = [(i, "P1", [float(12 * i + k) for k in range(12)]) for i in range(64)]
+    images = spark.createDataFrame(rows, "image_id bigint, bag_id string, pixels array<float>")
+    got = _collect(IM.augment(images, 42, 0))
+    assert len({(r["hflip"], r["vflip"], r["angle"]) for r in got.values()}) == 16
+    for i, r in got.items():
+        x = np.array(rows[i][2]).reshape(3, 2, 2)
+        x = x[:, :, ::-1] if r["hflip"] else x
+        x = x[:, ::-1] if r["vflip"] else x
+        for _ in range(r["angle"] // 90):
+            x = np.stack([x[:, :, 1], x[:, :, 0]], axis=1)                       # the last column becomes the first row
+        assert r["pixels"] == x.ravel().tolist()
+    draws = {i: (r["hflip"], r["vflip"], r["angle"]) for i, r in got.items()}
+    again = _collect(IM.augment(images.repartition(7), 42, 0))
+    later = _collect(IM.augment(images, 42, 1))
+    assert {i: (r["hflip"], r["vflip"], r["angle"]) for i, r in again.items()} == draws
+    assert {i: (r["hflip"], r["vflip"], r["angle"]) for i, r in later.items()} != draws
+
+
 def test_large_outputs_are_split_into_several_batches(spark, image_folder, monkeypatch):
     from bagspark.operators import images as IM
     folder, usable = image_folder

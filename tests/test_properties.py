@@ -135,27 +135,21 @@ small_masks = st.integers(1, 7).flatmap(lambda h: st.integers(1, 7).flatmap(lamb
 
 
 def _brute_hull(mask):
-    """Centres inside every supporting line through two mask centres; a segment when all are collinear."""
-    h, w = mask.shape
-    pts = [(y, x) for y, x in zip(*np.nonzero(mask))]
-    out = mask.copy()
-    if len(pts) < 2:
-        return out
-    grid = [(y, x) for y in range(h) for x in range(w)]
-
-    def side(a, b, p):
-        return (b[1] - a[1]) * (p[0] - a[0]) - (b[0] - a[0]) * (p[1] - a[1])
-    a, b = min(pts), max(pts)
-    if all(side(a, b, p) == 0 for p in pts):
-        for y, x in grid:
-            if side(a, b, (y, x)) == 0 and min(a[0], b[0]) <= y <= max(a[0], b[0]) \
-                    and min(a[1], b[1]) <= x <= max(a[1], b[1]):
-                out[y, x] = True
+    """Centres inside every supporting line through two edge midpoints of mask pixels (in half pixels)."""
+    cells = {(2 * int(y), 2 * int(x)) for y, x in zip(*np.nonzero(mask))}
+    pts = np.array([(y + dy, x + dx) for y, x in cells for dy, dx in ((1, 0), (-1, 0), (0, 1), (0, -1))
+                    if (y + 2 * dy, x + 2 * dx) not in cells])
+    out = np.zeros_like(mask)
+    if not cells:
         return out
-    edges = [(a, b) for a in pts for b in pts if a != b and all(side(a, b, p) >= 0 for p in pts)]
-    for y, x in grid:
-        if all(side(a, b, (y, x)) >= 0 for a, b in edges):
-            out[y, x] = True
+    gy, gx = np.mgrid[0:mask.shape[0], 0:mask.shape[1]] * 2
+    out[:] = True
+    for a in pts:
+        for b in pts:
+            def side(y, x):
+                return (b[1] - a[1]) * (y - a[0]) - (b[0] - a[0]) * (x - a[1])
+            if (a != b).any() and (side(pts[:, 0], pts[:, 1]) >= 0).all():
+                out &= side(gy, gx) >= 0
     return out
 
 
