@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 
 EPS = 1e-7
 # Per-model statistics appended after the gradient in each partial-sum vector.
-STATS = ("loss", "w", "vloss", "vw", "tp", "fp", "tn", "fn", "n_train", "n_val")
+COUNTS = ("tp", "fp", "tn", "fn")
+STATS = tuple(f"{part}_{name}" for part in ("train", "val") for name in ("n", "loss", "weight", *COUNTS))
 
 
 @dataclass
@@ -92,12 +93,25 @@ def loss_and_gradient(layout: Layout, theta, x, z, y, w):
     return loss, grad
 
 
+def row_stats(part: str, p, y, w) -> dict[str, float]:
+    """Rows, weighted log-loss sum, weight and confusion counts of the ``part`` rows with probabilities ``p``."""
+    pc = np.clip(p, EPS, 1 - EPS)
+    pred = p > 0.5
+    return {f"{part}_n": len(y), f"{part}_weight": w.sum(),
+            f"{part}_loss": -np.sum(w * (y * np.log(pc) + (1 - y) * np.log(1 - pc))),
+            f"{part}_tp": np.sum(pred & (y == 1)), f"{part}_fp": np.sum(pred & (y == 0)),
+            f"{part}_tn": np.sum(~pred & (y == 0)), f"{part}_fn": np.sum(~pred & (y == 1))}
+
+
 def as_matrix(series: pd.Series, width: int) -> np.ndarray:
     """Rows of a list column as a float matrix; null rows and elements become NaN."""
-    out = np.full((len(series), width), np.nan)
-    for i, v in enumerate(series.values):
+    values = series.to_numpy()
+    if len(values) and all(v is not None and len(v) == width for v in values):
+        return np.stack(values).astype(np.float64)
+    out = np.full((len(values), width), np.nan)
+    for i, v in enumerate(values):
         if v is not None:
-            row = np.array([np.nan if e is None else e for e in v], dtype=np.float64)[:width]
+            row = np.asarray(v, dtype=np.float64)[:width]
             out[i, :len(row)] = row
     return out
 
@@ -138,17 +152,11 @@ def partial_sums(pdfs, layout: Layout, thetas: np.ndarray, means, stds, ratio: f
             vec = acc[m]
             stats = dict.fromkeys(STATS, 0.0)
             if tr.any():
-                loss, grad = loss_and_gradient(layout, thetas[m], x[tr], z[tr], y[tr], w[tr])
+                _, grad = loss_and_gradient(layout, thetas[m], x[tr], z[tr], y[tr], w[tr])
                 vec[:layout.size] += grad
-                stats.update(loss=loss, w=w[tr].sum(), n_train=tr.sum())
-            if va.any():
-                _, _, _, p = forward(layout, thetas[m], x[va], z[va])
-                pc = np.clip(p, EPS, 1 - EPS)
-                yv, wv = y[va], w[va]
-                pred = p > 0.5
-                stats.update(vloss=-np.sum(wv * (yv * np.log(pc) + (1 - yv) * np.log(1 - pc))), vw=wv.sum(),
-                             tp=np.sum(pred & (yv == 1)), fp=np.sum(pred & (yv == 0)),
-                             tn=np.sum(~pred & (yv == 0)), fn=np.sum(~pred & (yv == 1)), n_val=va.sum())
+            for part, rows in (("train", tr), ("val", va)):
+                if rows.any():
+                    stats.update(row_stats(part, forward(layout, thetas[m], x[rows], z[rows])[3], y[rows], w[rows]))
             vec[layout.size:] += np.array([stats[k] for k in STATS], dtype=np.float64)
     return _long_rows(acc)
 
@@ -214,11 +222,27 @@ def one_round(table: DataFrame, layout: Layout, thetas: np.ndarray, moments, rat
 
 def balanced_accuracy(tp, fp, tn, fn) -> float | None:
     """Mean of the class rates that are defined; None when neither is."""
-    rates = [r for r in ((tp / (tp + fn)) if tp + fn else None, (tn / (tn + fp)) if tn + fp else None)
-             if r is not None]
+    rates = [r for r in class_rates(tp, fp, tn, fn) if r is not None]
     return sum(rates) / len(rates) if rates else None
 
 
+def class_rates(tp, fp, tn, fn) -> tuple[float | None, float | None]:
+    """True positive and true negative rate; None for a label without rows."""
+    return (tp / (tp + fn) if tp + fn else None), (tn / (tn + fp) if tn + fp else None)
+
+
+def round_metrics(totals: dict, lr: float) -> dict[str, float | None]:
+    """The logged metrics of one round; accuracy is the mean of the class rates."""
+    out: dict[str, float | None] = {"learning_rate": lr}
+    for part in ("train", "val"):
+        counts = [totals[f"{part}_{c}"] for c in COUNTS]
+        weight = totals[f"{part}_weight"]
+        out[f"{part}_loss"] = totals[f"{part}_loss"] / weight if weight else None
+        out[f"{part}_accuracy"] = balanced_accuracy(*counts)
+        out[f"{part}_tpr"], out[f"{part}_tnr"] = class_rates(*counts)
+    return out
+
+
 @dataclass
 class MixtureModel:
     """Fitted parameters with the standardization they were fitted under."""
@@ -350,8 +374,17 @@ class TrainState:
                    [tuple(tuple(np.asarray(mm) for mm in part) for part in m) for m in d["moments"]])
 
 
+def _step(state: TrainState, totals: list[dict], lr: float, decay: np.ndarray) -> None:
+    """Move every model one optimizer step along its mean gradient."""
+    for m, t in enumerate(totals):
+        if t["train_weight"]:
+            grad = t["grad"] / t["train_weight"] + decay * state.thetas[m]
+            state.thetas[m] = state.adam[m].step(state.thetas[m], grad, lr)
+
+
 def train_mixture(table: DataFrame, n_models: int, rounds: int = 60, lr: float = 0.05, ratio: float = 2.0,
                   seed: int = 42, weight_decay: float = 1e-3, resume: TrainState | None = None,
+                  from_kept: bool = False,
                   on_round: Callable[[TrainState, list[dict]], None] | None = None) -> list[MixtureModel]:
     """Fit ``n_models`` mixtures on ``table`` (x, z, y, fold) in ``rounds`` Adam steps.
 
@@ -359,37 +392,42 @@ def train_mixture(table: DataFrame, n_models: int, rounds: int = 60, lr: float =
     and then takes step r + 1, so the state after round r holds exactly what
     round r + 1 needs, whether training continues now or resumes later.  Each model keeps the
     round with the highest validation balanced accuracy, the latest winning
-    ties; a model without validation rows keeps the last round.  After every
+    ties; the untrained start is never kept once a step was taken, and a model
+    without validation rows keeps the last round.  After every
     round ``on_round`` receives the state and the per-model metrics, which
-    lets a caller log them and later pass the state back as ``resume``.
+    lets a caller log them and later pass the state back as ``resume``.  With
+    ``from_kept`` a resumed run goes on from each kept model with a fresh
+    optimizer, instead of from where it stopped.
     """
     first = table.select(F.size("x").alias("d"), F.size("z").alias("a")).filter(F.col("d") > 0).first()
     if first is None:
         raise ValueError("no rows with an embedding to train on")
     layout = Layout(int(first["d"]), int(first["a"]))
+
+    def fresh() -> list[AdamState]:
+        return [AdamState(np.zeros(layout.size), np.zeros(layout.size)) for _ in range(n_models)]
+
+    decay = layout.penalized() * weight_decay
     if resume is None:
         moments = compute_moments(table, layout, n_models)
         base = initial_theta(layout, seed)
-        state = TrainState(-1, np.stack([base.copy() for _ in range(n_models)]),
-                           [AdamState(np.zeros(layout.size), np.zeros(layout.size)) for _ in range(n_models)],
+        state = TrainState(-1, np.stack([base.copy() for _ in range(n_models)]), fresh(),
                            [{"round": -1, "ba": None, "theta": base.copy()} for _ in range(n_models)], moments)
     else:
         state = resume
-    decay = layout.penalized() * weight_decay
+        if from_kept and state.round < rounds:
+            state.thetas, state.adam = np.stack([np.array(b["theta"]) for b in state.best]), fresh()
+            _step(state, one_round(table, layout, state.thetas, state.moments, ratio), lr, decay)
     for r in range(state.round + 1, rounds + 1):
         totals = one_round(table, layout, state.thetas, state.moments, ratio)
         metrics = []
         for m, t in enumerate(totals):
-            ba = balanced_accuracy(t["tp"], t["fp"], t["tn"], t["fn"])
-            best = state.best[m]
-            if t["n_val"] == 0 or (ba is not None and (best["ba"] is None or ba >= best["ba"])):
+            logged = round_metrics(t, lr)
+            ba, best = logged["val_accuracy"], state.best[m]
+            if best["round"] < 1 or t["val_n"] == 0 or (ba is not None and (best["ba"] is None or ba >= best["ba"])):
                 state.best[m] = {"round": r, "ba": ba, "theta": state.thetas[m].copy()}
-            metrics.append({"model": m, "round": r, "train_loss": t["loss"] / t["w"] if t["w"] else None,
-                            "val_loss": t["vloss"] / t["vw"] if t["vw"] else None, "val_balanced_accuracy": ba,
-                            "n_train": int(t["n_train"]), "n_val": int(t["n_val"])})
-            if t["w"]:
-                grad = t["grad"] / t["w"] + decay * state.thetas[m]
-                state.thetas[m] = state.adam[m].step(state.thetas[m], grad, lr)
+            metrics.append({"model": m, "round": r, "n_train": int(t["train_n"]), "n_val": int(t["val_n"]), **logged})
+        _step(state, totals, lr, decay)
         state.round = r
         if on_round is not None:
             on_round(state, metrics)

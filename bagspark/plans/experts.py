@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bagspark.functions.annotations import DEFAULT_AS_OF
@@ -51,8 +52,19 @@ def _run_id(root: str, name: str) -> str:
     return f"{name}-{hashlib.md5(root.encode()).hexdigest()[:10]}"
 
 
+METRICS = ("train_loss", "val_loss", "train_accuracy", "val_accuracy", "train_tpr", "train_tnr", "val_tpr", "val_tnr",
+           "learning_rate")
+
+
+def saved_settings(store: RunStore) -> dict | None:
+    """The settings under which the run in ``store`` was trained, if it has begun."""
+    saved = json.loads(store.last_state() or "null")
+    return saved and saved["settings"]
+
+
 def _train(spark: SparkSession, table: DataFrame, n_models: int, run_root: str, run_ids: list[str],
-           rounds: int, lr: float, seed: int, ratio: float = 2.0) -> tuple[list[X.MixtureModel], RunStore]:
+           rounds: int, lr: float, seed: int, ratio: float = 2.0,
+           from_kept: bool = False) -> tuple[list[X.MixtureModel], RunStore]:
     """Train with per-round logging to ``run_root``; continue from its last round if it has one.
 
     The settings are saved with every round, and a run goes on only under its own.
@@ -68,11 +80,11 @@ def _train(spark: SparkSession, table: DataFrame, n_models: int, run_root: str,
         stamp = now_utc().isoformat()
         lines = [{"run_id": run_ids[m["model"]], "metric": name, "epoch": m["round"], "value": m[name],
                   "logged_at": stamp}
-                 for m in metrics for name in ("train_loss", "val_loss", "val_balanced_accuracy")]
+                 for m in metrics for name in METRICS if m["round"] > 0]
         store.save_round(state.round, json.dumps({"settings": settings, "state": state.to_json()}), lines)
 
     models = X.train_mixture(table, n_models, rounds=rounds, lr=lr, ratio=ratio, seed=seed, resume=resume,
-                             on_round=log)
+                             from_kept=from_kept, on_round=log)
     started = now_utc()
     params = [("rounds", str(rounds)), ("lr", str(lr)), ("seed", str(seed)), ("class_weight_ratio", str(ratio))]
     runs = []
@@ -90,22 +102,85 @@ def training_rows(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) ->
     return A.training_bags(mixture_table(spark, base, as_of))
 
 
-def fit_mixture(spark: SparkSession, base: str, rounds: int = DEFAULT_ROUNDS, lr: float = DEFAULT_LR,
-                seed: int = 42, run_root: str | None = None) -> tuple[X.MixtureModel, RunStore]:
-    """Fit on the training bags outside a stratified fifth, which picks the best round."""
-    run_root = run_root or work_path(spark, "fit_mixture_of_experts")
-    train = training_rows(spark, base)
+def _fit(spark: SparkSession, train: DataFrame, rounds: int, lr: float, seed: int, run_root: str,
+         ratio: float = 2.0, from_kept: bool = False) -> tuple[X.MixtureModel, RunStore]:
+    """Fit on the labelled bags ``train`` outside a stratified fifth, which picks the best round."""
     split = SP.stratified_split(train.select("bag_id", "label"), 0.2, seed)
     table = _stable(train.join(split.select("bag_id", "split"), "bag_id").select(
         "x", "z", F.col("label").alias("y"),
         F.when(F.col("split") == "validation", 0).otherwise(-1).alias("fold")))
     try:
-        models, store = _train(spark, table, 1, run_root, [_run_id(run_root, "mixture")], rounds, lr, seed)
+        models, store = _train(spark, table, 1, run_root, [_run_id(run_root, "mixture")], rounds, lr, seed, ratio, from_kept)
     finally:
         table.unpersist()
     return models[0], store
 
 
+def fit_mixture(spark: SparkSession, base: str, rounds: int = DEFAULT_ROUNDS, lr: float = DEFAULT_LR,
+                seed: int = 42, run_root: str | None = None) -> tuple[X.MixtureModel, RunStore]:
+    """Fit on the training bags outside a stratified fifth, which picks the best round."""
+    return _fit(spark, training_rows(spark, base), rounds, lr, seed, run_root or work_path(spark, "fit_mixture_of_experts"))
+
+
+def resume_mixture(spark: SparkSession, base: str, run_root: str, rounds: int, strict: bool = False,
+                   **settings: float) -> tuple[X.MixtureModel, RunStore]:
+    """Train the stopped run in ``run_root`` up to ``rounds``, from the model it kept and with its saved settings.
+
+    Other ``settings`` (lr, seed, ratio) given here raise ``ValueError`` if
+    ``strict``, else they are ignored with a warning.
+    """
+    saved = saved_settings(RunStore(spark, run_root))
+    if saved is None:
+        raise ValueError(f"{run_root} holds no run to resume")
+    other = {name: value for name, value in settings.items() if saved.get(name) != value}
+    if other:
+        message = f"{run_root} was trained with {saved}, not {other}"
+        if strict:
+            raise ValueError(message)
+        warnings.warn(f"{message}; its own settings are used", stacklevel=2)
+    return _fit(spark, training_rows(spark, base), rounds, saved["lr"], saved["seed"], run_root, saved["ratio"], from_kept=True)
+
+
+def resume_mixture_training(spark: SparkSession, base: str, epochs: int = 12, stop_after: int = 6,
+                            lr: float = DEFAULT_LR, seed: int = 42, run_root: str | None = None) -> DataFrame:
+    """Train in two sittings and return the metrics of every epoch, with those after the stop marked.
+
+    ``saved`` marks the epochs whose model replaced the kept one.
+    """
+    run_root = run_root or work_path(spark, "resume_mixture_training")
+    fit_mixture(spark, base, stop_after, lr, seed, run_root)
+    _, store = resume_mixture(spark, base, run_root, epochs)
+    wide = store.metric_table().groupBy("run_id", "epoch").pivot("metric", list(METRICS)).agg(F.first("value"))
+    earlier = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    best = F.max("val_accuracy").over(earlier)
+    return wide.select("epoch", (F.col("epoch") > stop_after).alias("resumed"), *METRICS,
+                       (best.isNull() | F.coalesce(F.col("val_accuracy") >= best, F.lit(False))).alias("saved"))
+
+
+def fit_mixture_of_experts_quality(spark: SparkSession, base: str, rounds: int = DEFAULT_ROUNDS, lr: float = DEFAULT_LR,
+                                   seed: int = 42, run_root: str | None = None) -> DataFrame:
+    """Confusion counts and balanced accuracy on a stratified fifth of the labelled bags that fitting never sees."""
+    bags = _stable(training_rows(spark, base))
+    try:
+        split = SP.stratified_split(bags.select("bag_id", "label"), 0.2, seed)
+        parts = _stable(bags.join(split.select("bag_id", "split"), "bag_id"))
+        model, _ = _fit(spark, parts.filter(F.col("split") == "train").drop("split"), rounds, lr, seed,
+                        run_root or work_path(spark, "fit_mixture_of_experts_quality"))
+        held_out = _scored(parts.filter(F.col("split") == "validation"), model)
+        hit = {f"{'t' if right else 'f'}{'p' if positive else 'n'}":
+               F.count_if((F.col("predicted") == int(positive)) & ((F.col("label") == F.col("predicted")) == right))
+               for right, positive in ((True, True), (False, True), (True, False), (False, False))}
+        counts = held_out.agg(F.count(F.lit(1)).alias("n_held_out"), *[c.alias(name) for name, c in hit.items()]).first()
+        n_train = parts.count() - counts["n_held_out"]
+        parts.unpersist()
+    finally:
+        bags.unpersist()
+    found = [counts[c] for c in X.COUNTS]
+    return spark.createDataFrame([(n_train, counts["n_held_out"], *found, X.balanced_accuracy(*found))],
+                                 "n_train bigint, n_held_out bigint, tp bigint, fp bigint, tn bigint, fn bigint, "
+                                 "balanced_accuracy double")
+
+
 def _scored(bags: DataFrame, model: X.MixtureModel) -> DataFrame:
     cols = X.score_columns(model)
     return bags.select("bag_id", "cohort", "label", *cols).withColumn(

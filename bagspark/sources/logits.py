@@ -36,17 +36,25 @@ def instance_predictions(logits: DataFrame) -> DataFrame:
                     (F.col("s1") > F.col("s0")).cast("int").alias("predicted")))
 
 
-def merge_compacted(existing: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Merge raw score rows into a compacted table; version counts add up."""
-    incoming = new_rows.select(*KEY, "bag_id", "s0", "s1", "scored_at",
-                               F.lit(1).cast("bigint").alias("n_versions"))
-    union = incoming if existing is None else existing.select(*incoming.columns).unionByName(incoming)
-    return (union.groupBy(*KEY).agg(*_pick(F.sum("n_versions")))
+def counted_scores(logits: DataFrame) -> DataFrame:
+    """Raw score rows in the layout of the compacted table, each as one version."""
+    return logits.select(*KEY, "bag_id", "s0", "s1", "scored_at", F.lit(1).cast("bigint").alias("n_versions"))
+
+
+def merge_scores(scores: DataFrame) -> DataFrame:
+    """One row per (run_id, image_id) of compacted or counted rows; version counts add up."""
+    return (scores.groupBy(*KEY).agg(*_pick(F.sum("n_versions")))
             .select(*KEY, F.col("m.bag_id").alias("bag_id"), F.col("m.s0").alias("s0"),
                     F.col("m.s1").alias("s1"), F.col("m.scored_at").alias("scored_at"),
                     F.col("n_versions").cast("bigint").alias("n_versions")))
 
 
+def merge_compacted(existing: DataFrame | None, new_rows: DataFrame) -> DataFrame:
+    """Merge raw score rows into a compacted table."""
+    incoming = counted_scores(new_rows)
+    return merge_scores(incoming if existing is None else existing.select(*incoming.columns).unionByName(incoming))
+
+
 def compact_into(logits: DataFrame, table_root: str) -> DataFrame:
     """Merge score rows into the compacted table at ``table_root`` (a new version)."""
     spark = logits.sparkSession

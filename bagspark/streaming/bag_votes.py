@@ -1,149 +1,26 @@
 """Per-run, per-bag majority votes kept current while instance logits stream in.
 
-State is kept per (run, image), never per bag, so a bag with a huge share of
-the images never gathers in one group: a stateful step keeps each image's
-current score row (latest ``scored_at``, then the larger ``s1``, as in the
-batch rule) and emits count deltas only when that row's bag or prediction
-changes.  Repeated or older score rows therefore count once.  Each
-micro-batch sums the deltas per (run, bag) -- partial aggregation before the
-shuffle -- and appends only those changes to the vote table; every few
-batches a snapshot of the totals is written, so a batch's cost follows the
-bags it touched and a reader combines one snapshot with a few change sets.
+The stream keeps the compacted score table (see ``score_table``), in which
+repeated and older score rows count once.  Votes are one aggregate over its
+current rows, with partial sums before the shuffle, so a bag with a huge share
+of the images costs no more than any other.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from bagspark.streaming.batches import batch_versions, write_batch
-
-DELTA_SCHEMA = "run_id string, bag_id string, d_instances long, d_positive long"
-STATE_SCHEMA = "scored_at timestamp, s1 double, s0 double, bag_id string"
-
-
-def _num_key(v: float) -> tuple:
-    """Order numbers as Spark does: NaN above every other value."""
-    return (1, 0.0) if math.isnan(v) else (0, v)
-
-
-def _row_key(scored_at, s1, s0, bag_id) -> tuple:
-    return (pd.Timestamp(scored_at), _num_key(s1), _num_key(s0), bag_id)
-
-
-def _positive(s1: float, s0: float) -> int:
-    """s1 > s0 with Spark's NaN ordering."""
-    return int(_num_key(s1) > _num_key(s0))
-
-
-def _track(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    run_id = key[0]
-    best = None
-    for pdf in pdfs:
-        for scored_at, s1, s0, bag_id in zip(pdf["scored_at"], pdf["s1"], pdf["s0"], pdf["bag_id"]):
-            k = _row_key(scored_at, s1, s0, bag_id)
-            if best is None or k > best[0]:
-                best = (k, (scored_at, s1, s0, bag_id))
-    old = state.get if state.exists else None
-    if old is not None and best is not None and _row_key(*old) >= best[0]:
-        return
-    if best is None:
-        return
-    new = best[1]
-    bags, d_instances, d_positive = [], [], []
-    if old is not None:
-        if old[3] == new[3] and _positive(old[1], old[2]) == _positive(new[1], new[2]):
-            state.update(tuple(new))
-            return
-        bags.append(old[3])
-        d_instances.append(-1)
-        d_positive.append(-_positive(old[1], old[2]))
-    bags.append(new[3])
-    d_instances.append(1)
-    d_positive.append(_positive(new[1], new[2]))
-    state.update(tuple(new))
-    # Built from arrays, the cheapest way to make the one small frame each changed image emits.
-    yield pd.DataFrame({"run_id": np.array([run_id] * len(bags), dtype=object),
-                        "bag_id": np.array(bags, dtype=object),
-                        "d_instances": np.array(d_instances, dtype=np.int64),
-                        "d_positive": np.array(d_positive, dtype=np.int64)}, copy=False)
-
-
-def vote_deltas(logits: DataFrame) -> DataFrame:
-    """Streaming count deltas per (run, bag) from raw score rows."""
-    return (logits.select("run_id", "image_id", "bag_id", "s0", "s1", "scored_at")
-            .groupBy("run_id", "image_id")
-            .applyInPandasWithState(_track, DELTA_SCHEMA, STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout))
 
+from bagspark.streaming.score_table import current_scores, start_score_table
 
-# A snapshot of the vote counts is written every this many batches; in
-# between, each batch appends only the count changes of the bags it touched.
-COMPACT_EVERY = 16
-
-
-def _totals(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
-    """(run_id, bag_id, n_instances, n_positive) after every committed batch before ``upto``.
-
-    The newest snapshot plus the changes of the batches after it: at most
-    ``COMPACT_EVERY`` small change sets are read, however long the stream ran.
-    """
-    snapshots = {b: p for b, p in batch_versions(spark, f"{root}/votes").items() if upto is None or b < upto}
-    since = max(snapshots) if snapshots else -1
-    changes = [p for b, p in sorted(batch_versions(spark, f"{root}/deltas").items())
-               if b > since and (upto is None or b < upto)]
-    parts = ([spark.read.parquet(snapshots[since]).select("run_id", "bag_id", "n_instances", "n_positive")]
-             if snapshots else [])
-    if changes:
-        parts.append(spark.read.parquet(*changes))
-    if not parts:
-        return None
-    union = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return (union.groupBy("run_id", "bag_id")
-            .agg(F.sum("n_instances").cast("bigint").alias("n_instances"),
-                 F.sum("n_positive").cast("bigint").alias("n_positive")))
-
-
-def _votes(totals: DataFrame) -> DataFrame:
-    return totals.filter(F.col("n_instances") > 0).select(
-        "run_id", "bag_id", "n_instances", "n_positive",
-        (2 * F.col("n_positive") > F.col("n_instances")).cast("int").alias("vote"))
-
-
-def _merge(deltas: DataFrame, batch_id: int, root: str) -> None:
-    """Append this batch's count changes; every ``COMPACT_EVERY`` batches, write a snapshot.
-
-    Both writes are keyed by batch id, so a replayed batch writes nothing twice.
-    """
-    spark = deltas.sparkSession
-    changes = deltas.groupBy("run_id", "bag_id").agg(F.sum("d_instances").cast("bigint").alias("n_instances"),
-                                                    F.sum("d_positive").cast("bigint").alias("n_positive"))
-    write_batch(changes, f"{root}/deltas", batch_id)
-    if (batch_id + 1) % COMPACT_EVERY == 0:
-        write_batch(_totals(spark, root, batch_id + 1).filter(F.col("n_instances") > 0), f"{root}/votes", batch_id)
-
-
-def start_bag_votes(logits: DataFrame, root: str, available_now: bool = False,
-                    processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start the vote query over a stream of score rows; state and output live under ``root``."""
-    writer = (vote_deltas(logits).writeStream.foreachBatch(lambda df, bid: _merge(df, bid, root))
-              .option("checkpointLocation", f"{root}/_checkpoint").outputMode("update"))
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+start_bag_votes = start_score_table
 
 
 def current_bag_votes(spark: SparkSession, root: str) -> DataFrame | None:
     """The vote table after the newest committed batch: one row per (run, bag) with instances."""
-    totals = _totals(spark, root)
-    return None if totals is None else _votes(totals)
+    scores = current_scores(spark, root)
+    if scores is None:
+        return None
+    votes = scores.groupBy("run_id", "bag_id").agg(F.count(F.lit(1)).alias("n_instances"),
+                                                   F.count_if(F.col("s1") > F.col("s0")).alias("n_positive"))
+    return votes.withColumn("vote", (2 * F.col("n_positive") > F.col("n_instances")).cast("int"))

@@ -77,8 +77,8 @@ def test_fit_logs_rounds_and_resumes_from_its_folder(spark, sf001):
     from bagspark.sources.run_store import RunStore
     store = RunStore(spark, root)
     lines = store.metric_table().collect()
-    assert sorted({r["epoch"] for r in lines}) == list(range(5))
-    assert {r["metric"] for r in lines} == {"train_loss", "val_loss", "val_balanced_accuracy"}
+    assert sorted({r["epoch"] for r in lines}) == [1, 2, 3, 4]
+    assert {r["metric"] for r in lines} == set(EX.METRICS)
     # a second call on the same folder resumes after the last logged round and trains no further
     again = EX.fit_mixture_of_experts(spark, sf001, rounds=4, run_root=root).collect()
     assert sorted((r["bag_id"], round(r["p1"], 12)) for r in first) == \
@@ -88,6 +88,35 @@ def test_fit_logs_rounds_and_resumes_from_its_folder(spark, sf001):
     assert all(0.0 <= r["p1"] <= 1.0 and r["predicted"] == int(r["p1"] > 0.5) for r in first)
 
 
+def test_training_goes_on_from_the_kept_model_with_its_saved_settings(spark, sf001, tmp_path):
+    import pytest
+    root = str(tmp_path / "stopped")
+    rows = {r["epoch"]: r.asDict() for r in EX.resume_mixture_training(spark, sf001, 5, 3, lr=0.1, run_root=root).collect()}
+    straight = EX.fit_mixture(spark, sf001, rounds=5, lr=0.1, run_root=str(tmp_path / "straight"))[1].metric_table().collect()
+    assert sorted(rows) == [1, 2, 3, 4, 5] and [rows[e]["resumed"] for e in range(1, 6)] == [False] * 3 + [True] * 2
+    for r in straight:
+        got = rows[r["epoch"]][r["metric"]]
+        assert r["epoch"] > 3 or abs(got - r["value"]) < 1e-9
+    best = -1.0
+    for e in range(1, 6):
+        assert rows[e]["saved"] == (rows[e]["val_accuracy"] >= best)
+        best = max(best, rows[e]["val_accuracy"])
+        assert abs(rows[e]["train_accuracy"] - (rows[e]["train_tpr"] + rows[e]["train_tnr"]) / 2) < 1e-12
+        assert rows[e]["learning_rate"] == 0.1
+    with pytest.raises(ValueError, match="trained with"):
+        EX.resume_mixture(spark, sf001, root, 6, strict=True, lr=0.2)
+    with pytest.warns(UserWarning, match="own settings"):
+        EX.resume_mixture(spark, sf001, root, 6, lr=0.2)
+
+
+def test_quality_is_measured_on_bags_that_fitting_never_sees(spark, sf001):
+    row = EX.fit_mixture_of_experts_quality(spark, sf001, rounds=3).first()
+    n = EX.training_rows(spark, sf001).count()
+    assert row.n_held_out == -(-n // 5) and row.n_train == n - row.n_held_out
+    assert row.tp + row.fp + row.tn + row.fn == row.n_held_out
+    assert abs(row.balanced_accuracy - (row.tp / (row.tp + row.fn) + row.tn / (row.tn + row.fp)) / 2) < 1e-12
+
+
 def test_cross_validation_laws(spark, sf001):
     folds = EX.cross_validate_mixture(spark, sf001, rounds=3).collect()
     n_rows = EX.training_rows(spark, sf001).count()

@@ -12,7 +12,7 @@ import math
 
 import pytest
 
-from bagspark.streaming import bag_votes, image_ingest, run_progress
+from bagspark.streaming import bag_votes, batches, image_ingest, run_progress, score_table
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 
@@ -38,9 +38,9 @@ def _num(v):
 LOGIT_SCHEMA = "image_id bigint, run_id string, bag_id string, s0 double, s1 double, scored_at timestamp"
 
 
-@pytest.mark.parametrize("compact_every", [16, 2])
-def test_bag_votes_equal_the_batch_rule(spark, tmp_path, monkeypatch, compact_every):
-    monkeypatch.setattr(bag_votes, "COMPACT_EVERY", compact_every)
+@pytest.mark.parametrize("fan", [16, 2])
+def test_bag_votes_equal_the_batch_rule(spark, tmp_path, monkeypatch, fan):
+    monkeypatch.setattr(batches, "FAN", fan)
     nan = float("nan")
     a = [(1, "r1", "P1", 0.0, 1.0, _t(1)), (1, "r1", "P1", 0.0, 1.0, _t(1)),      # a repeated row
          (2, "r1", "P1", 1.0, 0.0, _t(1)), (4, "r1", "P2", 0.0, nan, _t(2)),
@@ -131,19 +131,25 @@ def _no_leftover_streams(spark):
         q.stop()
 
 
-@pytest.mark.parametrize("compact_every", [16, 1])
-def test_a_replayed_vote_batch_counts_once(spark, tmp_path, monkeypatch, compact_every):
-    monkeypatch.setattr(bag_votes, "COMPACT_EVERY", compact_every)
-    root = str(tmp_path / "votes")
-    deltas = spark.createDataFrame([("r", "P1", 1, 1), ("r", "P1", 1, 0), ("r", "P2", 1, 1)],
-                                   "run_id string, bag_id string, d_instances long, d_positive long")
-    bag_votes._merge(deltas, 0, root)
-    bag_votes._merge(deltas, 0, root)          # the same batch delivered again after a restart
-    more = spark.createDataFrame([("r", "P2", -1, -1), ("r", "P3", 1, 0)], deltas.schema)
-    bag_votes._merge(more, 1, root)
-    got = {r["bag_id"]: (r["n_instances"], r["n_positive"], r["vote"])
-           for r in bag_votes.current_bag_votes(spark, root).collect()}
-    assert got == {"P1": (2, 1, 0), "P3": (1, 0, 0)}
+@pytest.mark.parametrize("fan", [16, 2])
+def test_score_table_counts_each_delivery_once(spark, tmp_path, monkeypatch, fan):
+    monkeypatch.setattr(batches, "FAN", fan)
+    root = str(tmp_path / "scores")
+    want = {}
+    for batch in range(7):
+        rows = [(i % 5, "r", f"P{(i + batch) % 3}", 0.0, float((i * 7 + batch) % 4), _t((batch * 5 + i) % 9)) for i in range(8)]
+        for _ in range(2):                     # every batch is delivered again after a restart
+            score_table._merge(spark.createDataFrame(rows, LOGIT_SCHEMA), batch, root)
+        for image, run, bag, s0, s1, at in rows:
+            best, n = want.get((run, image), (None, 0))
+            key = (at, s1, s0, bag)
+            want[(run, image)] = (key if best is None else max(best, key), n + 1)
+    got = {(r.run_id, r.image_id): ((r.scored_at, r.s1, r.s0, r.bag_id), r.n_versions)
+           for r in score_table.current_scores(spark, root).collect()}
+    assert got == want
+    assert len(batches.batch_versions(spark, f"{root}/scores/level=2")) == (1 if fan == 2 else 0)
+    votes = bag_votes.current_bag_votes(spark, root).collect()
+    assert sum(r.n_instances for r in votes) == len(want)
 
 
 @pytest.mark.parametrize("compact_every", [16, 1])
