@@ -31,9 +31,14 @@ def instance_argmax(spark: SparkSession, base: str) -> DataFrame:
     return L.instance_predictions(_logits(spark, base))
 
 
-def compact_instance_logits(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the appended score rows into a compacted table, one row per run and image."""
-    return L.compact_into(_logits(spark, base), work_path(spark, "compact_instance_logits"))
+def compact_instance_logits(spark: SparkSession, base: str, table_root: str | None = None,
+                            delivery: str | None = None) -> DataFrame:
+    """Merge the appended score rows into a compacted table, one row per run and image.
+
+    ``table_root`` names a table to merge into, by default a new one; a named
+    ``delivery`` is merged once.
+    """
+    return L.compact_into(_logits(spark, base), table_root or work_path(spark, "compact_instance_logits"), delivery)
 
 
 def majority_vote(spark: SparkSession, base: str) -> DataFrame:

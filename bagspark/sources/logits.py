@@ -55,8 +55,18 @@ def merge_compacted(existing: DataFrame | None, new_rows: DataFrame) -> DataFram
     return merge_scores(incoming if existing is None else existing.select(*incoming.columns).unionByName(incoming))
 
 
-def compact_into(logits: DataFrame, table_root: str) -> DataFrame:
-    """Merge score rows into the compacted table at ``table_root`` (a new version)."""
+def compact_into(logits: DataFrame, table_root: str, delivery: str | None = None) -> DataFrame:
+    """Merge score rows into the compacted table at ``table_root`` (a new version).
+
+    The names of merged deliveries are stored with the table, in the same
+    write, so a ``delivery`` that comes again changes nothing.  Rows without a
+    name are counted every time.
+    """
     spark = logits.sparkSession
-    merged = merge_compacted(read_latest(spark, table_root), logits)
+    existing = read_latest(spark, table_root)
+    known = [] if existing is None else list(existing.schema["n_versions"].metadata.get("deliveries", []))
+    if delivery in known:
+        return existing
+    names = known if delivery is None else [*known, delivery]
+    merged = merge_compacted(existing, logits).withMetadata("n_versions", {"deliveries": names})
     return spark.read.parquet(write_snapshot(merged, table_root))

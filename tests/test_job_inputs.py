@@ -71,3 +71,11 @@ def test_annotation_text_is_read_as_it_is(spark, tmp_path):
     (tmp_path / "a.csv").write_text('ID,LABEL,GENDER,DOB,LYMPH_COUNT\nP1, 1 , M," 1/2/1950", 7.5\n')
     row = read_annotations(spark, str(tmp_path / "a.csv"), "trainset").first()
     assert (row.id, row.label, row.gender, row.dob, row.lymph_count) == ("P1", 1, " M", " 1/2/1950", 7.5)
+
+
+def test_a_named_delivery_is_compacted_once(spark, sf001, tmp_path):
+    from bagspark.plans.scoring import compact_instance_logits
+    root = str(tmp_path / "scores")
+    versions = [compact_instance_logits(spark, sf001, root, name).agg({"n_versions": "sum"}).first()[0] for name in ("a", "a", "b")]
+    rows = spark.read.parquet(os.path.join(sf001, "instance_logits.parquet")).count()
+    assert versions == [rows, rows, 2 * rows]
