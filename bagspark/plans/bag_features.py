@@ -148,11 +148,12 @@ def bag_feature_table(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF
     return spark.read.parquet(path)
 
 
-def minmax_scale_features(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """All 21 features scaled by training min and max, unclipped; the bounds are saved."""
+def minmax_scale_features(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
+                          out_root: str | None = None) -> DataFrame:
+    """All 21 features scaled by training min and max, unclipped; the bounds are saved under ``out_root``."""
     table, k, _ = feature_table(spark, base, as_of)
     names = FT.model_features(k)
     bounds = FT.fit_minmax(_trainset(table), names)
-    FT.save_parameters(spark, f"{work_path(spark, 'minmax_scale_features')}/bounds", "minmax", bounds)
+    FT.save_parameters(spark, f"{out_root or work_path(spark, 'minmax_scale_features')}/bounds", "minmax", bounds)
     scaled = F.array(*[FT.minmax_scaled(f, *bounds[f]) for f in names])
     return table.select("bag_id", "cohort", "label", scaled.alias("scaled"))

@@ -24,14 +24,14 @@ def _val(spark: SparkSession, base: str, skip_nan: bool = True) -> DataFrame:
     return M.metric_values(_lines(spark, base), T.VALIDATION_METRIC, skip_nan=skip_nan)
 
 
-def ingest_run_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert metric lines into a per-run store and return one current value per key."""
-    return M.ingest_run_metrics(_lines(spark, base), work_path(spark, "run_metrics_store"))
+def ingest_run_metrics(spark: SparkSession, base: str, table_root: str | None = None) -> DataFrame:
+    """Upsert metric lines into the store at ``table_root`` (by default a new one); one current value per key."""
+    return M.ingest_run_metrics(_lines(spark, base), table_root or work_path(spark, "run_metrics_store"))
 
 
-def register_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert training runs into the run registry with typed settings."""
-    return R.upsert_runs(_runs(spark, base), work_path(spark, "run_registry"))
+def register_runs(spark: SparkSession, base: str, table_root: str | None = None) -> DataFrame:
+    """Upsert training runs, with typed settings, into the registry at ``table_root`` (by default a new one)."""
+    return R.upsert_runs(_runs(spark, base), table_root or work_path(spark, "run_registry"))
 
 
 def running_best(spark: SparkSession, base: str) -> DataFrame:

@@ -79,3 +79,13 @@ def test_a_named_delivery_is_compacted_once(spark, sf001, tmp_path):
     versions = [compact_instance_logits(spark, sf001, root, name).agg({"n_versions": "sum"}).first()[0] for name in ("a", "a", "b")]
     rows = spark.read.parquet(os.path.join(sf001, "instance_logits.parquet")).count()
     assert versions == [rows, rows, 2 * rows]
+
+
+def test_stores_and_saved_bounds_can_be_found_again(spark, sf001, tmp_path):
+    from bagspark.operators.features import load_parameters
+    from bagspark.plans import training_runs
+    for job in (training_runs.ingest_run_metrics, training_runs.register_runs):
+        first, again = (sorted(map(str, job(spark, sf001, str(tmp_path / job.__name__)).collect())) for _ in range(2))
+        assert first == again
+    bag_features.minmax_scale_features(spark, sf001, out_root=str(tmp_path / "scaling"))
+    assert len(load_parameters(spark, str(tmp_path / "scaling" / "bounds"))) == 21
