@@ -131,25 +131,43 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[tuple[str, ...], tupl
     return size + 1, [(a.path, b.path), *pairs]
 
 
-def template_paths(layouts: dict[str, dict[tuple[str, ...], tuple[int, int]]], least_pages: int, share: float) -> list[str]:
-    """Paths of a host's template, from the (pages, pages with the most common text) of each path per layout.
+def template_slots(layouts: dict[str, dict[tuple[str, ...], tuple[int, int, bytes]]], least_pages: int, share: float) -> list[tuple[str, bytes]]:
+    """Paths of a host's template with their constant texts, from the (pages, pages with the most common texts, these texts) of each path per layout.
 
     Layouts are aligned to the most frequent one and their counts added up.
-    An element that holds any varying text is content as a whole, so a line
-    that many articles share stays.  If nothing varies, nothing is template.
     """
-    frequent = max(layouts, key=lambda k: (max(n for n, _ in layouts[k].values()), k))
+    frequent = max(layouts, key=lambda k: (max(n for n, _, _ in layouts[k].values()), k))
     reference = skeleton(list(layouts[frequent]))
-    place, pages, same = {}, Counter(), Counter()
-    for name, slots in layouts.items():
+    place, pages, same = {}, Counter(), {}
+    for slots in layouts.values():
         to = {b: a for a, b in match_trees(reference, skeleton(list(slots)))[1]}
-        for path, (n, most) in slots.items():
+        for path, (n, most, texts) in slots.items():
             place[path] = at = to.get(path, path)
             pages[at] += n
-            same[at] += most
-    fixed = {p for p in pages if pages[p] >= least_pages and same[p] >= share * pages[p]}
-    varying = {p[:-1] for p in pages if p not in fixed} | {p for p in pages if p not in fixed}
-    return [] if len(fixed) == len(pages) else sorted(">".join(p) for p, at in place.items() if at in fixed and at[:-1] not in varying)
+            same.setdefault(at, Counter())[texts] += most
+    # Every page of a layout has all its paths.
+    total = sum(max(n for n, _, _ in slots.values()) for slots in layouts.values())
+    constant = constant_slots({at: (pages[at], *max((n, texts) for texts, n in same[at].items())) for at in pages}, total, least_pages, share)
+    return sorted((">".join(p), constant[at]) for p, at in place.items() if at in constant)
+
+
+def constant_slots(slots: dict[tuple[str, ...], tuple[int, int, bytes]], total: int, least_pages: int, share: float) -> dict[tuple[str, ...], bytes]:
+    """The slots that belong to the template of a host with ``total`` pages, and their constant texts.
+
+    An element that holds any varying text is content as a whole, with all
+    elements in it, so a line or list that many articles share stays.  Only the
+    page itself holds template and content: where it has varying text of its
+    own, elements in it are template if most of the host's pages have them.
+    If nothing varies, nothing is template.
+    """
+    fixed = {p for p, (n, most, _) in slots.items() if n >= least_pages and most >= share * n}
+    varying = {p[:k] for p in slots if p not in fixed for k in (len(p) - 1, len(p))}
+
+    def content(path: tuple[str, ...]) -> bool:
+        around = [path[:k] for k in range(len(path)) if path[:k] in varying]
+        return any(a == path[:-1] or (a and a[-1].split(".")[0] not in ("html", "body")) for a in around) or bool(around and slots[path][0] < share * total)
+
+    return {p: slots[p][2] for p in fixed if not content(p)} if varying else {}
 
 
 def host_of(url: Column) -> Column:
@@ -158,7 +176,7 @@ def host_of(url: Column) -> Column:
 
 
 def induce_wrappers(pages: DataFrame, least_pages: int = 5, share: float = 0.8) -> DataFrame:
-    """For each host, the paths of its template: ``host`` and ``template``; hosts without one are absent.
+    """For each host, the paths of its template and the hashes of their texts: ``host`` and ``template``; hosts without one are absent.
 
     Every page counts.  Texts are counted per slot before they reach a host's
     group, which therefore grows with the variety of its layouts, not its pages.
@@ -167,33 +185,40 @@ def induce_wrappers(pages: DataFrame, least_pages: int = 5, share: float = 0.8)
         for batch in batches:
             counts: Counter = Counter()
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                texts: dict[tuple[str, ...], int] = {}
+                texts: dict[tuple[str, ...], list[bytes]] = {}
                 for path, text in blocks(page or ""):
-                    texts[path] = hash_text(text, texts.get(path, 0))
+                    texts.setdefault(path, []).append(hash_text(text))
                 layout = "\n".join(">".join(p) for p in texts)
-                counts.update((host, layout, ">".join(p), h) for p, h in texts.items())
+                counts.update((host, layout, ">".join(p), b"".join(h)) for p, h in texts.items())
             host, layout, path, text = zip(*counts, strict=True) if counts else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(layout, pa.string()), pa.array(path, pa.string()), pa.array(text, pa.int64()), pa.array(counts.values(), pa.int64())],
-                                             ["host", "layout", "path", "text", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(layout, pa.string()), pa.array(path, pa.string()), pa.array(text, pa.binary()), pa.array(counts.values(), pa.int64())],
+                                             ["host", "layout", "path", "texts", "n"])
 
     def induce(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         layouts: dict = {}
-        for layout, path, n, most in zip(rows["layout"], rows["path"], rows["n"], rows["most"], strict=True):
-            layouts.setdefault(layout, {})[tuple(path.split(">"))] = (n, most)
+        for layout, path, n, most, texts in zip(rows["layout"], rows["path"], rows["n"], rows["most"], rows["texts"], strict=True):
+            layouts.setdefault(layout, {})[tuple(path.split(">"))] = (n, most, bytes(texts))
         ordered = {name: {p: own[p] for p in (tuple(x.split(">")) for x in name.split("\n"))} for name, own in layouts.items()}
-        return pd.DataFrame({"host": [key[0]], "template": [template_paths(ordered, least_pages, share)]})
+        return pd.DataFrame({"host": [key[0]], "template": [[{"path": p, "texts": t} for p, t in template_slots(ordered, least_pages, share)]]})
 
-    counted = (pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(slots, "host string, layout string, path string, text long, n long")
-               .groupBy("host", "layout", "path", "text").agg(F.sum("n").alias("n"))
-               .groupBy("host", "layout", "path").agg(F.sum("n").alias("n"), F.max("n").alias("most")))
-    return counted.groupBy("host").applyInPandas(induce, "host string, template array<string>").where("size(template) > 0")
+    counted = (pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(slots, "host string, layout string, path string, texts binary, n long")
+               .groupBy("host", "layout", "path", "texts").agg(F.sum("n").alias("n"))
+               .groupBy("host", "layout", "path").agg(F.sum("n").alias("n"), F.max(F.struct("n", "texts")).alias("top"))
+               .select("host", "layout", "path", "n", F.col("top.n").alias("most"), "top.texts"))
+    return counted.groupBy("host").applyInPandas(induce, "host string, template array<struct<path: string, texts: binary>>").where("size(template) > 0")
 
 
-def hash_text(text: str, before: int) -> int:
-    """A 64-bit hash of ``text`` after what the slot held before."""
+def hash_text(text: str) -> bytes:
+    """A 64-bit hash of ``text``."""
     import xxhash
 
-    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"), before & 0xFFFFFFFF) - (1 << 63)
+    return xxhash.xxh3_64_digest(text.encode("utf-8", "surrogatepass"))
+
+
+def without_template(found: list[Block], template: list[dict]) -> list[Block]:
+    """The blocks but for those whose own text is a constant one of their slot."""
+    fixed = {(slot["path"], slot["texts"][k:k + 8]) for slot in template for k in range(0, len(slot["texts"]), 8)}
+    return [b for b in found if (">".join(b.path), hash_text(b.text)) not in fixed] if fixed else found
 
 
 def extract_pages(pages: DataFrame, least_pages: int = 5, share: float = 0.8) -> DataFrame:
@@ -211,8 +236,7 @@ def extract_pages(pages: DataFrame, least_pages: int = 5, share: float = 0.8) ->
         for batch in batches:
             texts = []
             for page, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True):
-                fixed = set(template or ())
-                texts.append("\n".join(text for path, text in blocks(page or "") if not fixed or ">".join(path) not in fixed))
+                texts.append("\n".join(b.text for b in without_template(blocks(page or ""), template or [])))
             texts = [t.encode("utf-8", "replace").decode() for t in texts]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              ["page_id", "url", "text", "n_chars"])

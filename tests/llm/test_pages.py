@@ -34,5 +34,21 @@ def test_constant_slots_are_template_and_shared_lines_stay(spark):
     assert got[20].text == "Since 1900\nAlone" and got[21].text == "" and got[22].n_chars == 0 and got[33].text == "Same\ncopy"
 
 
+def test_what_stands_in_articles_stays(spark):
+    extras = "<ul><li>One</li><li>Two</li></ul><table><tr><td>Cell</td></tr></table><blockquote><p>Quote</p></blockquote>"
+    rows = [(i, "http://a.example/", PAGE % f"<article><h1>T{i}</h1><p>Body {i}</p></article>") for i in range(10)]
+    rows += [(10 + i, "http://a.example/", PAGE % f"<article><h1>Copy</h1><p>Copied</p>{extras}</article>") for i in range(5)]
+    rows += [(20 + i, "http://b.example/", f"<body><h1>T{i}</h1><div><p>Site</p></div>{extras if i < 5 else ''}</body>") for i in range(12)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "T0\nBody 0" and got[12] == "Copy\nCopied\nOne\nTwo\nCell\nQuote"
+    assert got[20] == "T0\nOne\nTwo\nCell\nQuote" and got[31] == "T11"
+
+
+def test_only_the_constant_text_of_a_slot_is_template(spark):
+    rows = [(i, "http://a.example/", f"<div><p>{'Legal' if i else 'Legal<p>News of today'}</div><article><p>Body {i}</article>") for i in range(10)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "News of today\nBody 0" and got[1] == "Body 1"
+
+
 def test_empty_table(spark):
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
