@@ -5,7 +5,8 @@ its tree of block elements, in which alike siblings are one node.  Skeletons
 of a host are aligned by simple tree matching, and each node is judged over
 all the host's pages: text that stays the same belongs to the template, slots
 whose text varies hold content.  Elements that declare themselves as menus,
-adverts, forms and the like are left out before that.
+adverts, forms and the like are left out before that, unless they hold the
+page's content.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Elements that never hold article text.
-SKIPPED = frozenset("head nav footer aside form button select option textarea iframe object template dialog menu svg canvas audio video".split())
+SKIPPED = frozenset("head nav footer aside button select option textarea iframe object template dialog menu svg canvas audio video".split())
 #: Words in a class, id or role that mark what surrounds an article.
 MARKS = frozenset("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus
     footer gdpr login menu modal nav navbar navigation newsletter notice pagination popup promo related search share sharing sidebar signup social sponsor
     sponsored subscribe toolbar widget""".split())
+#: Elements whose marks tell what else is on the page, not what they hold.
+UNMARKED = frozenset("html body main article".split())
 #: Elements that begin a block of their own; others are part of the running text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul head button select option textarea iframe object
@@ -49,25 +52,54 @@ class Block(NamedTuple):
     text: str
 
 
+class Element(NamedTuple):
+    """An open element: whether it is left out for certain, and the forms and marked elements around it, itself included."""
+
+    tag: str
+    label: str
+    out: bool
+    wrappers: tuple[int, ...]
+
+
+def content_wrappers(anchors: list[tuple[str, bool, tuple[int, ...]]]) -> set[int]:
+    """The forms and marked elements that hold a page's content, from the (tag, is a comment, wrappers) of each article, main and h1.
+
+    Those around a main or h1 do.  Those around an article do unless another
+    article stands outside: then they hold teasers.  Comments are often articles
+    too; those around them only do if the page has nothing else.
+    """
+    kept = {w for tag, _, wrappers in anchors if tag != "article" for w in wrappers}
+    outside = {tag for tag, _, wrappers in anchors if kept.issuperset(wrappers)}
+    for _, comment, wrappers in anchors:
+        if "article" not in outside and not (comment and outside):
+            kept = kept.union(wrappers)
+    return kept
+
+
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, without those in skipped or marked elements."""
-    found: list[Block] = []
-    open_tags: list[tuple[str, str, bool]] = []  # tag, label, left out
+    """The blocks of a page in order, without those in skipped or marked elements.
+
+    Marks on the page itself, on main and on articles say nothing about their
+    text, and a form or marked element around the content is kept.
+    """
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    open_tags: list[Element] = []
+    anchors: list[tuple[str, bool, tuple[int, ...]]] = []
     parts: list[str] = []
 
     def flush() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            if text and not (open_tags and open_tags[-1][2]):
-                found.append(Block(tuple(label for _, label, _ in open_tags), text))
+            if text and not (open_tags and open_tags[-1].out):
+                found.append((Block(tuple(e.label for e in open_tags), text), open_tags[-1].wrappers if open_tags else ()))
             parts.clear()
 
     def close(tags: set[str] | frozenset[str], until: frozenset[str]) -> None:
         for k in range(len(open_tags) - 1, -1, -1):
-            if open_tags[k][0] in tags:
+            if open_tags[k].tag in tags:
                 del open_tags[k:]
                 return
-            if open_tags[k][0] in until:
+            if open_tags[k].tag in until:
                 return
 
     at = 0
@@ -90,12 +122,18 @@ def blocks(page: str) -> list[Block]:
             continue
         attributes = m[4] or m[7] or ""
         names = sorted({w.lower() for n in _NAMES.findall(attributes) for w in re.findall(r"[A-Za-z]+", n)}) if "=" in attributes else []
-        out = (open_tags and open_tags[-1][2]) or tag in SKIPPED or not MARKS.isdisjoint(names) or bool(attributes and _HIDDEN.search(attributes))
-        out = out or (tag == "header" and not any(t in ("article", "main") for t, _, _ in open_tags))
-        open_tags.append((tag, ".".join((tag, *names)), bool(out)))
+        out = (open_tags and open_tags[-1].out) or tag in SKIPPED or bool(attributes and _HIDDEN.search(attributes))
+        out = out or (tag == "header" and not any(e.tag in ("article", "main") for e in open_tags))
+        wrappers = open_tags[-1].wrappers if open_tags else ()
+        if tag == "form" or (tag not in UNMARKED and not MARKS.isdisjoint(names)):
+            wrappers = (*wrappers, m.start())
+        if tag in ("article", "main", "h1") and not out:
+            anchors.append((tag, not {"comment", "comments"}.isdisjoint(names), wrappers))
+        open_tags.append(Element(tag, ".".join((tag, *names)), bool(out), wrappers))
     parts.append(page[at:])
     flush()
-    return found
+    kept = content_wrappers(anchors)
+    return [block for block, wrappers in found if kept.issuperset(wrappers)]
 
 
 class Node(NamedTuple):

@@ -17,6 +17,19 @@ def test_markup_rules():
     assert text("<div hidden>x</div><div style='display:none'>y</div><p>z") == ["z"] and text("") == [] and text("<p></p></div></p>") == []
 
 
+def test_marks_around_the_content_are_ignored():
+    assert text('<body class="has-sidebar"><main role="search"><article class="post share-enabled"><p>x</article></main><div class="sidebar">y</div>') == ["x"]
+    assert text('<body><form id="aspnetForm"><div class="menu">m</div><div><h1>T</h1><p>x</div><button>Go</button></form><form>Search</form>') == ["T", "x"]
+    assert text('<div class="with-sidebar"><article class="share-enabled"><p>x</article></div><div class="widget">y</div>') == ["x"]
+    assert text('<main><h1>T</h1><div class="has-sidebar"><article class="share-enabled">x</article></div></main>') == ["T", "x"]
+    assert text('<h1>T</h1><form><div class="no-banner"><article>x</article></div></form>') == ["T", "x"]
+
+
+def test_marked_teasers_and_comments_stay_out():
+    assert text('<article><h1>T</h1>x</article><div class="related"><article>More</article></div>') == ["T", "x"]
+    assert text('<h1>T</h1><div>x</div><div id="comments"><article class="comment-body">First!</article></div>') == ["T", "x"]
+
+
 def test_tree_matching_keeps_order():
     a, b = (skeleton([tuple(p.split(">")) for p in paths.split()]) for paths in ("x>a x>b>c x>d", "x>b>c x>e x>d x>a"))
     size, pairs = match_trees(a, b)
