@@ -31,7 +31,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies: five-word shingles, Jaccard similarity of 0.8 or more."""
-    return similarity.similar_groups(read_table(spark, folder, "documents"))
+    return similarity.similar_groups(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:

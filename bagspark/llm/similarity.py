@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bagspark.llm.components import connected_components
-from bagspark.llm.storage import stored
+from bagspark.llm.storage import free_name, stored
 from bagspark.llm.words import SLICE_BYTES, Words, combined, hashed, run_hashes, slices
 
 #: Sets of one group compared in one task; a larger group is cut, and each pair of its parts is a task.
@@ -330,8 +330,10 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     ``docs`` has ``doc_id`` and ``text``.  Words are runs of characters other
     than ASCII white space, with A-Z in lower case; a text of fewer than
     ``size`` words is one n-gram.  Returns per row ``doc_id``, ``n_shingles``
-    (the size of its set) and ``component_id``, the smallest ``doc_id`` that it
-    reaches by links, its own included.
+    (the size of its set), ``component_id``, the smallest ``doc_id`` that it
+    reaches by links, its own included, ``row``, a hash of its id and text, and
+    ``first``, the ``row`` that stands for its group: that of the smallest id,
+    then of the smallest hash.
 
     ``group_rows`` bounds how many sets one task compares at a time.
 
@@ -384,12 +386,19 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
-    grouped = prints.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "n_shingles", component.alias("component"))
-    least = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    grouped = prints.join(found.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "row", "n_shingles", component.alias("component"))
+    least = grouped.where("n_shingles > 0").groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
     return (grouped.join(least, "component", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+                    "row", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("row")).alias("first")))
 
 
 def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is not their group's; rows without an id stay."""
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of ``docs`` for each of its groups from :func:`similar_groups`; of equal rows one stays."""
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    copies = stored(groups.groupBy(F.col("row").alias(row), "first").agg(F.count("*").alias("n")).where((F.col(row) != F.col("first")) | (F.col("n") > 1)), "similarity")
+    single = keyed.join(copies.select(row), row, "left_anti")
+    repeated = keyed.join(copies.where(F.col(row) == F.col("first")).select(row), row, "left_semi").dropDuplicates([row])
+    return single.unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -99,7 +99,14 @@ def test_odd_rows(spark):
 def test_keep_one(spark):
     docs = spark.createDataFrame([(1, "x"), (2, "x"), (None, "x"), (4, None)], "doc_id long, text string")
     kept = similarity.keep_one(docs, similarity.similar_groups(docs)).collect()
-    assert sorted(str(r.doc_id) for r in kept) == ["1", "4", "None"]
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "4"]
+
+
+def test_keep_one_with_ids_used_more_than_once(spark):
+    rows = [(1, "x"), (1, "x"), (2, "x"), (None, "y"), (None, "y"), (3, "z"), (5, "z"), (5, "clean"), (6, "q"), (6, "r"), (7, None), (7, None), (8, None)]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, row int")
+    kept = similarity.keep_one(docs, similarity.similar_groups(docs)).collect()
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept))) == sorted(map(str, [(1, "x"), (None, "y"), (3, "z"), (5, "clean"), (6, "q"), (6, "r"), (7, None), (8, None)]))
 
 
 def test_components_of_a_chain_and_a_star(spark):
