@@ -9,19 +9,21 @@ the length, until the full length is reached or no candidate survives.
 At a level shorter than the full length not every short window has to be
 counted: one per full window is enough if both occurrences of a passage pick
 the same one, so each full window sends its short window of lowest hash.
+
+The texts are written once, in blocks (see :mod:`bagspark.llm.blocks`).  A
+block asks which of its windows another block has too; only hashes move.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bagspark.llm.storage import stored
+from bagspark.llm import blocks
 from bagspark.llm.words import Words, covered, run_hashes, slices
 
 RESULT = "n_words long, n_removed long, kept_text string, kept_sha256 string"
@@ -53,76 +55,69 @@ class _Candidates:
         self.hashes = self.words.hashes()
         self.alive = self.words.left()[:max(0, len(self.words) - length + 1)] >= length
 
-    def rule_out(self, size: int, alone: pa.Array) -> None:
-        """Drop the windows that sent a window of ``size`` words now known to occur once.
+    def keep(self, size: int, repeated: np.ndarray) -> None:
+        """Drop the windows whose short window of ``size`` words is not in ``repeated``."""
+        if self.alive.any():
+            hashes = run_hashes(self.hashes, size)
+            self.alive &= np.isin(_extreme(hashes, self.length - size + 1, np.minimum), repeated)
 
-        Only the window sent tells: another short window inside may well stand
-        elsewhere without having been sent from there.
-        """
+    def picked(self, size: int) -> np.ndarray:
+        """Hashes of the windows of ``size`` words that the candidates send, one for each place."""
         if not self.alive.any():
-            return
-        lengths = np.diff(alone.offsets.to_numpy())
-        places = np.repeat(self.words.first[:-1], lengths) + alone.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        hashes, width = run_hashes(self.hashes, size), self.length - size + 1
-        single = np.full(len(hashes), np.iinfo(np.uint64).max)
-        single[places] = hashes[places]
-        self.alive &= _extreme(single, width, np.minimum) != _extreme(hashes, width, np.minimum)
-
-    def picked(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of the windows of ``size`` words that the candidates send."""
-        if not self.alive.any():
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            return np.zeros(0, np.uint64)
         hashes, width = run_hashes(self.hashes, size), self.length - size + 1
         lowest = np.where(self.alive, _extreme(hashes, width, np.minimum), np.uint64(0))
         edge = np.zeros(width - 1, np.uint64)
-        sent = (_extreme(np.concatenate((edge, lowest, edge)), width, np.maximum) == hashes) & (hashes > 0)
-        starts = np.flatnonzero(sent)
-        return starts, hashes[starts]
+        return hashes[(_extreme(np.concatenate((edge, lowest, edge)), width, np.maximum) == hashes) & (hashes > 0)]
 
 
-def _lists(column: pa.Array) -> pa.Array:
-    """A list column whose nulls are empty lists, with offsets from 0."""
-    return pa.array([[] if v is None else v for v in column.to_pylist()], pa.list_(pa.int32())) if column.null_count or column.offset else column
+def _texts(rows: pa.Table):
+    """The rows of a block in slices of bounded size, each with its texts."""
+    rows = rows.combine_chunks()
+    text = rows.column("text").combine_chunks()
+    for i, j in slices(text):
+        yield rows.slice(i, j - i), text.slice(i, j - i)
 
 
-def _state(batch: pa.RecordBatch, i: int, j: int, length: int, done: list[int]) -> _Candidates:
-    found = _Candidates(batch.column("text").slice(i, j - i), length)
-    for size in done:
-        found.rule_out(size, _lists(batch.column(f"alone_{size}").slice(i, j - i)))
-    return found
+def _candidates(rows: pa.Table, repeated: np.ndarray | None, length: int, size: int | None):
+    for part, text in _texts(rows):
+        found = _Candidates(text, length)
+        if repeated is not None:
+            found.keep(size, repeated)
+        yield part, found
 
 
-def _send(length: int, size: int, done: list[int]):
-    """Hash, document and place of each window of ``size`` words that needs counting."""
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("key").to_numpy(zero_copy_only=False)
-            for i, j in slices(batch.column("text")):
-                found = _state(batch, i, j, length, done)
-                starts, hashes = found.picked(size)
-                text = np.searchsorted(found.words.first, starts, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(keys[i:j][text]),
-                     pa.array((starts - found.words.first[text]).astype(np.int32))], ["window", "key", "place"])
+def _send(length: int, size: int, before: int | None, places: int):
+    """Ask for the windows of ``size`` words that need counting, given the answers for those of ``before`` words."""
+    def task(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
+        repeated = None if answers is None else blocks.flat(answers, "window")
+        sent = [found.picked(size) for _, found in _candidates(rows, repeated, length, before)]
+        windows, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sent]), return_counts=True)
+        return blocks.dealt(windows, places, rows.column("block")[0].as_py(), {"window": windows.view(np.int64), "twice": counts > 1})
     return task
 
 
-def _finish(length: int, done: list[int], columns: list[str]):
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j in slices(batch.column("text")):
-                found = _state(batch, i, j, length, done)
-                words = found.words
-                gone = covered(np.flatnonzero(found.alive), length, len(words))
-                texts = []
-                for first, last in zip(words.first[:-1], words.first[1:], strict=True):
-                    kept = first + np.flatnonzero(~gone[first:last])
-                    texts.append(b" ".join([words.data[s:e].tobytes() for s, e in zip(words.starts[kept].tolist(), words.ends[kept].tolist(), strict=True)]))
-                own = [batch.column(c).slice(i, j - i) for c in columns]
-                yield pa.RecordBatch.from_arrays(
-                    [*own, pa.array(words.counts()), pa.array(words.per_text(gone)), pa.array(texts, pa.binary()).cast(pa.string()),
-                     pa.array([hashlib.sha256(t).hexdigest() for t in texts])],
-                    [*columns, "n_words", "n_removed", "kept_text", "kept_sha256"])
+def _count(asked: pa.Table) -> pa.Table:
+    """For each block, those of its windows that occur twice, there or in any other block."""
+    windows, own = blocks.flat(asked, "window"), blocks.asked_by(asked, "window")
+    twice = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in asked.column("twice").chunks])
+    _, index, counts = np.unique(windows, return_inverse=True, return_counts=True)
+    return blocks.answered(own, {"window": (windows, twice | (counts[index] > 1))})
+
+
+def _finish(length: int, columns: list[str]):
+    def task(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        parts = []
+        for part, found in _candidates(rows, blocks.flat(answers, "window"), length, length):
+            words = found.words
+            gone = covered(np.flatnonzero(found.alive), length, len(words))
+            texts = []
+            for first, last in zip(words.first[:-1], words.first[1:], strict=True):
+                kept = first + np.flatnonzero(~gone[first:last])
+                texts.append(b" ".join([words.data[s:e].tobytes() for s, e in zip(words.starts[kept].tolist(), words.ends[kept].tolist(), strict=True)]))
+            parts.append(pa.table({**{c: part.column(c) for c in columns}, "n_words": pa.array(words.counts()), "n_removed": pa.array(words.per_text(gone)),
+                                   "kept_text": pa.array(texts, pa.binary()).cast(pa.string()), "kept_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in texts])}))
+        return pa.concat_tables(parts)
     return task
 
 
@@ -136,19 +131,11 @@ def remove_repeats(docs: DataFrame, length: int = 35, first: int = 18) -> DataFr
 
     A null text has no words, and a text shorter than the window loses none.
     Repeated rows are occurrences like any other, so they lose all their long
-    passages.  Rows with the same id and text share one result; null ids and
-    ids used for different texts are kept apart by their text.
+    passages.  Ids play no part, so they may be null or repeated.
     """
-    done: list[int] = []
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    table, places = blocks.in_blocks(docs.select("doc_id", "text"))
+    answers = before = None
     for size in levels(length, first):
-        sent = docs.mapInArrow(_send(length, size, done), "window long, key long, place int")
-        # Counting combines in every task first, so a passage that a third of
-        # the corpus holds reaches its reducer as one row per task.
-        alone = (sent.groupBy("window").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.min("place").alias("place"))
-                 .where("n = 1").groupBy("key").agg(F.collect_list("place").alias(f"alone_{size}")))
-        docs = docs.join(alone, "key", "left")
-        done.append(size)
-        if size < length:
-            docs = stored(docs, "repeats")
-    return docs.mapInArrow(_finish(length, done, ["doc_id"]), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {RESULT}")
+        asked = blocks.ask(table, answers, _send(length, size, before, places), "place int, block int, window array<long>, twice array<boolean>")
+        answers, before = asked.groupBy("place").applyInArrow(_count, "block int, window array<long>"), size
+    return blocks.ask(table, answers, _finish(length, ["doc_id"]), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {RESULT}")
