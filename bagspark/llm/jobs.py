@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagspark.llm import binary, contamination, language, packing, pages, quality, repeats, secrets, sharding, similarity
+from bagspark.llm import binary, contamination, language, packing, pages, quality, repeats, secrets, shared_strings, sharding, similarity
 from bagspark.llm.storage import stored
 from bagspark.llm.tokens import tokenizer_path
 from bagspark.session import work_path
@@ -63,6 +63,11 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(read_table(spark, folder, "documents")).drop("kept_text")
 
 
+def remove_shared_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 50 bytes or more that an earlier document holds too."""
+    return shared_strings.remove_shared_strings(read_table(spark, folder, "documents")).drop("kept")
+
+
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """The words of every document that also stand in a benchmark item, ten or more in a row."""
     found = contamination.find_contamination(
