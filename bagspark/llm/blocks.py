@@ -26,14 +26,15 @@ QUESTION_BYTES = 64 << 20
 def in_blocks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
     """Store ``docs`` with a column ``block``, and say to how many places their questions should be dealt.
 
-    Blocks hold about 8 MB of text.  The table is bucketed, so grouping it by
+    Blocks hold about 8 MB of text, or less where that would give a task under
+    two of them.  The table is bucketed, so grouping it by
     ``block`` needs no shuffle.  Its files lie in the shared work folder; the
     name it has in the catalog while it is written goes again.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(8 * buckets, size // BLOCK_BYTES)
+    blocks = max(2 * buckets, size // BLOCK_BYTES)
     name = f"blocks_{uuid.uuid4().hex}"
     (docs.withColumn("block", F.pmod(F.xxhash64(*docs.columns), F.lit(blocks)).cast("int")).repartition(buckets, "block")
      .write.option("path", work_path(spark, "blocks")).option("compression", "zstd").bucketBy(buckets, "block").format("parquet").saveAsTable(name))

@@ -27,9 +27,11 @@ from bagspark.llm import blocks
 from bagspark.llm.storage import stored
 from bagspark.llm.words import combined, slices
 
-#: Bytes whose rolling hash triggers a phrase.
-TRIGGER = 16
+#: Bytes whose rolling hash triggers a phrase, a multiple of eight. The longer, the more phrases, and the fewer of them share a trigger by chance.
+TRIGGER = 24
 SLICE_BYTES = 1 << 20
+#: Dictionary bytes whose suffixes are ranked at a time.
+DICTIONARY_BYTES = 2 << 20
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -72,7 +74,9 @@ class Phrases:
             self.triggers = self.names = np.zeros(0, np.uint64)
             return
         eights = _eights(self.data)
-        grams = (combined(eights[:-8], eights[8:]) if len(eights) > 8 else eights)[:len(self.data) - TRIGGER + 1]
+        grams = eights[:len(self.data) - TRIGGER + 1]
+        for o in range(8, TRIGGER, 8):
+            grams = combined(grams, eights[o:o + len(grams)])
         width = length - TRIGGER + 1
         least = _least((grams >> np.uint64(32)).astype(np.uint32), width)
         whole = np.ones(n + 1, bool)
@@ -131,6 +135,7 @@ def _ask_phrases(length: int, places: int):
         found = [(p.triggers, p.names, docs) for _, p, docs in _parsed(rows, length)]
         triggers, names, docs = (np.concatenate(x) for x in zip(*found, strict=True))
         own = _first(names, docs)
+        own = own[np.argsort(docs[own], kind="stable")]  # Equal ids side by side compress well.
         return blocks.dealt(triggers[own], places, rows.column("block")[0].as_py(), {
             "trigger": triggers[own].astype(np.uint32).view(np.int32), "name": names[own].view(np.int64), "doc": docs[own]})
     return task
@@ -167,7 +172,7 @@ def _ask_dictionary(length: int, places: int):
         own, place = own[np.argsort(place, kind="stable")], np.sort(place)
         used, first = np.unique(place, return_index=True)
         ends = np.append(first, len(own)).astype(np.int32)
-        lists = {"name": pa.array(names[own].view(np.int64)), "doc": pa.array(docs[own]), "text": texts.take(pa.array(own)).cast(pa.binary())}
+        lists = {"trigger": pa.array(triggers[own].astype(np.uint32).view(np.int32)), "name": pa.array(names[own].view(np.int64)), "doc": pa.array(docs[own]), "text": texts.take(pa.array(own)).cast(pa.binary())}
         return pa.table({"place": pa.array(used.astype(np.int32)), "block": pa.array(np.full(len(used), rows.column("block")[0].as_py(), np.int32)),
                          **{name: pa.ListArray.from_arrays(pa.array(ends), values) for name, values in lists.items()}})
     return task
@@ -183,22 +188,33 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
-def _settle_dictionary(length: int):
+def _copied_strings(texts: pa.Array, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strings of ``texts`` that a text of a smaller document holds too: their texts and places."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+    counts = np.diff(bounds) - length + 1
+    phrase = np.repeat(np.arange(len(texts)), counts)
+    ranks = suffix_ranks(data, length)[_ranges(bounds[:-1] - bounds[0], counts)]
+    order = np.lexsort((docs[phrase], ranks))
+    first = np.concatenate(([True], ranks[order][1:] != ranks[order][:-1]))
+    copied = order[docs[phrase][order] > docs[phrase][order][first][np.cumsum(first) - 1]]
+    return phrase[copied], copied - (np.cumsum(counts) - counts)[phrase[copied]]
+
+
+def _settle_dictionary(length: int, places: int):
     def task(asked: pa.Table) -> pa.Table:
         """For each block, its strings in new phrases that an earlier document holds in another phrase."""
-        names, docs, own = blocks.flat(asked, "name"), blocks.flat(asked, "doc", np.int64), blocks.asked_by(asked, "name")
+        triggers, names, docs, own = (blocks.flat(asked, "trigger", np.uint32), blocks.flat(asked, "name"), blocks.flat(asked, "doc", np.int64), blocks.asked_by(asked, "name"))
         texts = pa.concat_arrays([c.flatten().cast(pa.large_binary()) for c in asked.column("text").chunks])
-        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
-        counts = np.diff(bounds) - length + 1
-        phrase = np.repeat(np.arange(len(names)), counts)
-        ranks = suffix_ranks(data, length)[_ranges(bounds[:-1] - bounds[0], counts)]
-        order = np.lexsort((docs[phrase], ranks))
-        first = np.concatenate(([True], ranks[order][1:] != ranks[order][:-1]))
-        copied = np.zeros(len(phrase), bool)
-        copied[order] = docs[phrase][order] > docs[phrase][order][first][np.cumsum(first) - 1]
-        place = np.arange(len(phrase)) - np.repeat(np.cumsum(counts) - counts, counts)
-        return blocks.answered(own[phrase], {"part": (combined(names[phrase], place.astype(np.uint64)), copied)})
+        # Only phrases with the same trigger can share a string.
+        portion = triggers // np.uint32(places) % np.uint32(1 + texts.nbytes // DICTIONARY_BYTES)
+        found = []
+        for k in np.unique(portion):
+            chosen = np.flatnonzero(portion == k)
+            phrase, place = _copied_strings(texts.take(pa.array(chosen)), docs[chosen], length)
+            found.append((own[chosen][phrase], combined(names[chosen][phrase], place.astype(np.uint64))))
+        own, part = (np.concatenate(x) for x in zip(*found, strict=True))
+        return blocks.answered(own, {"part": (part, np.ones(len(part), bool))})
     return task
 
 
@@ -253,8 +269,8 @@ def remove_shared_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     table, places = blocks.in_blocks(docs.where("doc_id is not null"))
     asked = blocks.ask(table, None, _ask_phrases(length, places), "place int, block int, trigger array<int>, name array<long>, doc array<long>")
     settled = stored(asked.groupBy("place").applyInArrow(_settle_phrases, "block int, copied array<long>, new array<long>"), "shared-strings")
-    dictionary = blocks.ask(table, settled, _ask_dictionary(length, places), "place int, block int, name array<long>, doc array<long>, text array<binary>")
-    parts = dictionary.groupBy("place").applyInArrow(_settle_dictionary(length), "block int, part array<long>")
+    dictionary = blocks.ask(table, settled, _ask_dictionary(length, places), "place int, block int, trigger array<int>, name array<long>, doc array<long>, text array<binary>")
+    parts = dictionary.groupBy("place").applyInArrow(_settle_dictionary(length, places), "block int, part array<long>")
     answers = settled.select("block", "copied").unionByName(parts, allowMissingColumns=True)
     found = blocks.ask(table, answers, _finish(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     text, none = F.coalesce("text", F.lit("")).cast("binary"), F.lit(0).cast("long")

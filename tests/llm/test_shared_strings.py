@@ -31,7 +31,7 @@ def removed(spark, rows, length):
     return sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found.collect()), key=str)
 
 
-@pytest.mark.parametrize("length", [50, 17])
+@pytest.mark.parametrize("length", [50, 27])
 def test_equals_comparing_every_string(spark, texts, length):
     rng = random.Random(3)
     periodic = ["ab" * 300, "a" * 500, "a" * 49, "a" * 50, ("x" * 20 + "yz") * 30, " " * 400 + "tail"]
