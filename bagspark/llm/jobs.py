@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagspark.llm import binary, contamination, language, packing, pages, quality, repeats, secrets, shared_strings, sharding, similarity
+from bagspark.llm import binary, contamination, language, merkle, packing, pages, quality, repeats, secrets, shared_strings, sharding, similarity
 from bagspark.llm.storage import stored
 from bagspark.llm.tokens import tokenizer_path
 from bagspark.session import work_path
@@ -96,3 +96,11 @@ def predict_language(spark: SparkSession, folder: str, per_language: int = 500)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = language.fit(*language.sample_labelled(docs.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1), per_language))
     return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def prove_documents(docs: DataFrame) -> DataFrame:
+    """A Merkle manifest of documents by source, against which the texts in ``received_text`` are checked."""
+    own, received = (merkle.digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)]) for text in ("text", "received_text"))
+    proven = merkle.manifest(docs, "source", "doc_id", own, received)
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
