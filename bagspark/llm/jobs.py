@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagspark.llm import binary, contamination, language, merkle, packing, pages, quality, repeats, secrets, shared_strings, sharding, similarity
+from bagspark.llm import binary, contamination, conversations, language, merkle, packing, pages, quality, repeats, secrets, shared_strings, sharding, similarity
 from bagspark.llm.storage import stored
 from bagspark.llm.tokens import tokenizer_path
 from bagspark.session import work_path
@@ -104,3 +104,13 @@ def prove_documents(docs: DataFrame) -> DataFrame:
     proven = merkle.manifest(docs, "source", "doc_id", own, received)
     siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def repair_conversations(turns: DataFrame, known: DataFrame) -> DataFrame:
+    """Faults, least repair and repaired text of each conversation in ``known`` (``conv_id``), also of those without a turn."""
+    plan = stored(conversations.plan_repairs(turns), "conversations")
+    repaired = conversations.fingerprints(conversations.apply_repairs(turns, plan))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    found = known.select("conv_id").distinct().join(plan, "conv_id", "left").join(repaired, "conv_id", "left")
+    return found.select("conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                        F.coalesce("repaired_sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
