@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from bagspark.llm import blocks
 from bagspark.llm.storage import stored
-from bagspark.llm.words import combined, slices
+from bagspark.llm.words import combined, repeated, slices
 
 #: Bytes whose rolling hash triggers a phrase, a multiple of eight. The longer, the more phrases, and the fewer of them share a trigger by chance.
 TRIGGER = 24
@@ -97,11 +97,7 @@ class Phrases:
         self.counts = np.minimum(np.repeat(lengths, pieces) - inside * width, width)
         self.triggers = least[self.starts].astype(np.uint64)
         ends = self.starts + self.counts - 1
-        names = self.counts.astype(np.uint64)
-        for at in (self.starts, ends):
-            for o in [*range(0, length - 8, 8), length - 8]:
-                names = combined(names, eights[at + o])
-        self.names = names
+        self.names = combined(combined(_string_hashes(eights, self.starts, length), _string_hashes(eights, ends, length)), self.counts.astype(np.uint64))
         self.texts = np.searchsorted(self.bounds, self.starts, side="right") - 1
 
     def text(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +106,14 @@ class Phrases:
         return self.data[_ranges(self.starts[chosen], lengths)], lengths
 
 
+def _string_hashes(eights: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each of ``starts``."""
+    found = eights[starts]
+    for o in [*range(8, length - 8, 8), length - 8]:
+        found = combined(found, eights[starts + o])
+    return found
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of the ranges, one range after another."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
@@ -188,17 +192,27 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
-def _copied_strings(texts: pa.Array, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The strings of ``texts`` that a text of a smaller document holds too: their texts and places."""
+def _strings(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, and each string's place in them, its text and its number there."""
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
     counts = np.diff(bounds) - length + 1
-    phrase = np.repeat(np.arange(len(texts)), counts)
-    ranks = suffix_ranks(data, length)[_ranges(bounds[:-1] - bounds[0], counts)]
-    order = np.lexsort((docs[phrase], ranks))
+    return data, _ranges(bounds[:-1] - bounds[0], counts), np.repeat(np.arange(len(texts)), counts), _ranges(np.zeros(len(texts), np.int64), counts)
+
+
+def _copied_strings(texts: pa.Array, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The strings of ``texts`` that a text of a smaller document holds too: their texts and numbers there."""
+    data, places, phrase, _ = _strings(texts, length)
+    # Texts without any string whose hash recurs need no ranks.
+    chosen = np.unique(phrase[repeated(_string_hashes(_eights(data), places, length))])
+    if not len(chosen):
+        return chosen, chosen
+    data, places, phrase, number = _strings(texts.take(pa.array(chosen)), length)
+    ranks, docs = suffix_ranks(data, length)[places], docs[chosen][phrase]
+    order = np.lexsort((docs, ranks))
     first = np.concatenate(([True], ranks[order][1:] != ranks[order][:-1]))
-    copied = order[docs[phrase][order] > docs[phrase][order][first][np.cumsum(first) - 1]]
-    return phrase[copied], copied - (np.cumsum(counts) - counts)[phrase[copied]]
+    copied = order[docs[order] > docs[order][first][np.cumsum(first) - 1]]
+    return chosen[phrase[copied]], number[copied]
 
 
 def _settle_dictionary(length: int, places: int):
@@ -212,31 +226,33 @@ def _settle_dictionary(length: int, places: int):
         for k in np.unique(portion):
             chosen = np.flatnonzero(portion == k)
             phrase, place = _copied_strings(texts.take(pa.array(chosen)), docs[chosen], length)
-            found.append((own[chosen][phrase], combined(names[chosen][phrase], place.astype(np.uint64))))
-        own, part = (np.concatenate(x) for x in zip(*found, strict=True))
-        return blocks.answered(own, {"part": (part, np.ones(len(part), bool))})
+            found.append((own[chosen][phrase], names[chosen][phrase], place))
+        own, names, place = (np.concatenate(x) for x in zip(*found, strict=True))
+        every, one = np.ones(len(own), bool), np.zeros(len(own), bool)
+        one[np.unique(combined(names, own.astype(np.uint64)), return_index=True)[1]] = True
+        return blocks.answered(own, {"partly": (names, one), "part": (combined(names, place.astype(np.uint64)), every)})
     return task
 
 
 def _finish(length: int):
     def task(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        copied, part, out = np.unique(blocks.flat(answers, "copied")), np.unique(blocks.flat(answers, "part")), []
+        copied, partly, part = (np.unique(blocks.flat(answers, name)) for name in ("copied", "partly", "part"))
+        out = []
         parsed = list(_parsed(rows.select(["doc_id", "text"]), length))
         names, docs = np.concatenate([p.names for _, p, _ in parsed]), np.concatenate([d for *_, d in parsed])
-        own = _first(names, docs)
-        for piece, p, ids in parsed:
-            # Copies of a phrase in later documents of this block go as well.
-            later = ids > docs[own][np.searchsorted(names[own], p.names)]
+        order = np.lexsort((docs, names))
+        new = np.concatenate(([True], names[order][1:] != names[order][:-1]))[:len(order)]
+        later = np.zeros(len(order), bool)  # Copies of a phrase in later documents of this block go as well.
+        later[order] = docs[order] > docs[order][new][np.cumsum(new) - 1]
+        ends = np.cumsum([len(p.names) for _, p, _ in parsed])
+        for (piece, p, _), later in zip(parsed, np.split(later, ends[:-1]), strict=True):
             whole = later | np.isin(p.names, copied)
-            rest = np.flatnonzero(~whole)
+            rest = np.flatnonzero(~whole & np.isin(p.names, partly))
             places = _ranges(p.starts[rest], p.counts[rest])
             inside = _ranges(np.zeros(len(rest), np.int64), p.counts[rest])
-            found = places[np.isin(combined(np.repeat(p.names[rest], p.counts[rest]), inside.astype(np.uint64)), part)] if len(part) else places[:0]
-            depth = np.zeros(len(p.data) + 1, np.int64)
-            np.add.at(depth, p.starts[whole], 1)
-            np.add.at(depth, p.starts[whole] + p.counts[whole] + length - 1, -1)
-            np.add.at(depth, found, 1)
-            np.add.at(depth, found + length, -1)
+            found = places[np.isin(combined(np.repeat(p.names[rest], p.counts[rest]), inside.astype(np.uint64)), part)]
+            begin, end = np.concatenate((p.starts[whole], found)), np.concatenate((p.starts[whole] + p.counts[whole] + length - 1, found + length))
+            depth = np.bincount(begin, minlength=len(p.data) + 1) - np.bincount(end, minlength=len(p.data) + 1)
             gone = np.cumsum(depth[:-1]) > 0
             heads = p.bounds[:-1][p.bounds[:-1] < len(gone)]
             begins = gone & ~np.concatenate(([False], gone))[:-1]
@@ -270,7 +286,7 @@ def remove_shared_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     asked = blocks.ask(table, None, _ask_phrases(length, places), "place int, block int, trigger array<int>, name array<long>, doc array<long>")
     settled = stored(asked.groupBy("place").applyInArrow(_settle_phrases, "block int, copied array<long>, new array<long>"), "shared-strings")
     dictionary = blocks.ask(table, settled, _ask_dictionary(length, places), "place int, block int, trigger array<int>, name array<long>, doc array<long>, text array<binary>")
-    parts = dictionary.groupBy("place").applyInArrow(_settle_dictionary(length, places), "block int, part array<long>")
+    parts = dictionary.groupBy("place").applyInArrow(_settle_dictionary(length, places), "block int, partly array<long>, part array<long>")
     answers = settled.select("block", "copied").unionByName(parts, allowMissingColumns=True)
     found = blocks.ask(table, answers, _finish(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     text, none = F.coalesce("text", F.lit("")).cast("binary"), F.lit(0).cast("long")
