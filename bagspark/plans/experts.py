@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from bagspark.functions.annotations import DEFAULT_AS_OF
 from bagspark.operators import bags as B
+from bagspark.operators import evaluation as E
 from bagspark.operators import experts as X
 from bagspark.operators import splits as SP
+from bagspark.operators.expectation import rounds_of_expectation
 from bagspark.session import checkpoint_root, work_path
 from bagspark.sources import annotations as A
 from bagspark.sources.run_store import RunStore, now_utc
@@ -251,3 +253,31 @@ def cross_validated_mixture_score(spark: SparkSession, base: str, k: int = 5, ro
     """The model-selection figure: mean and population deviation of the k fold scores."""
     return mixture_cv_summary(cross_validate_mixture(spark, base, k, rounds, lr, seed))
 
+
+
+def fit_mixture_by_expectation(spark: SparkSession, base: str, rounds: int = 10, seed: int = 42) -> DataFrame:
+    """Fit the mixture by expectation-maximisation and return one row per round.
+
+    A stratified fifth of the labelled bags picks the round to keep, the latest
+    on ties.  That model and its predictions of the test bags are saved.
+    """
+    out = work_path(spark, "fit_mixture_by_expectation")
+    bags = mixture_table(spark, base)
+    train = _stable(A.training_bags(bags))
+    split = SP.stratified_split(train.select("bag_id", "label"), 0.2, seed)
+    parts = _stable(train.join(split.select("bag_id", "split"), "bag_id"))
+    history, kept = [], None
+    fitting = rounds_of_expectation(parts.filter(F.col("split") == "train").select("x", "z", F.col("label").alias("y")))
+    for n, (model, likelihood) in zip(range(1, rounds + 1), fitting):
+        scored = parts.select("split", "label", *X.score_columns(model)).withColumn("predicted", (F.col("p1") > 0.5).cast("int"))
+        found = {r["split"]: r["balanced_accuracy"] for r in E.balanced_accuracy_of(scored, ["split"]).collect()}
+        history.append((n, likelihood, found.get("train"), found.get("validation")))
+        if kept is None or (found.get("validation") or 0.0) >= kept[0]:
+            kept = found.get("validation") or 0.0, n, model
+    fitting.close()
+    train.unpersist()
+    parts.unpersist()
+    write_snapshot(spark.createDataFrame([(kept[2].to_json(),)], "model string"), f"{out}/model")
+    write_snapshot(_scored(bags.filter(F.col("cohort") == "testset"), kept[2]).select("bag_id", "p1", "predicted"), f"{out}/predictions")
+    rows = [(*row, row[0] == kept[1]) for row in history]
+    return spark.createDataFrame(rows, "round int, log_likelihood double, train_accuracy double, val_accuracy double, kept boolean")

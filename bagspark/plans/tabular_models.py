@@ -17,7 +17,8 @@ from bagspark.sources.sinks import write_predictions_csv, write_snapshot
 from bagspark.sources.tables import sized_for_iteration
 
 
-def _complete(table: DataFrame, names: list[str]) -> DataFrame:
+def complete(table: DataFrame, names: list[str]) -> DataFrame:
+    """The bags without a null among the named features."""
     cond = F.lit(True)
     for n in names:
         cond = cond & F.col(n).isNotNull()
@@ -26,32 +27,36 @@ def _complete(table: DataFrame, names: list[str]) -> DataFrame:
 
 def model_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, list[str], dict]:
     """Complete labelled training bags, complete test bags, feature names and thresholds."""
-    table, k, thresholds = feature_table(spark, base)
+    return _inputs_of(*feature_table(spark, base))
+
+
+def _inputs_of(table: DataFrame, k: int, thresholds: dict) -> tuple[DataFrame, DataFrame, list[str], dict]:
     names = FT.model_features(k)
-    train = _complete(table.filter((F.col("cohort") == "trainset") & F.col("label").isin(0, 1)), names)
-    test = _complete(table.filter(F.col("cohort") == "testset"), names)
+    train = complete(table.filter((F.col("cohort") == "trainset") & F.col("label").isin(0, 1)), names)
+    test = complete(table.filter(F.col("cohort") == "testset"), names)
     return train, test, names, thresholds
 
 
-def _long(df: DataFrame, names: list[str], ids=("bag_id", "label")) -> DataFrame:
+def long_form(df: DataFrame, names: list[str], ids=("bag_id", "label")) -> DataFrame:
+    """One row per bag and feature."""
     return FT.unpivot(df, list(ids), names)
 
 
 def fit_gaussian_nb(spark: SparkSession, base: str) -> DataFrame:
     """Priors, means and smoothed variances per label and feature."""
     train, _, names, _ = model_inputs(spark, base)
-    return NB.fit(_long(train, names)).select("label", "feature", "prior", "mean", "variance")
+    return NB.fit(long_form(train, names)).select("label", "feature", "prior", "mean", "variance")
 
 
 def predict_gaussian_nb(spark: SparkSession, base: str) -> DataFrame:
     """Log odds and class of every complete test bag; incomplete ones are reported aside."""
-    table, k, _ = feature_table(spark, base)
-    train, test, names, _ = model_inputs(spark, base)
-    model = NB.fit(_long(train, names))
+    table, k, thresholds = feature_table(spark, base)
+    train, test, names, _ = _inputs_of(table, k, thresholds)
+    model = NB.fit(long_form(train, names))
     incomplete = table.filter(F.col("cohort") == "testset").join(test.select("bag_id"), "bag_id", "left_anti")
     write_snapshot(incomplete.select("bag_id", F.lit("null feature").alias("reason")),
                    f"{work_path(spark, 'predict_gaussian_nb')}/unscored")
-    return NB.predictions(NB.log_odds(_long(test, names, ("bag_id",)), model)).select(
+    return NB.predictions(NB.log_odds(long_form(test, names, ("bag_id",)), model)).select(
         "bag_id", "log_odds", "predicted")
 
 
@@ -64,14 +69,14 @@ def tabular_model_holdout(spark: SparkSession, base: str, seed: int = 42) -> Dat
     split = SP.stratified_split(train.select("bag_id", "label"), 0.2, seed)
     rows = train.join(split.select("bag_id", "split"), "bag_id")
     fit_part = rows.filter(F.col("split") == "train")
-    model = NB.fit(_long(fit_part, names)).persist()
-    scored = NB.predictions(NB.log_odds(_long(rows, names, ("bag_id", "split")), model, by=()).join(
+    model = NB.fit(long_form(fit_part, names)).persist()
+    scored = NB.predictions(NB.log_odds(long_form(rows, names, ("bag_id", "split")), model, by=()).join(
         rows.select("bag_id", "split", "label"), "bag_id"))
     report = E.balanced_accuracy_of(scored, ["split"]).select("split", "n", "balanced_accuracy")
     write_snapshot(report, f"{out}/report")
     write_snapshot(model, f"{out}/model")
     FT.save_parameters(spark, f"{out}/thresholds", "outlier_thresholds", thresholds)
-    preds = NB.predictions(NB.log_odds(_long(test, names, ("bag_id",)), model)).select(
+    preds = NB.predictions(NB.log_odds(long_form(test, names, ("bag_id",)), model)).select(
         F.col("bag_id").alias("Id"), F.col("predicted").alias("Predicted"))
     path = write_snapshot(preds, f"{out}/predictions")
     result = spark.read.parquet(path)
@@ -91,7 +96,7 @@ def cross_validate_gnb(spark: SparkSession, base: str, k: int = 5, seed: int = 4
     folds = SP.stratified_folds(train.select("bag_id", "label"), k, seed)
     # One row per bag: cached once, as every model and every score reads it.
     with_folds = train.join(folds.select("bag_id", "fold"), "bag_id").persist()
-    long = _long(with_folds, names, ("bag_id", "label", "fold"))
+    long = long_form(with_folds, names, ("bag_id", "label", "fold"))
     replicated = long.withColumn("model", F.explode(F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
                                                              lambda m: m != F.col("fold"))))
     models = NB.fit(replicated, by=["model"]).persist()

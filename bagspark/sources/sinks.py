@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def list_complete(spark: SparkSession, root: str, prefix: str = "v") -> list[str]:
     """Sub-folders of ``root`` starting with ``prefix`` whose write completed, oldest first."""
     fs, p = _fs(spark, root)

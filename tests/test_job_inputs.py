@@ -89,3 +89,23 @@ def test_stores_and_saved_bounds_can_be_found_again(spark, sf001, tmp_path):
         assert first == again
     bag_features.minmax_scale_features(spark, sf001, out_root=str(tmp_path / "scaling"))
     assert len(load_parameters(spark, str(tmp_path / "scaling" / "bounds"))) == 21
+
+
+def test_a_delivery_writes_only_the_runs_it_changes(spark, tmp_path):
+    schema = "run_id string, metric string, epoch int, value double, logged_at timestamp, ingested_at timestamp"
+    at = dt.datetime(2026, 2, 1)
+    line = lambda run, epoch, value, minute=0: (run, "val_loss", epoch, value, at + dt.timedelta(minutes=minute), at)
+    root = str(tmp_path / "metrics")
+
+    def deliver(*lines):
+        got = ingest_run_metrics(spark.createDataFrame(lines, schema), root).collect()
+        files = {str(f.relative_to(root)) for f in (tmp_path / "metrics").rglob("*.parquet")}
+        return {(r.run_id, r.epoch): (r.value, r.n_lines) for r in got}, files
+
+    first = [line("007", 1, 0.5), line("007", 1, 0.5), line("a:b/c", 1, 0.7), line("2026-01-01", 1, float("nan"))]
+    table, files = deliver(*first)
+    assert table[("007", 1)] == (0.5, 2) and table[("a:b/c", 1)] == (0.7, 1) and len(table) == len(files) == 3
+    assert deliver(*first[1:])[1] == files                                                # a replay writes nothing
+    table, more = deliver(line("007", 1, 0.4, 5), first[2])
+    assert table[("007", 1)] == (0.4, 3) and len(table) == 3
+    assert [f.split("/")[0] for f in more - files] == ["run_id=007"]
