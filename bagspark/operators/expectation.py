@@ -36,7 +36,7 @@ def _logistic(rows: DataFrame, features: str, penalty: float) -> np.ndarray:
     penalty is given relative to that sum to mean the same in every round.
     """
     total = rows.agg(F.sum("weight")).first()[0]
-    fitted = LogisticRegression(featuresCol=features, labelCol="label", weightCol="weight", standardization=False, maxIter=200, tol=1e-9, regParam=penalty / total).fit(rows)
+    fitted = LogisticRegression(featuresCol=features, labelCol="label", weightCol="weight", standardization=False, maxIter=100, tol=1e-8, regParam=penalty / total).fit(rows)
     return np.append(fitted.coefficients.toArray(), fitted.intercept)
 
 
