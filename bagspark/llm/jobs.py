@@ -24,8 +24,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = stored(read_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source"), "sharding")
-    dimensions = {"lang": sharding.text_position(F.col("lang")), "source": sharding.text_position(F.col("source")), "size": F.col("size")}
-    placed = sharding.hilbert_shards(docs, dimensions, ["doc_id", "text_crc32", "size"])
+    ranked = stored(sharding.text_ranks(docs, {"lang": "lang_rank", "source": "source_rank"}), "sharding")
+    dimensions = {name: F.col(name) for name in ("lang_rank", "source_rank", "size")}
+    placed = sharding.hilbert_shards(ranked, dimensions, ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
 
 

@@ -195,7 +195,7 @@ def sample_labelled(docs: DataFrame, per_language: int) -> tuple[list[str], list
         return [], []
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))]), F.col("lang"))
     rows = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < share * (1 << 20)).select("doc_id", "text", "lang").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text))
+    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id or 0, r.text))
     return [r.text for r in rows], [r.lang for r in rows]
 
 

@@ -11,14 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bagspark.llm.ranking import numbered
 from bagspark.llm.storage import stored
 
-#: Bits of monotonically_increasing_id() that count the rows of a partition.
-ROW_BITS = 33
-
 
 def digest(*values: Column) -> Column:
     """SHA-256 of the values, each preceded by its length in bytes so that no two rows read alike; ``-`` stands for null."""
@@ -26,22 +24,6 @@ def digest(*values: Column) -> Column:
     return F.sha2(F.concat(*fields), 256)
 
 
-def numbered(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
-    """Add each row's ``position`` in its tree, gapless from 0 in ``order``, and the tree's ``size``.
-
-    Rows are sorted across partitions once, whatever share of them one tree
-    holds; sizes of the partitions before give the rest.
-    """
-    placed = stored(rows.repartitionByRange(tree, *order).sortWithinPartitions(tree, *order).withColumn("at", F.monotonically_increasing_id()), "merkle")
-    part = F.shiftright("at", ROW_BITS)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the sorted table.
-    parts = placed.groupBy(part.alias("part")).count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    ranked = placed.withColumn("part", part).join(F.broadcast(parts), "part").withColumn("rank", F.col("before") + F.col("at").bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
-    trees = ranked.groupBy(tree).agg(F.min("rank").alias("first"), F.count("*").alias("size"))
-    return ranked.join(trees, tree).withColumn("position", F.col("rank") - F.col("first")).drop("at", "part", "before", "rank", "first")
-
-
 def _parents(nodes: DataFrame, fanout: int) -> DataFrame:
     """The level above ``nodes`` (``tree``, ``position``, ``size``, ``node``): children in slot columns, and their ``hash``.
 

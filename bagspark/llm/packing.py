@@ -105,6 +105,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int =
     return docs.select("doc_id", "text").mapInArrow(task, schema)
 
 
+#: Pieces of one length that a task numbers at a time.
+ROWS_PER_SPLIT = 250_000
+
+
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``capacity``.
 
@@ -114,12 +118,16 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     plan = spark.createDataFrame(best_fit(counts, capacity) or [Run(0, 0, 0, 0, 0, 1)], "length long, first long, last long, sequence long, place long, each long")
-    ranked = number_within(pieces, "length", ["doc_id", "piece"], "rank", splits=64)
+    # The rows travel as one column, so whatever their own columns are called, no name clashes.
+    kept = [F.col(f"`{c}`") for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    rows = pieces.select(F.struct(*kept).alias("row"), "length", F.struct("doc_id", "piece").alias("key"))
+    # Most pieces of long texts have the full length, so the parts of a length follow the number of pieces.
+    ranked = number_within(rows, "length", ["key"], "rank", splits=max(64, sum(counts.values()) // ROWS_PER_SPLIT))
     # The plan has a few runs per length, whatever the number of pieces.
     return (ranked.join(F.broadcast(plan), "length").where("rank >= first and rank < last")
             .withColumn("sequence_id", F.expr("sequence + (rank - first) div each"))
             .withColumn("offset", F.expr("place + (rank - first) % each * length"))
-            .drop("rank", "first", "last", "sequence", "place", "each"))
+            .select("row.*", "sequence_id", "offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, with_ids: bool = False) -> DataFrame:

@@ -155,18 +155,33 @@ def skeleton(paths: list[tuple[str, ...]]) -> Node:
 
 
 def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[tuple[str, ...], tuple[str, ...]]]]:
-    """Simple tree matching: the most nodes that two trees share in order, and the pairs of their paths."""
-    if a.label != b.label:
-        return 0, []
-    rows, columns = list(a.children.values()), list(b.children.values())
-    best = [[(0, []) for _ in range(len(columns) + 1)] for _ in range(len(rows) + 1)]
-    for i, x in enumerate(rows):
-        for j, y in enumerate(columns):
-            size, pairs = match_trees(x, y)
-            taken = (best[i][j][0] + size, best[i][j][1] + pairs)
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], taken, key=lambda t: t[0]) if size else max(best[i][j + 1], best[i + 1][j], key=lambda t: t[0])
-    size, pairs = best[-1][-1]
-    return size + 1, [(a.path, b.path), *pairs]
+    """Simple tree matching: the most nodes that two trees share in order, and the pairs of their paths.
+
+    Pairs of nodes wait on a stack for those of their children, so trees may be of any depth.
+    """
+    done: dict[tuple[int, int], tuple[int, list[tuple[Node, Node]]]] = {}
+    todo = [(a, b)]
+    while todo:
+        x, y = todo[-1]
+        rows, columns = (list(x.children.values()), list(y.children.values())) if x.label == y.label else ([], [])
+        if waiting := [(p, q) for p in rows for q in columns if (id(p), id(q)) not in done]:
+            todo += waiting
+            continue
+        todo.pop()
+        best = [[(0, []) for _ in range(len(columns) + 1)] for _ in range(len(rows) + 1)]
+        for i, p in enumerate(rows):
+            for j, q in enumerate(columns):
+                size = done[id(p), id(q)][0]
+                options = [best[i][j + 1], best[i + 1][j]] + ([(best[i][j][0] + size, [*best[i][j][1], (p, q)])] if size else [])
+                best[i + 1][j + 1] = max(options, key=lambda t: t[0])
+        size, matched = best[-1][-1]
+        done[id(x), id(y)] = (size + 1, matched) if x.label == y.label else (0, [])
+    pairs, todo = [], [(a, b)] if done[id(a), id(b)][0] else []
+    while todo:
+        x, y = todo.pop()
+        pairs.append((x.path, y.path))
+        todo += reversed(done[id(x), id(y)][1])
+    return done[id(a), id(b)][0], pairs
 
 
 def template_slots(layouts: dict[str, dict[tuple[str, ...], tuple[int, int, bytes]]], least_pages: int, share: float) -> list[tuple[str, bytes]]:

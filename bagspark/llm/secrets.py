@@ -42,7 +42,7 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 
 
 def find_candidates(docs: DataFrame, owner: Column, repository: Column) -> DataFrame:
-    """One row per candidate: ``key``, ``owner``, ``repository``, ``kind`` (its place in :data:`KINDS`), ``start``, ``end`` and ``value`` (a hash).
+    """One row per candidate and holder: ``key``, ``owner``, ``repository``, ``kind`` (its place in :data:`KINDS`), ``start``, ``end`` and ``value`` (a hash).
 
     Places count code points from 0, ``end`` is exclusive.
     """
@@ -50,9 +50,9 @@ def find_candidates(docs: DataFrame, owner: Column, repository: Column) -> DataF
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), _matches(text, pattern, group).alias("matches")) for k, (_, pattern, group, _) in enumerate(KINDS)])
     least = F.element_at(F.array(*[F.lit(k[3]) for k in KINDS]), F.col("kind") + 1)
     found = (docs.select(row_key().alias("key"), owner.alias("owner"), repository.alias("repository"), F.explode(kinds).alias("k"))
-             .where("size(k.matches) > 0").dropDuplicates(["key", "k"])
+             .where("size(k.matches) > 0").dropDuplicates()
              .select("key", "owner", "repository", "k.kind", F.posexplode("k.matches").alias("place", "m")))
-    upto = Window.partitionBy("key", "kind").orderBy("place")
+    upto = Window.partitionBy("key", "owner", "repository", "kind").orderBy("place")
     return (found.withColumn("end", F.sum(F.col("m.gap") + F.col("m.size")).over(upto).cast("long"))
             .where(F.length("m.value") >= least)
             .select("key", "owner", "repository", "kind", (F.col("end") - F.col("m.size")).alias("start"), "end", F.sha2("m.value", 256).alias("value")))
@@ -82,7 +82,7 @@ def find_secrets(docs: DataFrame, owner: Column, repository: Column, example_own
     named = F.col("kind").isin([k for k, (name, *_) in enumerate(KINDS) if name in NAMED])
     judged = candidates.join(ownership(candidates), "value").withColumns({"example": F.col("n_owners") >= example_owners, "named": named})
     spans = judged.where("named or not example").groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "kind", "end", "example", "named"))).alias("spans"))
+        F.array_sort(F.collect_set(F.struct("start", "kind", "end", "example", "named"))).alias("spans"))
     inside = lambda s: F.exists("spans", lambda o: o["named"] & (o["start"] < s["end"]) & (s["start"] < o["end"]))
     return spans.withColumn("spans", F.filter("spans", lambda s: s["named"] | ~inside(s)))
 

@@ -14,12 +14,19 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagspark.llm.ranking import number_within
+from bagspark.llm.ranking import number_within, numbered
 
 
-def text_position(value: Column) -> Column:
-    """A long that orders strings as their first seven bytes do."""
-    return F.conv(F.rpad(F.hex(F.substring(value.cast("binary"), 1, 7)), 14, "0"), 16, 10).cast("long")
+def text_ranks(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Add the rank of each text column among its distinct values, null first, under the name given for it.
+
+    Whole values are compared, however many of them begin alike.
+    """
+    for column, out in names.items():
+        values = numbered(df.select(F.col(column).alias("value")).distinct().withColumn("all", F.lit(0)), "all", ["value"])
+        ranks = values.select(F.struct("value").alias("value"), F.col("position").alias(out))
+        df = df.select(F.struct("*").alias("row"), F.struct(F.col(column).alias("value")).alias("value")).join(ranks, "value").select("row.*", out)
+    return df
 
 
 def levels(df: DataFrame, dimensions: Mapping[str, Column], bits: int) -> dict[str, Column]:
@@ -74,7 +81,7 @@ def hilbert_shards(df: DataFrame, dimensions: Mapping[str, Column], order: list[
     """Deal all rows to shards that are runs of a Hilbert curve with equal row counts.
 
     ``dimensions`` gives two or more orderable numbers per row (see
-    :func:`text_position` for strings).  ``order`` names columns that tell rows
+    :func:`text_ranks` for strings).  ``order`` names columns that tell rows
     of one cell apart.  Adds ``curve`` (place of the row's cell on the curve),
     ``shard`` (0 to ``shards - 1``; row counts differ by one at most) and
     ``slot`` (place in the shard, gapless from 0, along the curve).
@@ -83,17 +90,17 @@ def hilbert_shards(df: DataFrame, dimensions: Mapping[str, Column], order: list[
     still get a slot each.  Columns of ``df`` with the added names are replaced.
     """
     cell = F.array(*levels(df, dimensions, bits).values())
-    numbered = number_within(df.drop("curve", "shard", "slot").withColumn("_cell", cell), "_cell", order, "_inside")
+    # The rows travel as one column, so whatever their own columns are called, no name clashes.
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in ("curve", "shard", "slot")]
+    staged = df.select(F.struct(*kept).alias("row"), F.struct(*order).alias("key"), cell.alias("cell"))
     # There are at most 2 ** (bits * dimensions) cells, so their sizes fit one task and a broadcast.
-    sizes = df.groupBy(cell.alias("_cell")).count().withColumn("curve", curve_index(F.col("_cell"), len(dimensions), bits))
+    sizes = staged.groupBy("cell").count().withColumn("curve", curve_index(F.col("cell"), len(dimensions), bits))
     before = Window.orderBy("curve").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = sizes.select("_cell", "curve", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"), F.sum("count").over(everything.orderBy("curve")).alias("_rows"))
-    rank = F.col("_before") + F.col("_inside")
-    return (numbered.join(F.broadcast(cells), "_cell").withColumn("_rank", rank)
-            .withColumn("shard", F.expr(f"cast((_rank * {shards}) div _rows as int)"))
-            .withColumn("slot", F.expr(f"_rank - (shard * _rows + {shards - 1}) div {shards}"))
-            .drop("_cell", "_inside", "_before", "_rows", "_rank"))
+    cells = sizes.select("cell", "curve", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"), F.sum("count").over(everything.orderBy("curve")).alias("total"))
+    return (number_within(staged, "cell", ["key"], "inside").join(F.broadcast(cells), "cell").withColumn("rank", F.col("before") + F.col("inside"))
+            .withColumn("shard", F.expr(f"cast((rank * {shards}) div total as int)"))
+            .select("row.*", "curve", "shard", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot")))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

@@ -339,8 +339,11 @@ def similar_groups(docs: DataFrame, size: int = 5, similarity: Fraction = Fracti
 
     Null texts and texts without words have an empty set and link with nothing.
     Equal rows are in one group.  Rows without an id can connect others; their
-    group's id is null if no row in it has one.
+    group's id is null if no row in it has one.  A similarity below one half is
+    refused, as signatures of very different sizes are not compared.
     """
+    if similarity < Fraction(1, 2):
+        raise ValueError("the similarity must be one half or more")
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     prints = stored(docs.mapInArrow(_print_sets(size), f"doc_id {kind}, row long, n_shingles long, set_id long, signature binary"), "similarity")

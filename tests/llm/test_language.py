@@ -50,3 +50,9 @@ def test_held_out_accuracy(spark, tmp_path):
     assert len(got) == len(truth) and all(got[r.doc_id].held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in truth)
     held = [got[r.doc_id].lang_pred == r.lang for r in truth if got[r.doc_id].held_out and r.lang]
     assert np.mean(held) > 0.97
+
+
+def test_samples_take_rows_without_an_id(spark):
+    rows = [(None, "one", "en"), (None, "two", "en"), (3, "drei", "de"), (4, None, "de"), (5, "x", None)]
+    texts, langs = language.sample_labelled(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 10)
+    assert texts == ["drei", "one", "two"] and langs == ["de", "en", "en"]

@@ -65,3 +65,12 @@ def test_only_the_constant_text_of_a_slot_is_template(spark):
 
 def test_empty_table(spark):
     assert extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_pages_of_any_depth(spark):
+    deep = "<div>" * 1500 + "<p>Down here.</p>"
+    rows = [(i, "http://deep.example/a", deep + f"<p>Page {i}.</p>") for i in range(6)]
+    got = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(f"Page {r.page_id}." in r.text for r in got) and len(got) == 6
+    size, pairs = match_trees(skeleton([("a",) * 3000]), skeleton([("a",) * 2000]))
+    assert size == len(pairs) == 2001

@@ -49,6 +49,13 @@ def test_owners_tell_examples_from_live_values(docs):
     assert [(s.kind, s.example) for s in by[101]] == [(0, True)]
 
 
+def test_every_owner_of_a_repeated_row_counts(spark):
+    text = "token=EXAMPLE123"
+    docs = spark.createDataFrame([(1, text, f"o{i}") for i in range(6)] + [(2, text, "o1")], "doc_id long, text string, owner string")
+    found = secrets.find_secrets(docs, F.col("owner"), F.col("doc_id"), example_owners=6).collect()
+    assert [[(s.start, s.end, s.example) for s in r.spans] for r in found] == [[(0, 16, True)]] * 2
+
+
 def test_redaction(docs):
     found = secrets.find_secrets(docs, F.col("owner"), F.col("doc_id"))
     got = {r.doc_id: r.text for r in secrets.redact(docs, found).collect()}

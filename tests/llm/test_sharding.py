@@ -3,7 +3,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from bagspark.llm.sharding import curve_index, hilbert_shards, text_position, write_shards
+from bagspark.llm.sharding import curve_index, hilbert_shards, text_ranks, write_shards
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(2, 1), (2, 3), (3, 2), (4, 2)])
@@ -16,10 +16,11 @@ def test_the_curve_visits_every_cell_in_unit_steps(spark, dimensions, bits):
 
 
 def test_shards_are_even_runs_of_the_curve(spark, tmp_path):
-    rows = [(i % 97 if i % 3 else 5, f"s{i % 7}" if i % 11 else None, i // 2) for i in range(1003)]
-    df = spark.createDataFrame(rows, "a int, b string, id long").withColumn("slot", F.lit("clash"))
-    placed = hilbert_shards(df, {"a": F.col("a"), "b": text_position(F.col("b"))}, ["id"], shards=7, bits=3)
-    assert sorted(placed.columns) == ["a", "b", "curve", "id", "shard", "slot"]
+    rows = [(i % 97 if i % 3 else 5, f"https://example.org/{i % 7}" if i % 11 else None, i // 2) for i in range(1003)]
+    clashes = {name: F.lit("clash") for name in ("slot", "_rows", "first", "row", "cell", "value")}
+    df = text_ranks(spark.createDataFrame(rows, "a int, b string, id long").withColumns(clashes), {"b": "b_rank"})
+    placed = hilbert_shards(df, {"a": F.col("a"), "b": F.col("b_rank")}, ["id"], shards=7, bits=3)
+    assert sorted(placed.columns) == sorted({"a", "b", "b_rank", "curve", "id", "shard", *clashes})
     got = placed.collect()
     assert sorted((r.a, r.b or "", r.id) for r in got) == sorted((a, b or "", i) for a, b, i in rows)
     by = {k: sorted((r for r in got if r.shard == k), key=lambda r: r.slot) for k in range(7)}
@@ -32,10 +33,10 @@ def test_shards_are_even_runs_of_the_curve(spark, tmp_path):
     assert again.count() == 1003 and again.where("shard = 3").count() == len(by[3])
 
 
-def test_text_position_orders_strings(spark):
-    names = ["", "a", "aa", "b", "src1", "src10", "src2", "z", "é"]
-    got = spark.createDataFrame([(n,) for n in reversed(names)], "n string").orderBy(text_position(F.col("n"))).collect()
-    assert [r.n for r in got] == names
+def test_text_ranks_compare_whole_values(spark):
+    names = [None, "", "a", "aa", "b", "common-crawl-2020-05", "common-crawl-2020-10", "common-crawl-2021", "z", "é"]
+    got = text_ranks(spark.createDataFrame([(n,) for n in names[::-1] * 2], "n string"), {"n": "at"}).collect()
+    assert sorted((r["at"], names.index(r.n)) for r in got) == sorted((i, i) for i in [*range(len(names))] * 2)
 
 
 def test_empty_table(spark):
