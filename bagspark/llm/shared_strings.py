@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,8 +97,7 @@ class Phrases:
         self.starts = np.repeat(runs, pieces) + inside * width
         self.counts = np.minimum(np.repeat(lengths, pieces) - inside * width, width)
         self.triggers = least[self.starts].astype(np.uint64)
-        ends = self.starts + self.counts - 1
-        self.names = combined(combined(_string_hashes(eights, self.starts, length), _string_hashes(eights, ends, length)), self.counts.astype(np.uint64))
+        self.names = phrase_names(eights, self.starts, self.counts, length)
         self.texts = np.searchsorted(self.bounds, self.starts, side="right") - 1
 
     def text(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +114,11 @@ def _string_hashes(eights: np.ndarray, starts: np.ndarray, length: int) -> np.nd
     return found
 
 
+def phrase_names(eights: np.ndarray, starts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of each phrase's text: its first and last string cover all of it."""
+    return combined(combined(_string_hashes(eights, starts, length), _string_hashes(eights, starts + counts - 1, length)), counts.astype(np.uint64))
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of the ranges, one range after another."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
@@ -159,26 +164,23 @@ def _settle_phrases(asked: pa.Table) -> pa.Table:
 
 
 def _ask_dictionary(length: int, places: int):
-    """Send each phrase of the dictionary once, from its first document."""
+    """Send each phrase of the dictionary once, from its first document. The texts for one place are packed together."""
     def task(rows: pa.Table, answers: pa.Table) -> pa.Table:
         new, parts = np.unique(blocks.flat(answers, "new")), []
         for _, p, docs in _parsed(rows, length):
             chosen = np.flatnonzero(np.isin(p.names, new))
             chosen = chosen[_first(p.names[chosen], docs[chosen])]
-            data, lengths = p.text(chosen)
-            ends = np.cumsum(lengths)
-            texts = pa.Array.from_buffers(pa.large_binary(), len(chosen), [None, pa.py_buffer(np.concatenate(([0], ends)).astype(np.int64)), pa.py_buffer(data)])
-            parts.append((p.triggers[chosen], p.names[chosen], docs[chosen], texts))
-        triggers, names, docs = (np.concatenate([x[k] for x in parts]) for k in range(3))
-        texts = pa.concat_arrays([x[3] for x in parts])
-        own = _first(names, docs)
+            parts.append((p.triggers[chosen], p.names[chosen], docs[chosen], *p.text(chosen)))
+        triggers, names, docs, data, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
+        starts, own = np.cumsum(lengths) - lengths, _first(names, docs)
+        own = own[np.argsort(docs[own], kind="stable")]
         place = (triggers[own] % np.uint64(places)).astype(np.int64)
-        own, place = own[np.argsort(place, kind="stable")], np.sort(place)
-        used, first = np.unique(place, return_index=True)
-        ends = np.append(first, len(own)).astype(np.int32)
-        lists = {"trigger": pa.array(triggers[own].astype(np.uint32).view(np.int32)), "name": pa.array(names[own].view(np.int64)), "doc": pa.array(docs[own]), "text": texts.take(pa.array(own)).cast(pa.binary())}
-        return pa.table({"place": pa.array(used.astype(np.int32)), "block": pa.array(np.full(len(used), rows.column("block")[0].as_py(), np.int32)),
-                         **{name: pa.ListArray.from_arrays(pa.array(ends), values) for name, values in lists.items()}})
+        own = own[np.argsort(place, kind="stable")]
+        sent = blocks.dealt(triggers[own], places, rows.column("block")[0].as_py(), {
+            "trigger": triggers[own].astype(np.uint32).view(np.int32), "doc": docs[own], "length": lengths[own].astype(np.int16)})
+        ends = np.cumsum(pc.list_value_length(sent.column("doc")).to_numpy())
+        texts = [pa.compress(data[_ranges(starts[k], lengths[k])].tobytes(), "zstd", asbytes=True) for k in np.split(own, ends[:-1])] if len(own) else []
+        return sent.append_column("texts", pa.array(texts, pa.binary()))
     return task
 
 
@@ -218,8 +220,12 @@ def _copied_strings(texts: pa.Array, docs: np.ndarray, length: int) -> tuple[np.
 def _settle_dictionary(length: int, places: int):
     def task(asked: pa.Table) -> pa.Table:
         """For each block, its strings in new phrases that an earlier document holds in another phrase."""
-        triggers, names, docs, own = (blocks.flat(asked, "trigger", np.uint32), blocks.flat(asked, "name"), blocks.flat(asked, "doc", np.int64), blocks.asked_by(asked, "name"))
-        texts = pa.concat_arrays([c.flatten().cast(pa.large_binary()) for c in asked.column("text").chunks])
+        triggers, docs, lengths, own = (blocks.flat(asked, "trigger", np.uint32), blocks.flat(asked, "doc", np.int64), blocks.flat(asked, "length", np.int16), blocks.asked_by(asked, "doc"))
+        ends = np.cumsum(lengths, dtype=np.int64)
+        sizes = np.diff(np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(pc.list_value_length(asked.column("doc")).to_numpy())))])
+        data = b"".join(pa.decompress(t, int(n), "zstd", asbytes=True) for t, n in zip(asked.column("texts").to_pylist(), sizes, strict=True))
+        texts = pa.Array.from_buffers(pa.large_binary(), len(docs), [None, pa.py_buffer(np.concatenate(([0], ends))), pa.py_buffer(data)])
+        names = phrase_names(_eights(np.frombuffer(data, np.uint8)), ends - lengths, lengths - length + 1, length)
         # Only phrases with the same trigger can share a string.
         portion = triggers // np.uint32(places) % np.uint32(1 + texts.nbytes // DICTIONARY_BYTES)
         found = []
@@ -285,7 +291,7 @@ def remove_shared_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     table, places = blocks.in_blocks(docs.where("doc_id is not null"))
     asked = blocks.ask(table, None, _ask_phrases(length, places), "place int, block int, trigger array<int>, name array<long>, doc array<long>")
     settled = stored(asked.groupBy("place").applyInArrow(_settle_phrases, "block int, copied array<long>, new array<long>"), "shared-strings")
-    dictionary = blocks.ask(table, settled, _ask_dictionary(length, places), "place int, block int, trigger array<int>, name array<long>, doc array<long>, text array<binary>")
+    dictionary = blocks.ask(table, settled.select("block", "new"), _ask_dictionary(length, places), "place int, block int, trigger array<int>, doc array<long>, length array<short>, texts binary")
     parts = dictionary.groupBy("place").applyInArrow(_settle_dictionary(length, places), "block int, partly array<long>, part array<long>")
     answers = settled.select("block", "copied").unionByName(parts, allowMissingColumns=True)
     found = blocks.ask(table, answers, _finish(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
