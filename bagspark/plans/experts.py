@@ -108,7 +108,13 @@ def _fit(spark: SparkSession, train: DataFrame, rounds: int, lr: float, seed: in
          ratio: float = 2.0, from_kept: bool = False) -> tuple[X.MixtureModel, RunStore]:
     """Fit on the labelled bags ``train`` outside a stratified fifth, which picks the best round."""
     split = SP.stratified_split(train.select("bag_id", "label"), 0.2, seed)
-    table = _stable(train.join(split.select("bag_id", "split"), "bag_id").select(
+    return fit_on_split(spark, train.join(split.select("bag_id", "split"), "bag_id"), rounds, lr, seed, run_root, ratio, from_kept)
+
+
+def fit_on_split(spark: SparkSession, parts: DataFrame, rounds: int, lr: float, seed: int, run_root: str,
+                 ratio: float = 2.0, from_kept: bool = False) -> tuple[X.MixtureModel, RunStore]:
+    """Fit on the bags whose ``split`` is not validation; those that are pick the best round."""
+    table = _stable(parts.select(
         "x", "z", F.col("label").alias("y"),
         F.when(F.col("split") == "validation", 0).otherwise(-1).alias("fold")))
     try:
@@ -168,7 +174,7 @@ def fit_mixture_of_experts_quality(spark: SparkSession, base: str, rounds: int =
         parts = _stable(bags.join(split.select("bag_id", "split"), "bag_id"))
         model, _ = _fit(spark, parts.filter(F.col("split") == "train").drop("split"), rounds, lr, seed,
                         run_root or work_path(spark, "fit_mixture_of_experts_quality"))
-        held_out = _scored(parts.filter(F.col("split") == "validation"), model)
+        held_out = scored_bags(parts.filter(F.col("split") == "validation"), model)
         hit = {f"{'t' if right else 'f'}{'p' if positive else 'n'}":
                F.count_if((F.col("predicted") == int(positive)) & ((F.col("label") == F.col("predicted")) == right))
                for right, positive in ((True, True), (False, True), (True, False), (False, False))}
@@ -183,7 +189,8 @@ def fit_mixture_of_experts_quality(spark: SparkSession, base: str, rounds: int =
                                  "balanced_accuracy double")
 
 
-def _scored(bags: DataFrame, model: X.MixtureModel) -> DataFrame:
+def scored_bags(bags: DataFrame, model: X.MixtureModel) -> DataFrame:
+    """Expert logits, gate, class probabilities and class of every bag of the bag table."""
     cols = X.score_columns(model)
     return bags.select("bag_id", "cohort", "label", *cols).withColumn(
         "predicted", (F.col("p1") > 0.5).cast("int"))
@@ -194,7 +201,7 @@ def fit_mixture_of_experts(spark: SparkSession, base: str, rounds: int = DEFAULT
     """Train with a held-out fifth, keep the best round and predict every test bag."""
     model, store = fit_mixture(spark, base, rounds, lr, seed, run_root)
     test = mixture_table(spark, base).filter(F.col("cohort") == "testset")
-    predictions = _scored(test, model).select("bag_id", "p1", "predicted")
+    predictions = scored_bags(test, model).select("bag_id", "p1", "predicted")
     write_snapshot(predictions, f"{store.root}/predictions")
     return predictions
 
@@ -210,7 +217,7 @@ def score_mixture(spark: SparkSession, base: str, model: X.MixtureModel | None =
     """
     if model is None:
         model, _ = fit_mixture(spark, base, rounds, lr, seed)
-    scored = _scored(mixture_table(spark, base), model)
+    scored = scored_bags(mixture_table(spark, base), model)
     return scored if mode == "probability" else X.mix_experts(scored.drop("p0", "p1", "predicted"), mode)
 
 
@@ -278,6 +285,6 @@ def fit_mixture_by_expectation(spark: SparkSession, base: str, rounds: int = 10,
     train.unpersist()
     parts.unpersist()
     write_snapshot(spark.createDataFrame([(kept[2].to_json(),)], "model string"), f"{out}/model")
-    write_snapshot(_scored(bags.filter(F.col("cohort") == "testset"), kept[2]).select("bag_id", "p1", "predicted"), f"{out}/predictions")
+    write_snapshot(scored_bags(bags.filter(F.col("cohort") == "testset"), kept[2]).select("bag_id", "p1", "predicted"), f"{out}/predictions")
     rows = [(*row, row[0] == kept[1]) for row in history]
     return spark.createDataFrame(rows, "round int, log_likelihood double, train_accuracy double, val_accuracy double, kept boolean")

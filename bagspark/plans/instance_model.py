@@ -72,6 +72,22 @@ def bag_votes(predictions: DataFrame) -> DataFrame:
     return counts.withColumn("predicted", (2 * F.col("n_positive") > F.col("n_images")).cast("int"))
 
 
+def votes_of_fitted(fused: DataFrame, bags: DataFrame, ratio: float = 2.0, max_iter: int = 100, reg: float = 1e-3) -> DataFrame:
+    """Fit on the images of ``bags`` and vote on every bag of ``fused``."""
+    train = _vectors(_training(fused.join(bags, "bag_id", "left_semi"), ratio)).persist()
+    try:
+        model = _estimator(max_iter, reg).fit(train)
+        means = _means(train)
+    finally:
+        train.unpersist()
+    return bag_votes(model.transform(_vectors(_impute(fused, means))))
+
+
+def _means(train: DataFrame) -> list[float]:
+    """Mean of each feature over complete rows: one vector aggregate, however many features."""
+    return train.select(Summarizer.mean(F.col("vec")).alias("m")).first()["m"].toArray().tolist()
+
+
 def fit_instance_classifier(spark: SparkSession, base: str, ratio: float = 2.0, max_iter: int = 100,
                             reg: float = 1e-3, seed: int = 42, run_root: str | None = None) -> DataFrame:
     """Fit on fused features of training images, log and save the run, and vote per test bag."""
@@ -106,9 +122,7 @@ def fit_instance_classifier(spark: SparkSession, base: str, ratio: float = 2.0,
                    [{"name": "ratio", "value": str(ratio)}, {"name": "max_iter", "value": str(max_iter)},
                     {"name": "reg", "value": str(reg)}, {"name": "seed", "value": str(seed)}])])
 
-    # One vector aggregate, however many features (training rows are complete).
-    means = train.select(Summarizer.mean(F.col("vec")).alias("m")).first()["m"].toArray().tolist()
-    test = _vectors(_impute(fused.filter(F.col("cohort") == "testset"), means))
+    test = _vectors(_impute(fused.filter(F.col("cohort") == "testset"), _means(train)))
     result = bag_votes(model.transform(test)).select("bag_id", "n_images", "predicted")
     path = write_snapshot(result, f"{run_root}/predictions")
     cached.unpersist()
