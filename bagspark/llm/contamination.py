@@ -22,33 +22,50 @@ from bagspark.llm.storage import free_name, stored
 from bagspark.llm.words import ALPHANUMERIC, Words, covered, run_hashes, slices
 
 #: Bytes of benchmark text in one broadcast set; a larger benchmark takes several scans.
-BLOCK_BYTES = 64 << 20
+#: A set takes its text and 32 bytes a word: about 100 MB for ordinary words, 290 MB at worst.
+BLOCK_BYTES = 16 << 20
 
 
 class WindowSet:
-    """The windows of benchmark items, by hash, for each window length that occurs."""
+    """The windows of benchmark items, for each window length that occurs.
+
+    Held as arrays: the benchmark's words once, and the hash and first word of
+    every window in order of the hashes.
+    """
 
     def __init__(self, items: list[tuple[str, str]], length: int):
-        self.windows: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
-        words = Words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, lower=True)
-        hashes = words.hashes()
-        for (item, _), first, last in zip(items, words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
-            size = min(length, last - first)
-            if size:
-                for k, h in enumerate(run_hashes(hashes[first:last], size).tolist()):
-                    self.windows[size][h][words.word(first + k, first + k + size)].add(item)
-        self.windows = {size: {h: dict(same) for h, same in by.items()} for size, by in self.windows.items()}
-        self.sorted = {size: np.sort(np.fromiter(by, np.uint64, len(by))) for size, by in self.windows.items()}
+        self.items = [item for item, _ in items]
+        self.words = Words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, lower=True)
+        hashes, left, counts = self.words.hashes(), self.words.left(), self.words.counts()
+        self.words.inside = None    # Only needed to hash the words.
+        sizes = np.minimum(counts, length)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            runs = run_hashes(hashes, size)
+            places = np.flatnonzero((np.repeat(sizes == size, counts) & (left >= size))[:len(runs)])
+            places = places[np.argsort(runs[places])]
+            self.windows[size] = runs[places], places
+
+    def _with_items(self, places: np.ndarray, size: int) -> dict[bytes, set[str]]:
+        """The windows at ``places`` with the items that hold them."""
+        found: dict[bytes, set[str]] = defaultdict(set)
+        for place, item in zip(places.tolist(), (np.searchsorted(self.words.first, places, side="right") - 1).tolist(), strict=True):
+            found[self.words.word(place, place + size)].add(self.items[item])
+        return found
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, set[str]]]:
         """First word, length and items of every window that occurs in one of the texts."""
         hashes, left = words.hashes(), words.left()
-        for size, known in self.sorted.items():
+        for size, (known, places) in self.windows.items():
             runs = run_hashes(hashes, size)
-            place = np.searchsorted(known, runs)
-            place[place == len(known)] = 0
-            for k in np.flatnonzero((known[place] == runs) & (left[:len(runs)] >= size)).tolist():
-                if items := self.windows[size][int(runs[k])].get(words.word(k, k + size)):
+            first = np.searchsorted(known, runs)
+            hits = np.flatnonzero((known[np.minimum(first, len(known) - 1)] == runs) & (left[:len(runs)] >= size))
+            first, last = first[hits], np.searchsorted(known, runs[hits], side="right")
+            same: dict[int, dict[bytes, set[str]]] = {}
+            for k, i, j in zip(hits.tolist(), first.tolist(), last.tolist(), strict=True):
+                if i not in same:
+                    same[i] = self._with_items(places[i:j], size)
+                if items := same[i].get(words.word(k, k + size)):
                     yield k, size, items
 
 

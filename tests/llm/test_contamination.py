@@ -1,9 +1,10 @@
 import hashlib
+import pickle
 import re
 
 import pytest
 
-from bagspark.llm.contamination import find_contamination
+from bagspark.llm.contamination import WindowSet, find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -55,3 +56,8 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert [r.n_hit for r in find_contamination(docs, none).collect()] == [0]
     assert find_contamination(docs.limit(0), none).collect() == []
+
+
+def test_the_set_takes_32_bytes_a_word_beside_its_text():
+    items = [(str(i), " ".join(f"{(i * 7919 + k * k) % 5003}" for k in range(500))) for i in range(100)]
+    assert len(pickle.dumps(WindowSet(items, 10))) < sum(len(text) for _, text in items) + 32 * 500 * 100 + 10_000
