@@ -15,7 +15,7 @@ from bagspark.session import work_path
 from bagspark.sources import annotations as A
 from bagspark.sources import images as I
 from bagspark.sources.sinks import materialize, write_snapshot
-from bagspark.sources.tables import broadcast_if_small, read_table, table_path
+from bagspark.sources.tables import PIXEL_BATCH_BYTES, broadcast_if_small, pixel_batches, read_table, table_path
 
 
 # Settings for 16-pixel thumbnails; images of 224 pixels take ``FULL_CROP`` and ``SEGMENT_224``.
@@ -109,7 +109,8 @@ def _preprocessed(spark: SparkSession, base: str, images: str, size: int, as_of:
     table = IM.preprocess(marked, size, segmentation=segmentation,
                           extra=[("bag_id", "string"), ("cohort", "string"), ("label", "int"),
                                  ("attributes", "array<double>"), ("reason", "string")])
-    result, reused = materialize(table, f"{out_root}/instances", fp)
+    with pixel_batches(candidates):
+        result, reused = materialize(table, f"{out_root}/instances", fp, max(16, PIXEL_BATCH_BYTES // (12 * size * size)))
     if not reused:
         write_snapshot(result.filter(F.col("reason").isNotNull()).select("image_id", "reason"),
                        f"{out_root}/quarantine/{fp}")

@@ -11,9 +11,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from bagspark.plans import imaging as IMG
+from bagspark.sources.tables import pixel_batches
 
 BACKGROUND = (255, 229, 202)
 MEAN = (0.485, 0.456, 0.406)
@@ -374,6 +377,18 @@ def test_preprocessing_quarantines_what_it_leaves_out(spark, image_folder, tmp_p
     assert {rejected[i] for i in usable if i in rejected} <= {"no clean annotation", "smaller than the crop"}
 
 
+def test_wide_images_are_read_and_written_in_small_batches(spark, sf001, tmp_path):
+    images = spark.createDataFrame([(i, 1024, 1024) for i in range(100)], "image_id long, height int, width int").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with pixel_batches(images):
+        sizes = images.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()
+        assert int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize")) == 16
+    assert max(r.n for r in sizes) == 16 and spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+    IMG.preprocess_segmented_images(spark, sf001, size=224, out_root=str(tmp_path)).count()
+    groups = [pq.ParquetFile(f).metadata for f in tmp_path.glob("instances/*/*/*.parquet")]
+    assert groups and max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= 27
+
+
 def test_augmentation_follows_its_draws(spark):
     from bagspark.operators import images as IM
     rows = [(i, "P1", [float(12 * i + k) for k in range(12)]) for i in range(64)]
