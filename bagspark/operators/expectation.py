@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bagspark.operators.experts import Layout, MixtureModel, compute_moments, score_columns
-from bagspark.sources.tables import sized_for_iteration
+
+#: Rows that one task reads in each round; a row holds its vectors twice, about 2 KB at 64 elements.
+ROWS_PER_TASK = 20_000
 
 
 def _standardized(vector: str, mean: list[float], std: list[float]) -> Column:
@@ -54,10 +56,10 @@ def rounds_of_expectation(table: DataFrame, ratio: float = 2.0, penalty: float =
     layout = Layout(*first)
     ((xm, xs), (zm, zs)), = compute_moments(table.select("x", "z", F.lit(-1).alias("fold")), layout, 1)
     x, z = _standardized("x", xm.tolist(), xs.tolist()), _standardized("z", zm.tolist(), zs.tolist())
-    staged = table.select("x", "z", "y", F.col("y").cast("double").alias("label"), F.when(F.col("y") == 1, ratio).otherwise(1.0).alias("w"),
+    dealt = table.repartition(max(1, -(-table.count() // ROWS_PER_TASK)))
+    rows = dealt.select("x", "z", "y", F.col("y").cast("double").alias("label"), F.when(F.col("y") == 1, ratio).otherwise(1.0).alias("w"),
                         array_to_vector(x).alias("image"), array_to_vector(z).alias("attributes"), array_to_vector(F.concat(x, z)).alias("both")).persist()
     try:
-        rows = sized_for_iteration(staged)
         share = F.lit(0.5)
         scored = rows
         while True:
@@ -77,4 +79,4 @@ def rounds_of_expectation(table: DataFrame, ratio: float = 2.0, penalty: float =
             fit = scored.agg(F.sum(F.col("w") * F.log(likelihood))).first()[0]
             yield model, fit - penalty / 2 * sum(float(p[:-1] @ p[:-1]) for p in parts)
     finally:
-        staged.unpersist()
+        rows.unpersist()
