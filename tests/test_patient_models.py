@@ -6,8 +6,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bagspark.operators import boosting, neighbours
+from bagspark.operators import boosting, expectation, neighbours, propagation
 from bagspark.operators.expectation import rounds_of_expectation
 from bagspark.operators.propagation import propagate
 from bagspark.plans import bag_features, clusters, patient_models, tabular_models
@@ -66,6 +67,28 @@ def test_exact_join_misses_no_neighbour_among_ties_and_copies(spark, n, k, pivot
     assert neighbours.nearest(df, df.limit(0), k).collect() == []
 
 
+def test_neighbour_join_makes_no_row_per_compared_pair(spark):
+    rows = np.random.default_rng(3).random((3000, 12))
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "bag_id long, scaled array<double>")
+    found = neighbours.nearest(df, df, 5)
+    plan = found._jdf.queryExecution().toString()
+    assert "Join" not in plan and "CoGroup" in plan
+    assert found.count() == 15_000
+
+
+def test_long_paths_need_few_rounds(spark):
+    graph = [(f"r{i}", f"r{i + 1}") for i in range(200)] + [("lost", "lost too"), ("lost too", "lost")]
+    found = propagate(spark.createDataFrame(graph, "bag_id string, neighbour string"), spark.createDataFrame([("r200", 1)], "bag_id string, p1 int"), max_rounds=1)
+    assert {r.bag_id: r.p1 for r in found.collect()} == {f"r{i}": 1.0 for i in range(200)} | {"lost": None, "lost too": None}
+
+
+def test_blocks_pass_their_values_on(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "BLOCK_ROWS", 3)
+    graph = [("a", "b"), ("b", "a"), ("b", "one"), ("c", "b"), ("c", "zero"), ("d", "e"), ("e", "d")]
+    found = propagate(spark.createDataFrame(graph, "bag_id string, neighbour string"), spark.createDataFrame([("one", 1), ("zero", 0)], "bag_id string, p1 int"))
+    assert {r.bag_id: r.p1 for r in found.collect()} == {"a": pytest.approx(1), "b": pytest.approx(1), "c": pytest.approx(0.5), "d": None, "e": None}
+
+
 def test_label_propagation(spark, sf001, bags):
     train, test = bags
     everyone, open_ids = train + test, [b[0] for b in test]
@@ -171,6 +194,15 @@ def test_expectation_never_lowers_the_likelihood(spark):
         next(rounds_of_expectation(table.where("y = 1")))
 
 
+def test_no_task_of_a_mixture_round_reads_more_than_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(expectation, "ROWS_PER_TASK", 50)
+    parts, fit = [], expectation._logistic
+    monkeypatch.setattr(expectation, "_logistic", lambda rows, *rest: parts.append(max(rows.rdd.mapPartitions(lambda p: [sum(1 for _ in p)]).collect())) or fit(rows, *rest))
+    table = spark.range(200).coalesce(1).select(F.array(F.rand(1), F.rand(2)).alias("x"), F.array(F.rand(3)).alias("z"), (F.col("id") % 2).cast("int").alias("y"))
+    next(rounds_of_expectation(table))
+    assert len(parts) == 3 and max(parts) <= 60
+
+
 def test_neighbour_graph_finds_nine_tenths_of_the_true_neighbours(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(12, 16)) * 2
