@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bagspark.operators import clusters
 from bagspark.operators import splits as SP
 from bagspark.plans import clusters as CL
 from bagspark.plans import instance_model as IMOD
@@ -114,6 +115,17 @@ def test_cluster_instances_is_a_kmeans_fixed_point(spark, sf001):
     assert np.allclose([r["distance"] for r in got], own, rtol=1e-6, atol=1e-9)
 
 
+def test_sums_of_settled_rows_stand_for_them(spark):
+    x = np.random.default_rng(5).normal(size=(2000, 3)) + np.arange(2000)[:, None] % 4 * 6
+    rows, centres = spark.createDataFrame([(v.tolist(),) for v in x], "total array<double>"), np.arange(4)[:, None] * 6.0 + np.zeros(3)
+    few = clusters._sums(rows, centres, 1.0, apart=True)
+    assert 0 < few.where("class_id is null").count() < 400
+    moved = centres + 0.5
+    totals = lambda table: {r.class_id: (r.n, r.s) for r in clusters._sums(table, moved, 0.0).groupBy("class_id").agg(F.sum("n").alias("n"), F.sum(F.get("total", F.lit(0))).alias("s")).collect()}
+    got, want = totals(few), totals(rows)
+    assert got.keys() == want.keys() and all(got[c] == pytest.approx(want[c]) for c in got)
+
+
 def _merge_by_matrix(weight, n, target):
     """Greedy merging on a group-by-group weight matrix, updated by summing rows and columns."""
     w = np.zeros((n, n))
