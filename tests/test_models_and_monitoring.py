@@ -116,8 +116,8 @@ def test_cluster_instances_is_a_kmeans_fixed_point(spark, sf001):
 
 
 def test_sums_of_settled_rows_stand_for_them(spark):
-    x = np.random.default_rng(5).normal(size=(2000, 3)) + np.arange(2000)[:, None] % 4 * 6
-    rows, centres = spark.createDataFrame([(v.tolist(),) for v in x], "total array<double>"), np.arange(4)[:, None] * 6.0 + np.zeros(3)
+    x = np.random.default_rng(5).normal(size=(2000, 3)) + np.arange(2000)[:, None] % 4 * 3
+    rows, centres = spark.createDataFrame([(v.tolist(),) for v in x], "total array<double>"), np.arange(4)[:, None] * 3.0 + np.zeros(3)
     few = clusters._sums(rows, centres, 1.0, apart=True)
     assert 0 < few.where("class_id is null").count() < 400
     moved = centres + 0.5
