@@ -126,6 +126,22 @@ def test_sums_of_settled_rows_stand_for_them(spark):
     assert got.keys() == want.keys() and all(got[c] == pytest.approx(want[c]) for c in got)
 
 
+def test_one_pass_over_the_rows_serves_many_rounds(spark):
+    x = np.random.default_rng(8).normal(size=(3000, 3)) + np.arange(3000)[:, None] % 4 * 2
+    start = np.arange(4)[:, None] * 2.0 + np.array([0.3, -0.2, 0.1])
+    want, rounds = start, 0
+    while rounds == 0 or not np.array_equal(want, before):
+        before, rounds = want, rounds + 1
+        own = ((x[:, None] - want) ** 2).sum(axis=2).argmin(axis=1)
+        want = np.array([x[own == c].mean(axis=0) for c in range(4)])
+    assert rounds > 5
+    slack = 1.1 * np.linalg.norm(want - start, axis=1).max()
+    blocks = clusters._blocks(spark.createDataFrame([(v.tolist(),) for v in x], "v array<double>").repartition(3), "f8")
+    few = clusters._sums(blocks, start, slack, apart=True)
+    assert few.where("class_id is null").count() < 3000
+    assert np.allclose(clusters._settle(few, start, slack, 1000), want)
+
+
 def _merge_by_matrix(weight, n, target):
     """Greedy merging on a group-by-group weight matrix, updated by summing rows and columns."""
     w = np.zeros((n, n))
