Secret scan (op3_secret_ownership): search texts without a match once per kind

Symptom: the scan spent about 700 CPU seconds per GB of documents, nearly all in regular expressions.
Evidence: each of the four patterns was run four times over every text, since Spark repeats the expression for the match lengths; few texts hold a match.
Fix: one search per kind decides whether a text holds any match, and only those texts are searched for gaps, lengths and values, each once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 860 -> 329 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 65 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7800 -> 2044 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 178 -> 52 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 312 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -28,12 +28,16 @@ NAMED = ("assign", "access", "hex")
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """Per match: code points since the match before, its length, and its value."""
+    """Per match: code points since the match before, its length, and its value; null if there is none.
+
+    Most texts hold no match, so one search must settle those.
+    """
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     whole = F.transform(F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)), F.length)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    return F.zip_with(F.slice(gaps, F.lit(1), F.size(whole)), F.arrays_zip(whole.alias("size"), values.alias("value")),
-                      lambda gap, m: F.struct(gap.alias("gap"), m["size"].alias("size"), m["value"].alias("value")))
+    # The text after the last match is a gap without a match.
+    found = F.filter(F.arrays_zip(gaps.alias("gap"), whole.alias("size"), values.alias("value")), lambda m: m["size"].isNotNull())
+    return F.when(text.rlike(pattern), found)
 
 
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:

@@ -70,3 +70,10 @@ def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, owner string")
     found = secrets.find_secrets(none, F.col("owner"), F.col("doc_id"))
     assert found.collect() == [] and secrets.redact(none, found).collect() == []
+
+
+def test_a_text_without_a_match_is_searched_once_for_each_kind(docs):
+    plan = secrets.find_candidates(docs, F.col("owner"), F.col("doc_id"))._jdf.queryExecution().optimizedPlan().toString()
+    guarded = re.compile(r"CASE WHEN RLIKE\(.*? END", re.DOTALL)
+    assert len(guarded.findall(plan)) == len(secrets.KINDS)
+    assert not re.search(r"split\(|regexp_extract_all\(", guarded.sub("", plan))
