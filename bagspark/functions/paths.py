@@ -37,10 +37,14 @@ def is_colour_image(height: str | Column = "height", n_channels: str | Column =
 
 
 def has_full_pixels(height: str | Column = "height", width: str | Column = "width",
-                    data: str | Column = "data") -> Column:
-    """Positive size and exactly height * width * 3 bytes of pixel data."""
+                    data: str | Column = "data", n_bytes: str | Column | None = None) -> Column:
+    """Positive size and exactly height * width * 3 bytes of pixel data.
+
+    ``n_bytes`` is the length of the data, for rows that no longer carry it.
+    """
     h, w = _col(height), _col(width)
-    return (h > 0) & (w > 0) & (F.octet_length(_col(data)) == h * w * 3)
+    length = F.octet_length(_col(data)) if n_bytes is None else _col(n_bytes)
+    return (h > 0) & (w > 0) & (length == h * w * 3)
 
 
 def bag_number(bag_id: str | Column, prefix: str = "P") -> Column:

@@ -32,12 +32,15 @@ def pixel_images(files: DataFrame) -> DataFrame:
     return image_candidates(files).filter(is_colour_image() & has_full_pixels())
 
 
-def rejection_reason() -> F.Column:
-    """Why a candidate cannot be used; null when it can."""
+def rejection_reason(n_bytes: str | None = None) -> F.Column:
+    """Why a candidate cannot be used; null when it can.
+
+    ``n_bytes`` names a column with the length of the pixel data, for rows without the data.
+    """
     h, w, c = F.col("height"), F.col("width"), F.col("n_channels")
     return (F.when((h <= 0) | (w <= 0), F.lit("undecodable"))
             .when(c != 3, F.lit("channels"))
-            .when(~has_full_pixels(), F.lit("undecodable")))
+            .when(~has_full_pixels(n_bytes=n_bytes), F.lit("undecodable")))
 
 
 def classify_candidates(files: DataFrame) -> DataFrame:

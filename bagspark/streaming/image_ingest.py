@@ -21,7 +21,7 @@ IMAGE_COLUMNS = ("image_id", "bag_id", "cohort", "height", "width", "modified_at
 
 
 def _ingest(files: DataFrame, batch_id: int, root: str) -> None:
-    candidates = image_candidates(files).withColumn("reason", rejection_reason()).persist()
+    candidates = image_candidates(files).withColumn("reason", rejection_reason("n_bytes")).persist()
     try:
         write_batch(candidates.filter(F.col("reason").isNull()).select(*IMAGE_COLUMNS),
                     f"{root}/images", batch_id)
@@ -42,7 +42,8 @@ def start_image_ingest(files: DataFrame, root: str, available_now: bool = False,
     ``modified_at`` is still dropped, and ids older than the watermark are
     forgotten.
     """
-    cols = files.select("image_id", "path", "modified_at", "height", "width", "n_channels", "data")
+    # Only the length of the pixel data is checked, so no pixels go through the shuffle of the deduplication.
+    cols = files.select("image_id", "path", "modified_at", "height", "width", "n_channels", F.octet_length("data").alias("n_bytes"))
     if dedup_within:
         deduped = cols.withWatermark("modified_at", dedup_within).dropDuplicatesWithinWatermark(["image_id"])
     else:

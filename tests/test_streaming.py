@@ -124,6 +124,28 @@ def test_image_ingest_handles_each_file_once(spark, tmp_path, dedup_within):
     assert rejected == [(2, "channels"), (4, "undecodable"), (6, "undecodable")]
 
 
+def test_image_ingest_deduplicates_without_pixels(spark, tmp_path, monkeypatch):
+    batches_seen = []
+    monkeypatch.setattr(image_ingest, "_ingest", lambda files, batch_id, root: batches_seen.append(files.columns if files.count() else []))
+    spark.createDataFrame([(1, "/data/trainset/P1/a.jpg", _t(1), 2, 2, 3, 16, bytes(12))], FILE_SCHEMA).write.parquet(f"{tmp_path}/in")
+    image_ingest.start_image_ingest(spark.readStream.schema(FILE_SCHEMA).parquet(f"{tmp_path}/in"), f"{tmp_path}/job",
+                                    available_now=True).awaitTermination()
+    assert batches_seen and not any("data" in columns for columns in batches_seen)
+
+
+def test_image_ingest_of_rows_with_nulls(spark, tmp_path):
+    path = "/data/trainset/P1/a.jpg"
+    rows = [(1, path, _t(1), 2, 2, 3, 16, None), (2, None, _t(2), 2, 2, 3, 16, bytes(12)), (3, path, None, 2, 2, 3, 16, bytes(12)),
+            (4, path, _t(4), None, 2, 3, 16, bytes(12)), (5, path, _t(5), 2, 2, None, 16, b""), (None, path, _t(6), 2, 2, 3, 16, bytes(12)),
+            (None, path, _t(6), 2, 2, 3, 16, bytes(12)), (7, "/data/a.png", _t(7), 60_000, 60_000, 3, 16, b"")]
+    spark.createDataFrame(rows, FILE_SCHEMA).write.parquet(f"{tmp_path}/in")
+    image_ingest.start_image_ingest(spark.readStream.schema(FILE_SCHEMA).parquet(f"{tmp_path}/in"), f"{tmp_path}/job",
+                                    available_now=True).awaitTermination()
+    accepted = [r["image_id"] for r in image_ingest.ingested_images(spark, f"{tmp_path}/job").collect()]
+    rejected = [(r["image_id"], r["reason"]) for r in image_ingest.quarantined_files(spark, f"{tmp_path}/job").collect()]
+    assert (sorted(accepted, key=str), rejected) == ([1, 3, 4, None], [(5, "undecodable")])
+
+
 @pytest.fixture(autouse=True)
 def _no_leftover_streams(spark):
     yield
