@@ -27,7 +27,7 @@ from bagspark.session import checkpoint_root, work_path
 from bagspark.sources import annotations as A
 from bagspark.sources.run_store import RunStore, now_utc
 from bagspark.sources.sinks import write_snapshot
-from bagspark.sources.tables import read_table
+from bagspark.sources.tables import persist_sized, read_table
 
 ATTRIBUTES = ("gender_f", "count_scaled", "age_scaled")
 DEFAULT_ROUNDS = 40
@@ -215,9 +215,17 @@ def score_mixture(spark: SparkSession, base: str, model: X.MixtureModel | None =
     ``fit_mixture_of_experts``.  ``mode`` chooses how the experts mix (see
     ``mix_experts``); ``p0`` and ``p1`` are the two class scores.
     """
+    bags = mixture_table(spark, base)
     if model is None:
-        model, _ = fit_mixture(spark, base, rounds, lr, seed)
-    scored = scored_bags(mixture_table(spark, base), model)
+        # Fitting builds the same table from the same files, and Spark then reads it from this cache.
+        cached = persist_sized(bags)
+        try:
+            model, _ = fit_mixture(spark, base, rounds, lr, seed)
+            checkpoint_root(spark)
+            bags = cached.checkpoint()
+        finally:
+            cached.unpersist()
+    scored = scored_bags(bags, model)
     return scored if mode == "probability" else X.mix_experts(scored.drop("p0", "p1", "predicted"), mode)
 
 

@@ -141,6 +141,39 @@ def test_score_mixture_mixes_expert_probabilities(spark, sf001):
         assert 0.0 <= r["gate"] <= 1.0 and r["predicted"] == int(r["p1"] > 0.5)
 
 
+def test_score_mixture_fits_on_the_bag_table_that_it_scores(spark, sf001, monkeypatch):
+    fit, train, plans, partitions = EX._fit, EX._train, [], []
+
+    def watched(spark, train, *settings):
+        plans.append(train._jdf.queryExecution().executedPlan().toString())
+        return fit(spark, train, *settings)
+    def trained(spark, table, *settings):
+        partitions.append(table.rdd.getNumPartitions())
+        return train(spark, table, *settings)
+    monkeypatch.setattr(EX, "_fit", watched)
+    monkeypatch.setattr(EX, "_train", trained)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    scored = EX.score_mixture(spark, sf001, rounds=1)
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    assert partitions == [1]  # a small table stays in one partition, whatever the number of shuffle partitions
+    assert "FileScan" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
+
+
+def test_score_mixture_of_odd_rows(spark, tmp_path):
+    """Made-up bags: one without embeddings, one without a patient, repeated and contradicting patients, null ids and attributes."""
+    patients = [(f"P{i}", i % 2, "F", "1/2/1950", 10.0 + i, "trainset") for i in range(20)]
+    patients += [patients[0], ("P1", 0, "M", "1/2/1950", 3.0, "trainset"), ("P30", 1, "F", "1/2/1950", 5.0, "trainset"),
+                 (None, 1, "F", "1/2/1950", 5.0, "trainset"), ("P40", -1, None, None, None, "testset")]
+    vectors = [(f"P{i}", [float(i % 2), float(i), 1.0]) for i in (*range(20), 0, 40, 50)] + [("P30", None), (None, [1.0, 2.0, 3.0])]
+    spark.createDataFrame(patients, "id string, label int, gender string, dob string, lymph_count double, cohort string").write.parquet(f"{tmp_path}/patients.parquet")
+    spark.createDataFrame([(i, *v) for i, v in enumerate(vectors)], "image_id long, bag_id string, embedding array<double>").write.parquet(
+        f"{tmp_path}/instance_embeddings.parquet")
+    rows = {r["bag_id"]: r for r in EX.score_mixture(spark, str(tmp_path), rounds=1).collect()}
+    assert sorted(rows) == sorted(f"P{i}" for i in (0, *range(2, 20), 40))
+    assert rows["P40"]["label"] == -1 and all(0 <= r["p1"] <= 1 for r in rows.values())
+
+
 def test_cross_validated_score_summarizes_the_folds(spark, sf001):
     folds = [r["val_ba"] for r in EX.cross_validate_mixture(spark, sf001, rounds=3).collect()]
     summary = EX.cross_validated_mixture_score(spark, sf001, rounds=3).collect()[0]
